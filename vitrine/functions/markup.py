@@ -1,7 +1,8 @@
 """Expressions that read product-page markup with bounded, non-nested regular expressions.
 
 The shop's markup is regular (flat spans inside item rows, one heading per sub-group), so
-element text is read with regex in the JVM instead of a Python DOM walk.
+element text is read with regex in the JVM instead of a Python DOM walk. Values used more
+than once are bound with ``let`` so each regex runs once per page, row or cell.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vitrine.functions import price as P
-from vitrine.functions.text import element_lines, html_unescape, first_line, null_if_empty, strip_tags, strip_ws, truncate
+from vitrine.functions.text import (element_lines, first_line, html_unescape, let, null_if_empty, strip_tags,
+                                    strip_ws, truncate)
 from vitrine.functions.urls import strip_query
 
 _TITLE = r"(?is)<title[^>]*>(.*?)</title>"
@@ -33,25 +35,24 @@ PRODUCT_IMAGE_PATH = "/media/catalog/product/"
 
 def group_name(html: Column) -> Column:
     """Text of the first h1, else the <title> part before the first '|', else ''."""
-    h1 = F.regexp_extract(html, _H1, 1)
-    has_h1 = html.rlike(r"(?i)<h1\b")
     title = strip_ws(F.split_part(strip_tags(F.regexp_extract(html, _TITLE, 1)), F.lit("|"), F.lit(1)))
-    return F.when(has_h1, strip_tags(h1)).otherwise(title)
+    return F.when(html.rlike(r"(?i)<h1\b"), strip_tags(F.regexp_extract(html, _H1, 1))).otherwise(title)
 
 
 def brand(html: Column) -> Column:
     """Text of '.pdp-brand-review a', preferring its itemprop=name child; NULL when empty."""
-    link = F.regexp_extract(html, _BRAND_BLOCK, 1)
-    named = F.regexp_extract(link, _ITEMPROP_NAME, 1)
-    has_named = link.rlike(r'(?i)\bitemprop="name"')
-    return null_if_empty(F.when(has_named, strip_tags(named)).otherwise(strip_tags(link)))
+
+    def from_link(link: Column) -> Column:
+        named = strip_tags(F.regexp_extract(link, _ITEMPROP_NAME, 1))
+        return null_if_empty(F.when(link.rlike(r'(?i)\bitemprop="name"'), named).otherwise(strip_tags(link)))
+
+    return let(F.regexp_extract(html, _BRAND_BLOCK, 1), from_link)
 
 
 def description(html: Column) -> Column:
     """First description block whose text is longer than 10 characters, cut to 2000."""
-    texts = [strip_tags(F.regexp_extract(html, pattern, 1)) for pattern in _DESCRIPTION_BLOCKS]
-    picked = F.coalesce(*[F.when(F.length(t) > 10, t) for t in texts])
-    return truncate(picked, 2000)
+    texts = F.array(*[strip_tags(F.regexp_extract(html, pattern, 1)) for pattern in _DESCRIPTION_BLOCKS])
+    return truncate(F.get(F.filter(texts, lambda t: F.length(t) > 10), 0), 2000)
 
 
 def from_price(html: Column) -> Column:
@@ -84,29 +85,42 @@ RAW_ROW_TYPE = (
 )
 
 
-def _row_struct(subgroup: Column, row_html: Column) -> Column:
-    labels = F.regexp_extract_all(row_html, F.lit(_CELL), 1)
-    texts = F.regexp_extract_all(row_html, F.lit(_CELL), 2)
-    cells = F.transform(labels, lambda lab, i: F.struct(lab.alias("label"), F.element_at(texts, i + 1).alias("html")))
+def _row_from_cells(subgroup: Column, cells: Column, row_html: Column) -> Column:
+    """One item row from its (label, html) cells: first cell per label; Price cells tried
+    last to first until one gives tiers; else the first '$d.dd' amount of the row text."""
 
     def first(label: str) -> Column:
         return F.get(F.filter(cells, lambda c: c["label"] == F.lit(label)), 0)["html"]
 
-    price_spans = F.reverse(F.transform(F.filter(cells, lambda c: c["label"] == F.lit("Price")),
-                                        lambda c: P.scan_tiers(element_lines(c["html"]))))
-    scanned = F.get(F.filter(price_spans, lambda t: F.size(t) > 0), 0)
-    row_text = F.regexp_replace(row_html, r"<[^>]*>", "")
-    tiers = F.coalesce(scanned, P.strict_tier(html_unescape(row_text)))
+    price_cells = F.reverse(F.filter(cells, lambda c: c["label"] == F.lit("Price")))
+    scanned = F.get(F.filter(F.transform(price_cells, lambda c: P.scan_tiers(element_lines(c["html"]))),
+                             lambda t: F.size(t) > 0), 0)
+    row_text = html_unescape(F.regexp_replace(row_html, r"<[^>]*>", ""))
+    tiers = F.coalesce(scanned, P.strict_tier(row_text))
     item = first("Item #")
     return F.struct(
         subgroup.alias("subgroup_name"),
-        F.when(item.isNotNull(), F.coalesce(first_line(element_lines(item)), F.lit(""))).alias("item_raw"),
+        let(item, lambda x: F.when(x.isNotNull(), F.coalesce(first_line(element_lines(x)), F.lit("")))).alias("item_raw"),
         strip_tags(first("Product Name")).alias("name_raw"),
         strip_tags(first("Mfr #")).alias("mfr_raw"),
         strip_tags(first("Description")).alias("desc_raw"),
         strip_tags(first("Stock Availability")).alias("avail_raw"),
         tiers.alias("tiers"),
-    )
+    ).cast(RAW_ROW_TYPE)
+
+
+def _rows_of(block: Column, subgroup: Column) -> Column:
+    """Item rows of one block (a group container or the whole panel)."""
+    cell_rows = F.transform(F.regexp_extract_all(block, F.lit(_ROW), 1), lambda r: F.struct(
+        r.alias("html"),
+        F.arrays_zip(F.regexp_extract_all(r, F.lit(_CELL), 1).alias("label"),
+                     F.regexp_extract_all(r, F.lit(_CELL), 2).alias("html")).alias("cells")))
+    return F.transform(cell_rows, lambda cr: _row_from_cells(subgroup, cr["cells"], cr["html"]))
+
+
+def _heading(c: Column) -> Column:
+    h = F.when(c.rlike(r"(?i)<strong\b[^>]*\bx-text\b"), strip_tags(F.regexp_extract(c, _HEADING, 1)))
+    return let(h, lambda x: F.when(x.isin("0", ""), F.lit(None).cast("string")).otherwise(x))
 
 
 def grouped_rows(html: Column) -> Column:
@@ -115,19 +129,14 @@ def grouped_rows(html: Column) -> Column:
     Rows are searched in '#personalization-panel' when present, else in the whole page.
     With group containers, each container's heading gives the sub-group ('0' or '' -> NULL).
     """
-    start = F.instr(html, _PANEL)
-    panel = F.when(start > 0, F.substr(html, start)).otherwise(html)
-    parts = F.split(panel, _CONTAINER_SPLIT)
-    containers = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
-
-    def heading(c: Column) -> Column:
-        h = F.when(c.rlike(r"(?i)<strong\b[^>]*\bx-text\b"), strip_tags(F.regexp_extract(c, _HEADING, 1)))
-        return F.when(h.isin("0", ""), F.lit(None).cast("string")).otherwise(h)
-
-    with_groups = F.flatten(F.transform(
-        containers,
-        lambda c: F.transform(F.regexp_extract_all(c, F.lit(_ROW), 1), lambda r: _row_struct(heading(c), r)),
-    ))
-    without_groups = F.transform(F.regexp_extract_all(panel, F.lit(_ROW), 1),
-                                 lambda r: _row_struct(F.lit(None).cast("string"), r))
-    return F.when(F.size(containers) > 0, with_groups).otherwise(without_groups).cast(f"array<{RAW_ROW_TYPE}>")
+
+    def from_panel(panel: Column) -> Column:
+        def from_parts(parts: Column) -> Column:
+            containers = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
+            grouped = F.flatten(F.transform(containers, lambda c: let(_heading(c), lambda h: _rows_of(c, h))))
+            return F.when(F.size(parts) > 1, grouped).otherwise(_rows_of(panel, F.lit(None).cast("string")))
+
+        return let(F.split(panel, _CONTAINER_SPLIT), from_parts)
+
+    panel = let(F.instr(html, _PANEL), lambda start: F.when(start > 0, F.substr(html, start)).otherwise(html))
+    return let(panel, from_panel).cast(f"array<{RAW_ROW_TYPE}>")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import clean_lines
+from vitrine.functions.text import clean_lines, let
 
 TIER_TYPE = "array<struct<qty:int,price:string>>"
 
@@ -18,50 +18,48 @@ _STRICT_MONEY = r"\$([\d,]+\.\d{2})"
 
 
 def _dedupe_last(tiers: Column) -> Column:
-    """Keep the last entry of each quantity."""
-    return F.filter(
-        tiers,
-        lambda x, i: ~F.exists(
-            F.slice(tiers, i + 2, F.greatest(F.size(tiers) - i - 1, F.lit(0))),
-            lambda y: y["qty"] == x["qty"],
-        ),
-    )
+    """Keep the last price of each quantity (one pass with an accumulator)."""
+    init = F.array().cast(TIER_TYPE)
+    return F.aggregate(tiers, init, lambda acc, x: F.concat(F.filter(acc, lambda y: y["qty"] != x["qty"]), F.array(x)))
 
 
 def scan_tiers(text: Column) -> Column:
     """Tiers found by the line scan only (may be empty), sorted by qty, last price per qty."""
-    cleaned = clean_lines(text)
-    qtys = F.regexp_extract_all(cleaned, F.lit(_TIER_PATTERN), 1)
-    prices = F.regexp_extract_all(cleaned, F.lit(_TIER_PATTERN), 2)
-    raw = F.transform(
-        qtys,
-        lambda q, i: F.struct(
-            q.try_cast("int").alias("qty"),
-            F.replace(F.element_at(prices, i + 1), F.lit(","), F.lit("")).alias("price"),
-        ),
-    )
-    return F.array_sort(_dedupe_last(F.filter(raw, lambda t: t["qty"].isNotNull()))).cast(TIER_TYPE)
+
+    def from_clean(cleaned: Column) -> Column:
+        pairs = F.arrays_zip(
+            F.regexp_extract_all(cleaned, F.lit(_TIER_PATTERN), 1).alias("q"),
+            F.regexp_extract_all(cleaned, F.lit(_TIER_PATTERN), 2).alias("p"),
+        )
+        raw = F.transform(pairs, lambda z: F.struct(
+            z["q"].try_cast("int").alias("qty"), F.replace(z["p"], F.lit(","), F.lit("")).alias("price")))
+        return F.array_sort(_dedupe_last(F.filter(raw, lambda t: t["qty"].isNotNull())))
+
+    return let(clean_lines(text), from_clean).cast(TIER_TYPE)
 
 
 def strict_tier(text: Column) -> Column:
     """The first '$d.dd' amount as a quantity-1 tier, else an empty array."""
-    money = F.regexp_extract(F.coalesce(text, F.lit("")), _STRICT_MONEY, 1)
-    return F.when(
-        money != F.lit(""),
-        F.array(F.struct(F.lit(1).alias("qty"), F.replace(money, F.lit(","), F.lit("")).alias("price"))),
-    ).otherwise(F.array().cast(TIER_TYPE)).cast(TIER_TYPE)
+
+    def from_money(money: Column) -> Column:
+        return F.when(
+            money != F.lit(""),
+            F.array(F.struct(F.lit(1).alias("qty"), F.replace(money, F.lit(","), F.lit("")).alias("price"))),
+        ).otherwise(F.array().cast(TIER_TYPE))
+
+    return let(F.regexp_extract(F.coalesce(text, F.lit("")), _STRICT_MONEY, 1), from_money).cast(TIER_TYPE)
 
 
 def tiers_from_text(text: Column, fallback_text: Column | None = None) -> Column:
     """Quantity-break price text -> array<struct<qty:int, price:string>> sorted by qty.
 
-    Lines are trimmed and blank lines dropped. A repeated quantity keeps its last price.
-    Without tiers, the first '$d.dd' amount in ``fallback_text`` (default: the text itself)
-    gives quantity 1. Text without any price gives an empty array.
+    Lines are trimmed and blank lines dropped. A line of only digits followed by a line
+    holding a number is a tier; a repeated quantity keeps its last price. Without tiers, the
+    first '$d.dd' amount in ``fallback_text`` (default: the text itself) gives quantity 1.
+    Text without any price gives an empty array.
     """
-    found = scan_tiers(text)
-    strict = strict_tier(fallback_text if fallback_text is not None else text)
-    return F.when(F.size(found) > 0, found).otherwise(strict)
+    fallback = fallback_text if fallback_text is not None else text
+    return let(scan_tiers(text), lambda found: F.when(F.size(found) > 0, found).otherwise(strict_tier(fallback)))
 
 
 def tiers_to_map(tiers: Column) -> Column:
@@ -78,35 +76,24 @@ def export_tiers(price_text: Column) -> Column:
     integer, one tier per entry sorted by integer key (ties keep stored order), with '$'
     before the price. Otherwise only the first entry, with an empty quantity.
     """
-    decoded = F.from_json(price_text, "map<string,string>")
-    entries = F.map_entries(decoded)
-    all_int = F.forall(entries, lambda e: e["key"].rlike(r"^\s*[+-]?\d+\s*$"))
-    keyed = F.transform(
-        entries,
-        lambda e, i: F.struct(
-            F.trim(e["key"]).try_cast("decimal(38,0)").alias("k"),
-            i.alias("pos"),
-            e["key"].alias("key"),
-            e["value"].alias("value"),
-        ),
-    )
-    sorted_tiers = F.transform(
-        F.array_sort(keyed),
-        lambda t: F.struct(
-            t["key"].alias("Quantity"),
-            F.concat(F.lit("$"), F.coalesce(t["value"], F.lit("None"))).alias("price_per_unit"),
-        ),
-    )
-    first = F.array(
-        F.struct(
-            F.lit("").alias("Quantity"),
-            F.concat(F.lit("$"), F.coalesce(F.get(entries, 0)["value"], F.lit("None"))).alias("price_per_unit"),
-        )
-    )
-    single = lambda q, p: F.array(F.struct(F.lit(q).alias("Quantity"), p.alias("price_per_unit")))
-    return (
-        F.when(decoded.isNull(), single("", price_text))
-        .when(F.size(entries) == 0, single("", F.lit("")))
-        .when(all_int, sorted_tiers)
-        .otherwise(first)
-    )
+
+    def single(q: Column, p: Column) -> Column:
+        return F.array(F.struct(q.alias("Quantity"), p.alias("price_per_unit")))
+
+    def dollars(v: Column) -> Column:
+        return F.concat(F.lit("$"), F.coalesce(v, F.lit("None")))
+
+    def from_entries(entries: Column) -> Column:
+        all_int = F.forall(entries, lambda e: e["key"].rlike(r"^\s*[+-]?\d+\s*$"))
+        keyed = F.transform(entries, lambda e, i: F.struct(
+            F.trim(e["key"]).try_cast("decimal(38,0)").alias("k"), i.alias("pos"),
+            e["key"].alias("key"), e["value"].alias("value")))
+        sorted_tiers = F.transform(F.array_sort(keyed), lambda t: F.struct(
+            t["key"].alias("Quantity"), dollars(t["value"]).alias("price_per_unit")))
+        first = single(F.lit(""), dollars(F.get(entries, 0)["value"]))
+        return (F.when(F.size(entries) == 0, single(F.lit(""), F.lit("")))
+                .when(all_int, sorted_tiers).otherwise(first))
+
+    decoded = F.when(F.ltrim(price_text).startswith("{"), F.from_json(price_text, "map<string,string>"))
+    return let(F.map_entries(decoded), lambda entries: F.when(
+        entries.isNull(), single(F.lit(""), price_text)).otherwise(from_entries(entries)))

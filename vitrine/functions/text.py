@@ -94,3 +94,13 @@ def strip_fences(c: Column) -> Column:
     s = strip_ws(s)
     s = F.regexp_replace(s, r"^json", "")
     return strip_ws(s)
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Spark inlines a Column object wherever it is used; inside higher-order functions an
+    expensive expression referenced twice is computed twice (per element). Binding it through
+    a one-element ``transform`` computes it exactly once.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

@@ -16,7 +16,7 @@ from vitrine.functions import price as P
 from vitrine.functions.text import clean_or_null, first_line, null_if_empty, strip_ws
 from vitrine.functions.urls import last_path_part
 from vitrine.session import prepare
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import fence, read_table, spread
 
 LIVE_PATTERN = r"(?s)<!-- LIVE_DOM_DATA: (.+?) -->"
 # Top-level fields of the embedded page data. Nested values are read as JSON text first and
@@ -40,13 +40,19 @@ def _falsy(c: Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
-def live_data(html: Column) -> Column:
-    """The first embedded page-data comment, typed: struct with found/parsed flags."""
+def with_live(df: DataFrame, html: Column, when: Column | None = None) -> DataFrame:
+    """Add ``live``: the first embedded page-data comment, typed, with found/parsed flags.
+
+    The comment text and its parse are separate projection steps, so the page is searched
+    and the JSON parsed once per page however many fields are read from it.
+    """
     text = F.regexp_extract(html, LIVE_PATTERN, 1)
-    found = text != F.lit("")
-    doc = F.from_json(F.when(found, text), _LIVE_SCHEMA, _CORRUPT)
+    df = df.withColumn("_live_text", text if when is None else F.when(when, text))
+    found = F.coalesce(F.col("_live_text") != F.lit(""), F.lit(False))
+    df = df.withColumn("_live_doc", F.from_json(F.when(found, F.col("_live_text")), _LIVE_SCHEMA, _CORRUPT))
+    doc = F.col("_live_doc")
     parsed = found & doc.isNotNull() & doc["_corrupt_record"].isNull()
-    return F.struct(
+    live = F.struct(
         found.alias("found"),
         parsed.alias("parsed"),
         doc["product_group_name"].alias("product_group_name"),
@@ -55,8 +61,8 @@ def live_data(html: Column) -> Column:
         doc["from_price"].alias("from_price"),
         F.from_json(doc["image_urls"], "array<string>").alias("image_urls"),
         F.from_json(doc["variants_raw"], "array<map<string,string>>").alias("variants_raw"),
-        doc["variants_raw"].isNotNull().alias("has_variants_field"),
     )
+    return df.withColumn("live", live).drop("_live_text", "_live_doc")
 
 
 def _live_row(v: Column) -> Column:
@@ -82,15 +88,15 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     html = F.col("html")
     ok = F.col("status_code") == 200
-    df = pages.select(*[c for c in PAGE_COLUMNS if c in pages.columns]).withColumn(
-        "live", F.when(ok, live_data(html)))
+    df = with_live(pages.select(*[c for c in PAGE_COLUMNS if c in pages.columns]), html, ok)
     live = F.col("live")
     live_rows = F.filter(
         F.transform(F.coalesce(live["variants_raw"], F.array().cast("array<map<string,string>>")), _live_row),
         lambda r: r["item_raw"] != F.lit(""),
     )
-    df = df.withColumn("live_rows", F.when(live["parsed"], live_rows).otherwise(F.array().cast(f"array<{M.RAW_ROW_TYPE}>")))
-    need_enrich = live["parsed"] & (
+    df = df.withColumn("live_rows", F.when(F.coalesce(live["parsed"], F.lit(False)), live_rows).otherwise(
+        F.array().cast(f"array<{M.RAW_ROW_TYPE}>")))
+    need_enrich = F.coalesce(live["parsed"], F.lit(False)) & (
         _falsy(live["brand"]) | _falsy(live["group_description"]) | _falsy(live["product_group_name"]))
     need_markup = ok & ((F.size("live_rows") == 0) | need_enrich)
     df = df.withColumn("mk", F.when(need_markup, F.struct(
@@ -115,7 +121,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     markup_group = F.struct(
         mk["group_name"].alias("name"), mk["brand"].alias("brand"),
         mk["description"].alias("description"), mk["image_urls"].alias("image_urls"))
-    no_variants = live["parsed"] & (F.coalesce(F.size(live["variants_raw"]), F.lit(0)) <= 0)
+    no_variants = F.coalesce(live["parsed"], F.lit(False)) & (F.coalesce(F.size(live["variants_raw"]), F.lit(0)) <= 0)
     stub_ok = no_variants & ~_falsy(live_group["name"]) & ~_falsy(live["from_price"])
     path = (
         F.when(~ok, F.lit("none"))
@@ -172,7 +178,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         F.lit("pending").alias("validation_status"),
     ))
     rows = F.when(F.col("path_used") == "stub", stub).otherwise(F.transform(raw_rows, variant))
-    return df.select("page_id", "url", "status_code", "fetched_at", "path_used", rows.alias("rows"))
+    stub_any = F.when(ok & F.coalesce(stub_ok, F.lit(False)), F.get(F.array(
+        *[F.struct(*[F.col("live_group")[f].alias(f) for f in ("name", "brand", "description", "image_urls")],
+                   live["from_price"].alias("from_price"))]), 0))
+    df = df.withColumn("live_group", live_group)
+    return fence(df.select("page_id", "url", "status_code", "fetched_at", "path_used", rows.alias("rows"),
+                           stub_any.alias("stub_fields")))
 
 
 def latest_fetch_flag(df: DataFrame) -> Column:
@@ -194,7 +205,7 @@ def explode_rows(per_page: DataFrame) -> DataFrame:
 def product_page_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Variant rows of the latest 200 fetch of every product page URL."""
     prepare(spark)
-    pages = read_table(spark, base_dir, "product_pages", PAGE_COLUMNS)
+    pages = spread(read_table(spark, base_dir, "product_pages", PAGE_COLUMNS))
     latest = extract_latest(pages).filter(F.col("status_code") == 200)
     return explode_rows(latest)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -45,3 +46,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Keep later filters on computed columns from being re-expanded into their expressions.
+
+    The optimizer pushes a filter below the projection that computes the filtered column by
+    substituting the column's expression, so an expensive per-row extraction would be
+    evaluated once for the filter and again for the output. Passing rows through a
+    one-element generator stops that: a filter cannot move below the generator whose output
+    it reads, so each value is computed once.
+    """
+    cols = df.columns
+    return df.select(F.explode(F.array(F.struct(*cols))).alias("_row")).select(*[F.col("_row")[c].alias(c) for c in cols])
