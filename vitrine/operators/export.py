@@ -139,3 +139,10 @@ def availability_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     df = read_variants(spark, base_dir, ["variant_id", "availability"])
     mapped = A.schema_mapped(F.col("availability"))
     return df.select("variant_id", "availability", mapped.alias("schema_mapped"), A.clean(F.col("availability")).alias("cleaned"))
+
+
+# Reference SQL (DuckDB over the stored tables): the rows the exports publish.
+EXPORT_ROWS_SQL = """
+SELECT * FROM catalog_variants
+WHERE extraction_method = 'css-selector' AND validation_status <> 'invalid'
+"""

@@ -21,12 +21,11 @@ from vitrine.sources.tables import read_table
 from vitrine.sources.variants import decode_map, read_variants
 
 GROUP = "product_group_name"
-_EMPTY_SPECS = F.create_map().cast("map<string,string>")
 
 
 def parsed_specs(text: Column) -> Column:
     """specifications JSON text -> map in stored key order; NULL, empty or bad text -> {}."""
-    return F.coalesce(decode_map(text), _EMPTY_SPECS)
+    return F.coalesce(decode_map(text), F.create_map().cast("map<string,string>"))
 
 
 def normalized_rows(df: DataFrame) -> DataFrame:

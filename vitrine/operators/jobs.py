@@ -123,3 +123,27 @@ def apply_status_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
         "category_slug",
         F.when(has, F.col("c.changed_at")).otherwise(F.col("updated_at")).alias("updated_at"),
     )
+
+
+# Reference SQL (DuckDB over the stored tables) for the work-log queries.
+CRAWL_LATEST_STATUS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM crawl_events)
+SELECT url,
+       arg_max_null(job_type, (event_ts, event_id)) AS job_type,
+       arg_max_null(status, (event_ts, event_id)) AS status,
+       arg_max(category_slug, (event_ts, event_id)) FILTER (WHERE category_slug <> '') AS category_slug,
+       arg_max_null(error_msg, (event_ts, event_id)) AS error_msg,
+       count(DISTINCT event_id) AS events,
+       max(event_ts) AS updated_at
+FROM e GROUP BY url
+"""
+
+CRAWL_EVENTS_VALIDATE_SQL = """
+SELECT event_id, url, problem IS NULL AS valid, problem, copies FROM (
+  SELECT event_id, url, count(*) AS copies,
+         CASE WHEN coalesce(job_type NOT IN ('category', 'product'), true) THEN 'job_type'
+              WHEN coalesce(status NOT IN ('pending', 'tier1_complete', 'tier2_complete', 'tier2_failed',
+                                           'skipped_404'), true) THEN 'status'
+              WHEN coalesce(NOT regexp_matches(url, '^https?://'), true) THEN 'url' END AS problem
+  FROM crawl_events GROUP BY ALL)
+"""

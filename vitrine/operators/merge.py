@@ -29,13 +29,15 @@ MERGED_COLUMNS = [
     "validation_status", "validation_notes",
 ]
 
-# Defaults of a key that is new to the table.
-_NEW_ROW = {
-    "category_hierarchy": F.array().cast("array<string>"),
-    "image_urls": F.array().cast("array<string>"),
-    "extraction_method": F.lit("css-selector"),
-    "validation_status": F.lit("pending"),
-}
+def _new_row_default(column: str) -> Column:
+    """Value of a column in a row that is new to the table."""
+    defaults = {
+        "category_hierarchy": F.array().cast("array<string>"),
+        "image_urls": F.array().cast("array<string>"),
+        "extraction_method": F.lit("css-selector"),
+        "validation_status": F.lit("pending"),
+    }
+    return defaults.get(column, F.lit(None))
 
 
 def fold_writes(writes: DataFrame, order: str = "write_id", columns: list[str] | None = None) -> DataFrame:
@@ -81,7 +83,7 @@ def upsert(stored: DataFrame, folded: DataFrame, columns: list[str] | None = Non
             continue
         old = F.col(f"s_{c}")
         if c in columns:
-            base = F.when(is_new, _NEW_ROW.get(c, F.lit(None))).otherwise(old)
+            base = F.when(is_new, _new_row_default(c)).otherwise(old)
             has = F.coalesce(F.array_contains(F.col("present"), c), F.lit(False))
             out[c] = F.when(has, F.col(f"w_{c}")).otherwise(base)
         elif c == "specifications":

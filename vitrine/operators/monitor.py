@@ -159,3 +159,42 @@ def quality_flags(spark: SparkSession, base_dir: str) -> DataFrame:
                                          "price", "availability", "validation_status"])
     df = df.withColumn("price", decode_map(F.col("price")))
     return quality_checks(df).select("variant_id", "item_number", "validation_status", "quality_status", "quality_notes")
+
+
+# Reference SQL (DuckDB over the stored tables) for the monitoring queries.
+LLM_ROWS_SQL = """
+SELECT variant_id, item_number, product_group_url, product_name, validation_status
+FROM catalog_variants WHERE extraction_method = 'llm-fallback'
+"""
+
+METHOD_MIX_SQL = """
+SELECT extraction_method, count(*) AS rows, count(DISTINCT product_group_url) AS groups,
+       count(*) / sum(count(*)) OVER () AS share
+FROM catalog_variants GROUP BY extraction_method
+"""
+
+RUN_SUMMARY_SQL = """
+WITH c AS (
+  SELECT count(*) AS total,
+         count(*) FILTER (WHERE validation_status = 'valid') AS valid,
+         count(*) FILTER (WHERE validation_status = 'warning') AS warning,
+         count(*) FILTER (WHERE validation_status = 'invalid') AS invalid,
+         count(*) FILTER (WHERE extraction_method = 'css-selector') AS css,
+         count(*) FILTER (WHERE extraction_method = 'llm-fallback') AS llm,
+         count(*) FILTER (WHERE extraction_method = 'json-ld') AS jsonld
+  FROM catalog_variants)
+SELECT total, valid, warning, invalid, css, llm, jsonld,
+       CASE WHEN total = 0 THEN 0.0 ELSE
+         ((llm * 1000) // total
+          + CASE WHEN 2 * (llm * 1000 - ((llm * 1000) // total) * total) > total THEN 1
+                 WHEN 2 * (llm * 1000 - ((llm * 1000) // total) * total) = total
+                      AND ((llm * 1000) // total) % 2 = 1 THEN 1 ELSE 0 END) / 10.0 END AS fallback_pct
+FROM c
+"""
+
+DISTINCT_PRODUCT_URLS_SQL = """
+SELECT product_group_url, count(*) AS variants,
+       coalesce(list_sort(list_distinct(list(extraction_method) FILTER (WHERE extraction_method IS NOT NULL))),
+                []::VARCHAR[]) AS methods
+FROM catalog_variants GROUP BY product_group_url
+"""

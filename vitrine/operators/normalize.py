@@ -264,3 +264,27 @@ def normalize_with_model(spark: SparkSession, base_dir: str) -> DataFrame:
         "validation_status",
         F.when(applied["answered"], F.lit("model")).when(rules, F.lit("rules")).alias("source"),
     )
+
+
+# Reference SQL (DuckDB over the stored tables) for the selection and status-only steps.
+NORMALIZE_PENDING_SCAN_SQL = """
+SELECT variant_id AS id, item_number, product_name, unit_size AS raw_unit_size, group_description,
+       product_group_name
+FROM catalog_variants
+WHERE extraction_method IS NOT NULL AND extraction_method <> 'json-ld' AND validation_status = 'pending'
+"""
+
+NORMALIZE_SKIP_SQL = """
+SELECT variant_id,
+       CASE WHEN extraction_method IS NOT NULL AND extraction_method <> 'json-ld'
+                 AND validation_status = 'pending' THEN 'normalized' ELSE validation_status END AS validation_status,
+       unit_size, specifications
+FROM catalog_variants
+"""
+
+NORMALIZE_RESET_SQL = """
+SELECT variant_id,
+       CASE WHEN extraction_method = 'css-selector' THEN 'pending' ELSE validation_status END AS validation_status,
+       CASE WHEN extraction_method = 'css-selector' THEN '{}' ELSE specifications END AS specifications
+FROM catalog_variants
+"""

@@ -226,3 +226,19 @@ def page_text_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_pages(spark, base_dir, ["page_id", "url", "status_code", "html"]).filter(F.col("status_code") == 200)
     text = clean_text(F.col("html"))
     return pages.select("page_id", "url", text.alias("text"), F.length(text).alias("n_chars"))
+
+
+# Reference SQL (DuckDB over the stored tables) for the fetch-history queries.
+LATEST_PAGE_PER_URL_SQL = """
+SELECT url, page_id, status_code, fetched_at, fetches FROM (
+  SELECT url, page_id, status_code, fetched_at, count(*) OVER (PARTITION BY url) AS fetches,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM product_pages) WHERE rn = 1
+"""
+
+CHANGED_PAGES_ONLY_SQL = """
+SELECT page_id, url, CASE WHEN prev IS NULL THEN 'new' ELSE 'changed' END AS reason FROM (
+  SELECT page_id, url, html, row_number() OVER w AS k, lag(html) OVER w AS prev
+  FROM product_pages WINDOW w AS (PARTITION BY url ORDER BY fetched_at, page_id))
+WHERE k = 1 OR html IS DISTINCT FROM prev
+"""
