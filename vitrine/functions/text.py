@@ -104,3 +104,26 @@ def let(value: Column, body) -> Column:
     a one-element ``transform`` computes it exactly once.
     """
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def built_once(builder):
+    """Cache a zero-argument builder of Column expressions per running SparkContext.
+
+    Large expression trees (page parsing) take thousands of calls into the JVM to build;
+    the expressions only name columns, so one build serves every DataFrame of the context.
+    """
+    cache: dict[int, object] = {}
+
+    def get():
+        from pyspark import SparkContext
+
+        sc = SparkContext._active_spark_context
+        key = id(sc._jsc) if sc is not None else 0
+        if key not in cache:
+            cache.clear()
+            cache[key] = builder()
+        return cache[key]
+
+    get.__name__ = builder.__name__
+    get.__doc__ = builder.__doc__
+    return get

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import markup as M
 from vitrine.functions import price as P
-from vitrine.functions.text import clean_or_null, first_line, null_if_empty, strip_ws
+from vitrine.functions.text import built_once, clean_or_null, first_line, null_if_empty, strip_ws
 from vitrine.functions.urls import last_path_part
 from vitrine.session import prepare
 from vitrine.sources.tables import fence, read_table, spread
@@ -40,16 +40,10 @@ def _falsy(c: Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
-def with_live(df: DataFrame, html: Column, when: Column | None = None) -> DataFrame:
-    """Add ``live``: the first embedded page-data comment, typed, with found/parsed flags.
-
-    The comment text and its parse are separate projection steps, so the page is searched
-    and the JSON parsed once per page however many fields are read from it.
-    """
+def _live_steps(html: Column, when: Column | None = None) -> list[tuple[str, Column | None]]:
+    """Projection steps adding ``live`` (see ``with_live``)."""
     text = F.regexp_extract(html, LIVE_PATTERN, 1)
-    df = df.withColumn("_live_text", text if when is None else F.when(when, text))
     found = F.coalesce(F.col("_live_text") != F.lit(""), F.lit(False))
-    df = df.withColumn("_live_doc", F.from_json(F.when(found, F.col("_live_text")), _LIVE_SCHEMA, _CORRUPT))
     doc = F.col("_live_doc")
     parsed = found & doc.isNotNull() & doc["_corrupt_record"].isNull()
     live = F.struct(
@@ -62,7 +56,24 @@ def with_live(df: DataFrame, html: Column, when: Column | None = None) -> DataFr
         F.from_json(doc["image_urls"], "array<string>").alias("image_urls"),
         F.from_json(doc["variants_raw"], "array<map<string,string>>").alias("variants_raw"),
     )
-    return df.withColumn("live", live).drop("_live_text", "_live_doc")
+    return [
+        ("_live_text", text if when is None else F.when(when, text)),
+        ("_live_doc", F.from_json(F.when(found, F.col("_live_text")), _LIVE_SCHEMA, _CORRUPT)),
+        ("live", live),
+        ("_live_text", None),
+        ("_live_doc", None),
+    ]
+
+
+def with_live(df: DataFrame, html: Column, when: Column | None = None) -> DataFrame:
+    """Add ``live``: the first embedded page-data comment, typed, with found/parsed flags.
+
+    The comment text and its parse are separate projection steps, so the page is searched
+    and the JSON parsed once per page however many fields are read from it.
+    """
+    for name, expr in _live_steps(html, when):
+        df = df.withColumn(name, expr) if expr is not None else df.drop(name)
+    return df
 
 
 def _live_row(v: Column) -> Column:
@@ -84,30 +95,40 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """Per page: the extracted variant rows (``rows``), the path used and group fields.
 
     Output columns: page_id, url, status_code, fetched_at, path_used, rows (array of
-    variant structs; empty for non-200 pages). Narrow transformation: no shuffle.
+    variant structs; empty for non-200 pages), stub_fields. Narrow transformation: no shuffle.
     """
+    df = pages.select(*[c for c in PAGE_COLUMNS if c in pages.columns])
+    for name, expr in _extraction_steps():
+        df = df.withColumn(name, expr) if expr is not None else df.drop(name)
+    return fence(df.select("page_id", "url", "status_code", "fetched_at", "path_used", "rows", "stub_fields"))
+
+
+@built_once
+def _extraction_steps() -> list[tuple[str, Column | None]]:
+    """The extraction as an ordered list of (column, expression) projection steps."""
+    steps: list[tuple[str, Column | None]] = []
     html = F.col("html")
     ok = F.col("status_code") == 200
-    df = with_live(pages.select(*[c for c in PAGE_COLUMNS if c in pages.columns]), html, ok)
+    steps += _live_steps(html, ok)
     live = F.col("live")
     live_rows = F.filter(
         F.transform(F.coalesce(live["variants_raw"], F.array().cast("array<map<string,string>>")), _live_row),
         lambda r: r["item_raw"] != F.lit(""),
     )
-    df = df.withColumn("live_rows", F.when(F.coalesce(live["parsed"], F.lit(False)), live_rows).otherwise(
-        F.array().cast(f"array<{M.RAW_ROW_TYPE}>")))
+    steps.append(("live_rows", F.when(F.coalesce(live["parsed"], F.lit(False)), live_rows).otherwise(
+        F.array().cast(f"array<{M.RAW_ROW_TYPE}>"))))
     need_enrich = F.coalesce(live["parsed"], F.lit(False)) & (
         _falsy(live["brand"]) | _falsy(live["group_description"]) | _falsy(live["product_group_name"]))
     need_markup = ok & ((F.size("live_rows") == 0) | need_enrich)
-    df = df.withColumn("mk", F.when(need_markup, F.struct(
+    steps.append(("mk", F.when(need_markup, F.struct(
         M.group_name(html).alias("group_name"),
         M.brand(html).alias("brand"),
         M.description(html).alias("description"),
         M.from_price(html).alias("from_price"),
         M.image_urls(html).alias("image_urls"),
-    )))
-    df = df.withColumn("markup_rows", F.when(ok & (F.size("live_rows") == 0), F.filter(
-        M.grouped_rows(html), lambda r: r["item_raw"].isNotNull() & (r["item_raw"] != F.lit("")))))
+    ))))
+    steps.append(("markup_rows", F.when(ok & (F.size("live_rows") == 0), F.filter(
+        M.grouped_rows(html), lambda r: r["item_raw"].isNotNull() & (r["item_raw"] != F.lit(""))))))
     mk = F.col("mk")
     live_images = F.coalesce(live["image_urls"], F.array().cast("array<string>"))
     l_name = F.coalesce(live["product_group_name"], F.lit(""))
@@ -130,8 +151,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         .when(stub_ok, F.lit("stub"))
         .otherwise(F.lit("none"))
     )
-    df = df.withColumn("path_used", path)
-    df = df.withColumn("group", F.when(F.col("path_used") == "markup", markup_group).otherwise(live_group))
+    steps.append(("path_used", path))
+    steps.append(("group", F.when(F.col("path_used") == "markup", markup_group).otherwise(live_group)))
     g = F.col("group")
     raw_rows = (
         F.when(F.col("path_used") == "live", F.col("live_rows"))
@@ -181,9 +202,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     stub_any = F.when(ok & F.coalesce(stub_ok, F.lit(False)), F.get(F.array(
         *[F.struct(*[F.col("live_group")[f].alias(f) for f in ("name", "brand", "description", "image_urls")],
                    live["from_price"].alias("from_price"))]), 0))
-    df = df.withColumn("live_group", live_group)
-    return fence(df.select("page_id", "url", "status_code", "fetched_at", "path_used", rows.alias("rows"),
-                           stub_any.alias("stub_fields")))
+    steps.append(("live_group", live_group))
+    steps.append(("rows", rows))
+    steps.append(("stub_fields", stub_any))
+    return steps
 
 
 def latest_fetch_flag(df: DataFrame) -> Column:
