@@ -100,15 +100,29 @@ def write_csv(rows: DataFrame, out_dir: str) -> None:
      .csv(out_dir))
 
 
+def ascii_json(text: Column) -> Column:
+    """JSON text with every character outside printable ASCII written as a \\uXXXX escape.
+
+    This is the standard ASCII-safe JSON form (lower-case hex, UTF-16 surrogate pairs for
+    characters beyond the basic plane). Text is cut into UTF-16 code units through its hex
+    encoding; only text holding such characters takes that path.
+    """
+    units = F.regexp_extract_all(F.hex(F.encode(text, "UTF-16BE")), F.lit("([0-9A-F]{4})"), 1)
+    escaped = F.array_join(F.transform(units, lambda u: F.when(
+        F.conv(u, 16, 10).cast("int") < 0x7F, F.chr(F.conv(u, 16, 10).cast("int"))
+    ).otherwise(F.concat(F.lit("\\u"), F.lower(u)))), "")
+    return F.when(text.rlike(r"[^ -~]"), escaped).otherwise(text)
+
+
 def json_string(c: Column) -> Column:
-    """JSON string literal of a text value (quoted and escaped)."""
-    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    """JSON string literal of a text value (quoted, escaped, ASCII only)."""
+    return ascii_json(F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1))
 
 
 def json_value(text: Column) -> Column:
     """Stored JSON text as a JSON value when it decodes, else as a JSON string; NULL -> null."""
     valid = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    return F.when(text.isNull(), F.lit("null")).when(valid, F.trim(text)).otherwise(json_string(text))
+    return F.when(text.isNull(), F.lit("null")).when(valid, ascii_json(F.trim(text))).otherwise(json_string(text))
 
 
 def json_docs(df: DataFrame) -> DataFrame:

@@ -198,3 +198,14 @@ SELECT product_group_url, count(*) AS variants,
                 []::VARCHAR[]) AS methods
 FROM catalog_variants GROUP BY product_group_url
 """
+
+STATUS_REPORT_SQL = """
+WITH e AS (SELECT DISTINCT * FROM crawl_events),
+latest AS (SELECT url, arg_max_null(status, (event_ts, event_id)) AS status FROM e GROUP BY url)
+SELECT section, name, n FROM (
+  SELECT 'jobs' AS section, status AS name, count(*) AS n FROM latest GROUP BY status
+  UNION ALL SELECT 'validation', validation_status, count(*) FROM catalog_variants GROUP BY validation_status
+  UNION ALL SELECT 'method', extraction_method, count(*) FROM catalog_variants GROUP BY extraction_method
+  UNION ALL SELECT 'total', 'products', count(*) FROM catalog_variants)
+ORDER BY section NULLS FIRST, name NULLS FIRST
+"""
