@@ -22,9 +22,9 @@ def spark():
                .config("spark.sql.shuffle.partitions", "4")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    # Jobs that cut lineage need a shared folder; a local test run has none, so use a fresh one.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # Jobs that cut lineage need a shared folder; when the session names none, use a fresh one.
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     prepare(session)
     yield session
 

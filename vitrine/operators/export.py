@@ -119,6 +119,19 @@ def json_string(c: Column) -> Column:
     return ascii_json(F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1))
 
 
+def list_json(arr: Column) -> Column:
+    """array<string> -> JSON array text in the stored form ('["a", "b"]'); NULL stays NULL."""
+    items = F.transform(arr, lambda x: F.when(x.isNull(), F.lit("null")).otherwise(json_string(x)))
+    return F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]"))
+
+
+def map_json(m: Column) -> Column:
+    """map<string,string> -> JSON object text in the stored form, in key order; NULL stays NULL."""
+    entries = F.transform(F.map_entries(m), lambda e: F.concat(
+        json_string(e["key"]), F.lit(": "), F.when(e["value"].isNull(), F.lit("null")).otherwise(json_string(e["value"]))))
+    return F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}"))
+
+
 def json_value(text: Column) -> Column:
     """Stored JSON text as a JSON value when it decodes, else as a JSON string; NULL -> null."""
     valid = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import strip_fences, truncate
-from vitrine.operators.export import json_string
+from vitrine.operators.export import map_json
 from vitrine.session import prepare
 from vitrine.sources.tables import read_table
 from vitrine.sources.variants import decode_map, read_variants
@@ -115,9 +115,7 @@ def analyse(df: DataFrame) -> dict[str, DataFrame]:
 
 def specs_json(m: Column) -> Column:
     """Map -> JSON object text in key order, with ', ' and ': ' separators."""
-    return F.concat(F.lit("{"), F.array_join(F.transform(F.map_entries(m), lambda e: F.concat(
-        json_string(e["key"]), F.lit(": "), F.when(e["value"].isNull(), F.lit("null")).otherwise(json_string(e["value"])))), ", "),
-        F.lit("}"))
+    return map_json(m)
 
 
 def apply_renames(df: DataFrame, renames: DataFrame, source: DataFrame | None = None) -> DataFrame:

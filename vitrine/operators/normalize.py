@@ -49,7 +49,7 @@ def request_batches(records: DataFrame, batch_size: int = BATCH_SIZE) -> DataFra
         F.count("*").cast("int").alias("n"),
         F.array_sort(F.collect_list("id")).alias("ids"),
         F.to_json(F.transform(F.array_sort(F.collect_list(F.struct("_n", F.struct(*REQUEST_FIELDS).alias("r")))),
-                              lambda x: x["r"])).alias("request"),
+                              lambda x: x["r"]), {"ignoreNullFields": "false"}).alias("request"),
     )
 
 

@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.export import csv_rows, json_docs, publishable, write_csv, write_json_lines
-from vitrine.operators.harmonize import harmonize_answers, specs_json
+from vitrine.operators.export import csv_rows, json_docs, list_json, map_json, publishable, write_csv, write_json_lines
+from vitrine.operators.harmonize import harmonize_answers
 from vitrine.operators.jobs import insert_ignore, latest_status, read_events, worklist
 from vitrine.operators.listing import breadcrumbs, promotions, listed_urls, stub_rows, upsert_promotions
 from vitrine.operators.merge import MERGED_COLUMNS, decoded_catalog, fold_writes, upsert
@@ -24,7 +24,7 @@ from vitrine.operators.normalize import apply_answers
 from vitrine.operators.pages import fetch_outcomes
 from vitrine.operators.product import PAGE_COLUMNS, extract_latest
 from vitrine.operators.merge import donor_paths, drop_stubs
-from vitrine.session import new_work_dir, prepare
+from vitrine.session import finished, new_work_dir, prepare
 from vitrine.sources.sitemap import DEFAULT_TARGETS, category_jobs, locs, parse_sitemaps
 from vitrine.sources.tables import read_table, spread
 from vitrine.streaming.upsert import EXTRACTED_COLUMNS
@@ -35,21 +35,18 @@ STUB_COLUMNS = ["product_group_name", "product_name", "brand", "product_group_ur
 
 def _stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialise a stage once; a finished stage (success marker present) is read back."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # not written yet
+    if not finished(spark, path):
         build().write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def encode_variants(df: DataFrame) -> DataFrame:
     """Decoded variant table -> stored form (nested values as JSON text)."""
     return df.withColumns({
-        "category_hierarchy": F.to_json("category_hierarchy"),
-        "image_urls": F.to_json("image_urls"),
-        "price": F.to_json("price"),
-        "specifications": F.when(F.col("specifications").isNull(), F.lit(None).cast("string")).otherwise(
-            specs_json(F.col("specifications"))),
+        "category_hierarchy": list_json(F.col("category_hierarchy")),
+        "image_urls": list_json(F.col("image_urls")),
+        "price": map_json(F.col("price")),
+        "specifications": map_json(F.col("specifications")),
         "alternative_products": F.lit("[]"),
     })
 
