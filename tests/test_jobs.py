@@ -107,3 +107,40 @@ def test_insert_ignore_and_status_changes(spark):
     clear = spark.createDataFrame([("a", "tier2_complete", None, ts, 1)],
                                   "url string, status string, error string, changed_at timestamp, order int")
     assert J.apply_status_changes(existing, clear).first()["error_msg"] is None
+
+
+def test_status_windows_stream_matches_python(spark, log):
+    base, events, _ = log
+    distinct = {e["event_id"]: e for e in events}.values()
+    counts: dict = {}
+    for e in distinct:
+        start = e["event_ts"].replace(minute=0, second=0, microsecond=0)
+        counts[(start, e["status"])] = counts.get((start, e["status"]), 0) + 1
+    totals, failed = {}, {}
+    for (start, status), n in counts.items():
+        totals[start] = totals.get(start, 0) + n
+        if status in ("tier2_failed", "skipped_404"):
+            failed[start] = failed.get(start, 0) + n
+    want = {k: (n, round(failed.get(k[0], 0) / totals[k[0]], 12)) for k, n in counts.items()}
+    got = {(r["window_start"], r["status"]): (r["n"], round(r["failure_share"], 12))
+           for r in crawl.crawl_status_windows(spark, base).collect()}
+    assert got == want
+
+
+def test_new_urls_stream_keeps_first_event(spark, log):
+    base, events, _ = log
+    first = {}
+    for e in sorted(events, key=lambda e: e["event_id"]):
+        first.setdefault(e["url"], (e["event_id"], e["job_type"], e["status"], e["event_ts"]))
+    got = {r["url"]: (r["event_id"], r["job_type"], r["status"], r["event_ts"]) for r in crawl.new_urls(spark, base).collect()}
+    assert got == first
+
+
+def test_worklist_and_failed_urls_follow_latest_state(spark, log):
+    base, _, state = log
+    want = {u: (1 if s[1] == "tier1_complete" else 2) for u, s in state.items()
+            if s[0] == "product" and (s[1] == "tier1_complete" or (s[1] == "pending" and s[2]))}
+    assert {r["url"]: r["branch"] for r in J.product_worklist(spark, base).collect()} == want
+    failed = {u: (s[0], s[3], s[5]) for u, s in state.items() if s[1] == "tier2_failed"}
+    got = {r["url"]: (r["job_type"], r["error_msg"], r["updated_at"]) for r in J.failed_urls(spark, base).collect()}
+    assert got == failed
