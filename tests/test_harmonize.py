@@ -145,3 +145,32 @@ def test_collision_keeps_first_position_and_later_value(spark):
     got = {r["variant_id"]: r["specifications"] for r in H.apply_renames(df, built).collect()}
     assert got[1] == '{"Size": "S", "Color": "red"}'
     assert got[4] == '{"Size": "blue", "Glove Size": "XL"}'
+
+
+def test_distributed_propagation_gives_the_same_clusters(spark, case):
+    base, _, (_, _, clusters, renames) = case
+    parts = H.analyse(read_table(spark, base, "catalog_variants"), in_row_limit=0)
+    got = {(r[H.GROUP], r["spec_key"]): (r["cluster_id"], r["cluster_size"]) for r in parts["clusters"].collect()}
+    assert got == clusters
+    assert {(r[0], r[1]): r[2] for r in parts["renames"].collect()} == renames
+
+
+def test_propagation_on_a_long_chain(spark):
+    # Keys k0..k7 where only neighbours in the chain never meet: one component, found only
+    # after several rounds of propagation.
+    rows, vid = [], 0
+    names = [f"k{i}" for i in range(8)]
+    for i in range(8):
+        for j in range(i + 2, 8):
+            vid += 1
+            rows.append((vid, "G", json.dumps({names[i]: "a", names[j]: "b"})))
+    df = spark.createDataFrame([(v, g, s, "normalized", None) for v, g, s in rows],
+                               "variant_id bigint, product_group_name string, specifications string, "
+                               "validation_status string, group_description string")
+    want = brute_force([{"variant_id": v, "product_group_name": g, "specifications": s, "validation_status": "normalized"}
+                        for v, g, s in rows])[2]
+    for limit in (0, 256):
+        got = {(r[H.GROUP], r["spec_key"]): (r["cluster_id"], r["cluster_size"])
+               for r in H.analyse(df, in_row_limit=limit)["clusters"].collect()}
+        assert got == want
+    assert {v[1] for v in want.values()} == {8}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.text import strip_fences, truncate
 from vitrine.operators.export import map_json
+from vitrine.plans.indexing import checkpointed
 from vitrine.session import prepare
 from vitrine.sources.tables import read_table
 from vitrine.sources.variants import decode_map, read_variants
@@ -63,14 +64,18 @@ def exclusive_pairs(lists: DataFrame, counts: DataFrame) -> DataFrame:
     return candidates.join(together, [GROUP, "key_a", "key_b"], "left_anti")
 
 
-def key_clusters(counts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Connected components of the exclusive-pair graph, per group with at least two keys.
+# Groups with at most this many distinct keys are labelled inside one row per group; larger
+# vocabularies (the row grows with the square of the key count) use distributed propagation.
+IN_ROW_KEY_LIMIT = 256
+
+
+def _in_row_labels(counts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Component labels computed inside one row per group.
 
-    Each group's keys and edges (bounded by its vocabulary, not by its rows) are held in one
+    The group's keys and edges (bounded by its vocabulary, not by its rows) are held in one
     row; labels start at first_pos and take the minimum over neighbours until stable.
     """
     keys = counts.groupBy(GROUP).agg(F.array_sort(F.collect_list(F.struct("first_pos", "spec_key", "n"))).alias("ks"))
-    keys = keys.filter(F.size("ks") >= 2)
     edges = pairs.groupBy(GROUP).agg(F.collect_list(F.struct("key_a", "key_b")).alias("es"))
     g = keys.join(edges, GROUP, "left").withColumn("es", F.coalesce("es", F.array().cast("array<struct<key_a:string,key_b:string>>")))
     # Neighbour indices (1-based, = first_pos) of every key.
@@ -87,9 +92,49 @@ def key_clusters(counts: DataFrame, pairs: DataFrame) -> DataFrame:
 
     labels = F.aggregate(F.sequence(F.lit(1), F.size("ks")), init, step)
     g = g.withColumn("labels", labels)
-    out = g.select(GROUP, F.posexplode("ks").alias("i", "k"), "labels").select(
+    return g.select(GROUP, F.posexplode("ks").alias("i", "k"), "labels").select(
         GROUP, F.col("k.spec_key").alias("spec_key"), F.col("k.n").alias("n"), F.col("k.first_pos").alias("first_pos"),
         F.element_at("labels", F.col("i") + 1).alias("cluster_id"))
+
+
+def _propagated_labels(counts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Component labels by distributed min-label propagation over the edge table.
+
+    Every key starts with its first_pos and repeatedly takes the smallest label among its
+    neighbours; the loop stops when no label changes (after as many rounds as the longest
+    shortest path in a component). Each round is a join and an aggregation on (group, key),
+    so no group is ever held in one row or task; lineage is cut every round.
+    """
+    both = pairs.select(GROUP, F.col("key_a").alias("src"), F.col("key_b").alias("dst")).unionByName(
+        pairs.select(GROUP, F.col("key_b").alias("src"), F.col("key_a").alias("dst")))
+    edges = checkpointed(both)
+    labels = checkpointed(counts.select(GROUP, "spec_key", F.col("first_pos").alias("label")))
+    while True:
+        msgs = edges.join(labels.withColumnRenamed("spec_key", "src"), [GROUP, "src"]).groupBy(
+            GROUP, F.col("dst").alias("spec_key")).agg(F.min("label").alias("m"))
+        step = labels.join(msgs, [GROUP, "spec_key"], "left").select(
+            GROUP, "spec_key", F.least("label", F.coalesce("m", "label")).alias("label"),
+            F.coalesce(F.col("m") < F.col("label"), F.lit(False)).alias("changed"))
+        step = checkpointed(step)
+        labels = step.drop("changed")
+        if step.filter("changed").isEmpty():
+            break
+    return counts.join(labels, [GROUP, "spec_key"]).select(
+        GROUP, "spec_key", "n", "first_pos", F.col("label").alias("cluster_id"))
+
+
+def key_clusters(counts: DataFrame, pairs: DataFrame, in_row_limit: int = IN_ROW_KEY_LIMIT) -> DataFrame:
+    """Connected components of the exclusive-pair graph, per group with at least two keys.
+
+    cluster_id is the smallest first_pos in the component; cluster_size its number of keys.
+    """
+    sizes = counts.groupBy(GROUP).agg(F.count("*").alias("_nk")).filter(F.col("_nk") >= 2)
+    small = sizes.filter(F.col("_nk") <= in_row_limit).select(GROUP)
+    large = sizes.filter(F.col("_nk") > in_row_limit).select(GROUP)
+    out = _in_row_labels(counts.join(small, GROUP, "left_semi"), pairs.join(small, GROUP, "left_semi"))
+    if not large.isEmpty():
+        out = out.unionByName(_propagated_labels(counts.join(large, GROUP, "left_semi"),
+                                                 pairs.join(large, GROUP, "left_semi")))
     size = F.count("*").over(Window.partitionBy(GROUP, "cluster_id"))
     return out.withColumn("cluster_size", size.cast("int"))
 
@@ -103,12 +148,12 @@ def canonical_renames(clusters: DataFrame) -> DataFrame:
         GROUP, F.col("spec_key").alias("old_key"), F.col("canon").alias("new_key"))
 
 
-def analyse(df: DataFrame) -> dict[str, DataFrame]:
+def analyse(df: DataFrame, in_row_limit: int = IN_ROW_KEY_LIMIT) -> dict[str, DataFrame]:
     rows = normalized_rows(df)
     lists = key_lists(rows)
     counts = key_counts(lists)
     pairs = exclusive_pairs(lists, counts)
-    clusters = key_clusters(counts, pairs)
+    clusters = key_clusters(counts, pairs, in_row_limit)
     return {"rows": rows, "lists": lists, "counts": counts, "pairs": pairs, "clusters": clusters,
             "renames": canonical_renames(clusters)}
 

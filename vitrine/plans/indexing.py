@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from vitrine.session import shared_dir
 
 
-def _pin(df: DataFrame) -> DataFrame:
-    """Cut lineage so partition ids and row ids stay fixed if a task is recomputed."""
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A lost executor then re-reads the saved rows instead of recomputing them, and partition
+    ids and row ids stay fixed if a task is run again.
+    """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(df.sparkSession))
@@ -24,7 +28,7 @@ def dense_index(df: DataFrame, order: list[Column] | None = None, name: str = "i
     """
     if order:
         df = df.orderBy(*order)
-    tagged = _pin(df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = checkpointed(df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()))
     counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
