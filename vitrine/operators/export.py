@@ -100,42 +100,52 @@ def write_csv(rows: DataFrame, out_dir: str) -> None:
      .csv(out_dir))
 
 
+def _escape_non_ascii(t: Column) -> Column:
+    """Every character outside printable ASCII as a \\uXXXX escape (lower-case hex, UTF-16
+    surrogate pairs beyond the basic plane), cut into code units through the hex encoding."""
+    units = F.regexp_extract_all(F.hex(F.encode(t, "UTF-16BE")), F.lit("([0-9A-F]{4})"), 1)
+    return F.array_join(F.transform(units, lambda u: F.when(
+        F.conv(u, 16, 10).cast("int") < 0x7F, F.chr(F.conv(u, 16, 10).cast("int"))
+    ).otherwise(F.concat(F.lit("\\u"), F.lower(u)))), "")
+
+
+def _is_plain_ascii(t: Column) -> Column:
+    # As many bytes as characters means ASCII; DEL is the one ASCII character the JSON writer
+    # leaves as it is but the ASCII-safe form escapes.
+    return (F.octet_length(t) == F.length(t)) & (F.instr(t, "\x7f") == 0)
+
+
 def ascii_json(text: Column) -> Column:
-    """JSON text with every character outside printable ASCII written as a \\uXXXX escape.
+    """JSON text in the standard ASCII-safe form: characters outside printable ASCII escaped.
 
-    This is the standard ASCII-safe JSON form (lower-case hex, UTF-16 surrogate pairs for
-    characters beyond the basic plane). Text is cut into UTF-16 code units through its hex
-    encoding; only text holding such characters takes that path.
+    The escaping (array functions, evaluated without code generation) only runs on the rare
+    text that needs it.
     """
-    units = F.regexp_extract_all(F.hex(F.encode(text, "UTF-16BE")), F.lit("([0-9A-F]{4})"), 1)
-    escaped = F.array_join(F.transform(units, lambda u: F.when(
-        F.conv(u, 16, 10).cast("int") < 0x7F, F.chr(F.conv(u, 16, 10).cast("int"))
-    ).otherwise(F.concat(F.lit("\\u"), F.lower(u)))), "")
-    return F.when(text.rlike(r"[^ -~]"), escaped).otherwise(text)
+    return F.when(_is_plain_ascii(text), text).otherwise(_escape_non_ascii(text))
 
 
 def json_string(c: Column) -> Column:
-    """JSON string literal of a text value (quoted, escaped, ASCII only)."""
-    return ascii_json(F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1))
+    """JSON string literal of a text value (quoted and escaped; non-ASCII kept, see ascii_json)."""
+    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
 
 
 def list_json(arr: Column) -> Column:
-    """array<string> -> JSON array text in the stored form ('["a", "b"]'); NULL stays NULL."""
+    """array<string> -> JSON array text in the stored form ('["a", "b"]', ASCII-safe); NULL stays NULL."""
     items = F.transform(arr, lambda x: F.when(x.isNull(), F.lit("null")).otherwise(json_string(x)))
-    return F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]"))
+    return ascii_json(F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]")))
 
 
 def map_json(m: Column) -> Column:
-    """map<string,string> -> JSON object text in the stored form, in key order; NULL stays NULL."""
+    """map<string,string> -> JSON object text in the stored form (ASCII-safe), in key order; NULL stays NULL."""
     entries = F.transform(F.map_entries(m), lambda e: F.concat(
         json_string(e["key"]), F.lit(": "), F.when(e["value"].isNull(), F.lit("null")).otherwise(json_string(e["value"]))))
-    return F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}"))
+    return ascii_json(F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}")))
 
 
 def json_value(text: Column) -> Column:
     """Stored JSON text as a JSON value when it decodes, else as a JSON string; NULL -> null."""
     valid = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    return F.when(text.isNull(), F.lit("null")).when(valid, ascii_json(F.trim(text))).otherwise(json_string(text))
+    return F.when(text.isNull(), F.lit("null")).when(valid, F.trim(text)).otherwise(json_string(text))
 
 
 def json_docs(df: DataFrame) -> DataFrame:
@@ -149,12 +159,14 @@ def json_docs(df: DataFrame) -> DataFrame:
         if name in ("price", "category_hierarchy", "image_urls", "specifications"):
             value = json_value(source)
         elif name == "scraped_at":
-            value = F.when(source.isNull(), F.lit("null")).otherwise(json_string(iso_text(source)))
+            # ISO text is plain ASCII: quoting is all it needs.
+            value = F.when(source.isNull(), F.lit("null")).otherwise(F.concat(F.lit('"'), iso_text(source), F.lit('"')))
         else:
             value = F.when(source.isNull(), F.lit("null")).otherwise(json_string(source))
         fields.append(F.concat(F.lit(f'"{name}": '), value))
-    doc = F.concat(F.lit("{"), F.concat_ws(", ", *fields), F.lit("}"))
-    return df.select("variant_id", doc.alias("doc"))
+    raw = df.select("variant_id", F.concat(F.lit("{"), F.concat_ws(", ", *fields), F.lit("}")).alias("doc"))
+    # Characters outside ASCII are escaped once per document (they only occur inside strings).
+    return raw.select("variant_id", ascii_json(F.col("doc")).alias("doc"))
 
 
 def export_json_docs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -150,7 +150,9 @@ def canonical_renames(clusters: DataFrame) -> DataFrame:
 
 def analyse(df: DataFrame, in_row_limit: int = IN_ROW_KEY_LIMIT) -> dict[str, DataFrame]:
     rows = normalized_rows(df)
-    lists = key_lists(rows)
+    # Distinct key lists are few (vocabulary-sized); materialising them once lets every later
+    # step (counts, pairs, clusters and the vocabulary-size check) read them without a rescan.
+    lists = checkpointed(key_lists(rows))
     counts = key_counts(lists)
     pairs = exclusive_pairs(lists, counts)
     clusters = key_clusters(counts, pairs, in_row_limit)
