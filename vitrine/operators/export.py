@@ -191,3 +191,22 @@ EXPORT_ROWS_SQL = """
 SELECT * FROM catalog_variants
 WHERE extraction_method = 'css-selector' AND validation_status <> 'invalid'
 """
+
+# Reference SQL (DuckDB): stored price text -> ordered export tiers.
+PRICE_TIERS_EXPLODE_SQL = """
+WITH p AS (SELECT variant_id, price,
+                  coalesce(CASE WHEN json_valid(price) THEN json_type(price) = 'OBJECT' END, false) AS ok FROM catalog_variants),
+e AS (SELECT p.variant_id, j.key, j.value ->> '$' AS v, j.id AS pos FROM p, json_each(CASE WHEN p.ok THEN p.price ELSE '{}' END) AS j WHERE p.ok),
+f AS (SELECT variant_id, bool_and(regexp_full_match(key, '\\s*[+-]?\\d+\\s*')) AS all_int, count(*) AS n
+      FROM e GROUP BY variant_id)
+SELECT variant_id, 1 AS tier, '' AS "Quantity", price AS price_per_unit FROM p WHERE NOT ok
+UNION ALL
+SELECT p.variant_id, 1, '', '' FROM p LEFT JOIN f USING (variant_id) WHERE p.ok AND f.n IS NULL
+UNION ALL
+SELECT e.variant_id, CAST(row_number() OVER (PARTITION BY e.variant_id ORDER BY CAST(trim(e.key) AS HUGEINT), e.pos) AS INTEGER),
+       e.key, '$' || coalesce(e.v, 'None')
+FROM e JOIN f USING (variant_id) WHERE f.all_int
+UNION ALL
+SELECT variant_id, 1, '', '$' || coalesce(arg_min(v, pos), 'None') FROM e JOIN f USING (variant_id)
+WHERE NOT f.all_int GROUP BY variant_id
+"""

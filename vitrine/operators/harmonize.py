@@ -303,3 +303,29 @@ def conflict_report(df: DataFrame) -> DataFrame:
 def spec_conflict_report(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     return conflict_report(_variants(spark, base_dir))
+
+
+# Reference SQL (DuckDB over the stored tables) for key counts and exclusive key pairs.
+_NORMALIZED_KEYS_SQL = """
+r AS (SELECT variant_id, product_group_name AS g,
+             CASE WHEN coalesce(CASE WHEN json_valid(specifications) THEN json_type(specifications) = 'OBJECT' END,
+                                false) THEN json_keys(specifications) ELSE []::VARCHAR[] END AS keys
+      FROM catalog_variants WHERE validation_status = 'normalized'),
+e AS (SELECT g, variant_id, unnest(keys) AS k, generate_subscripts(keys, 1) AS p FROM r),
+c AS (SELECT g, k, count(*) AS n, min(occ) AS first_occ
+      FROM (SELECT *, row_number() OVER (PARTITION BY g ORDER BY variant_id, p) AS occ FROM e) GROUP BY g, k)
+"""
+
+SPEC_KEY_COUNTS_SQL = f"""
+WITH {_NORMALIZED_KEYS_SQL}
+SELECT g AS product_group_name, k AS spec_key, n,
+       CAST(row_number() OVER (PARTITION BY g ORDER BY first_occ) AS INTEGER) AS first_pos
+FROM c
+"""
+
+SPEC_KEY_PAIRS_EXCLUSIVE_SQL = f"""
+WITH {_NORMALIZED_KEYS_SQL}
+SELECT a.g AS product_group_name, a.k AS key_a, b.k AS key_b FROM c a JOIN c b ON a.g = b.g AND a.k < b.k
+EXCEPT
+SELECT DISTINCT x.g, x.k, y.k FROM e x JOIN e y ON x.g = y.g AND x.variant_id = y.variant_id AND x.k < y.k
+"""

@@ -147,3 +147,22 @@ SELECT event_id, url, problem IS NULL AS valid, problem, copies FROM (
               WHEN coalesce(NOT regexp_matches(url, '^https?://'), true) THEN 'url' END AS problem
   FROM crawl_events GROUP BY ALL)
 """
+
+PRODUCT_WORKLIST_SQL = """
+WITH e AS (SELECT DISTINCT * FROM crawl_events),
+s AS (SELECT url, arg_max_null(job_type, (event_ts, event_id)) AS job_type,
+             arg_max_null(status, (event_ts, event_id)) AS status,
+             arg_max(category_slug, (event_ts, event_id)) FILTER (WHERE category_slug <> '') AS category_slug
+      FROM e GROUP BY url)
+SELECT url, CAST(CASE WHEN status = 'tier1_complete' THEN 1 ELSE 2 END AS INTEGER) AS branch, category_slug
+FROM s WHERE job_type = 'product' AND (status = 'tier1_complete' OR (status = 'pending' AND category_slug <> ''))
+"""
+
+FAILED_URLS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM crawl_events),
+s AS (SELECT url, arg_max_null(job_type, (event_ts, event_id)) AS job_type,
+             arg_max_null(status, (event_ts, event_id)) AS status,
+             arg_max_null(error_msg, (event_ts, event_id)) AS error_msg, max(event_ts) AS updated_at
+      FROM e GROUP BY url)
+SELECT url, job_type, error_msg, updated_at FROM s WHERE status = 'tier2_failed'
+"""

@@ -209,3 +209,43 @@ SELECT section, name, n FROM (
   UNION ALL SELECT 'total', 'products', count(*) FROM catalog_variants)
 ORDER BY section NULLS FIRST, name NULLS FIRST
 """
+
+# Keys of a stored specifications text in document order; NULL, non-object or bad text -> [].
+_SPEC_KEYS_SQL = ("CASE WHEN coalesce(CASE WHEN json_valid(specifications) THEN json_type(specifications) = 'OBJECT' END, "
+                  "false) THEN json_keys(specifications) ELSE []::VARCHAR[] END")
+
+SPEC_VARIETY_SQL = f"""
+WITH r AS (SELECT product_group_name, {_SPEC_KEYS_SQL} AS keys FROM catalog_variants)
+SELECT product_group_name, count(*) AS variants,
+       CAST(len(list_distinct(flatten(list(keys)))) AS BIGINT) AS distinct_keys,
+       list_sort(list_distinct(flatten(list(keys)))) AS keys,
+       count(*) FILTER (WHERE len(keys) = 0) AS empty_specs
+FROM r GROUP BY product_group_name
+"""
+
+AVAILABILITY_CLEAN_SQL = """
+WITH m AS (
+  SELECT variant_id, availability,
+         nullif(CASE WHEN regexp_matches(availability, '^https?://(www\\.)?schema\\.org/') THEN
+           CASE split_part(availability, '/', -1)
+             WHEN 'InStock' THEN 'In Stock' WHEN 'OutOfStock' THEN 'Out of Stock'
+             WHEN 'PreOrder' THEN 'Special Order' WHEN 'BackOrder' THEN 'Backorder'
+             WHEN 'LimitedAvailability' THEN 'In Stock' ELSE split_part(availability, '/', -1) END
+           ELSE availability END, '') AS schema_mapped
+  FROM catalog_variants),
+c AS (
+  SELECT *, CASE WHEN contains(schema_mapped, chr(10))
+                 THEN regexp_replace(regexp_replace(schema_mapped, '\\s+', ' ', 'g'), '^\\s+|\\s+$', '', 'g')
+                 ELSE schema_mapped END AS collapsed
+  FROM m)
+SELECT variant_id, availability, schema_mapped,
+       nullif(trim(replace(trim(replace(trim(replace(coalesce(collapsed, ''), 'Notify Me', ''), ' ,|'),
+                                        'Add to Cart', ''), ' ,|'), 'Email Me', ''), ' ,|'), '') AS cleaned
+FROM c
+"""
+
+AVAILABILITY_LOOKUP_SQL = f"""
+SELECT cleaned AS availability, count(*) AS rows,
+       cleaned IS NULL OR cleaned IN ('In Stock', 'Out of Stock', 'Backorder', 'Special Order') AS known
+FROM ({AVAILABILITY_CLEAN_SQL}) GROUP BY cleaned
+"""
