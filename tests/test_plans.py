@@ -5,6 +5,7 @@ catalogue run with stage reuse."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -82,14 +83,32 @@ def test_page_stream_equals_batch_and_replay_is_harmless(spark, small_dir, scrat
 def test_full_run_reuses_finished_stages(spark, small_dir, scratch):
     run_dir = os.path.join(scratch, "run")
     summary = full_run.full_run(spark, small_dir, run_dir, run_ts=RUN_TS).first()
-    final = spark.read.parquet(os.path.join(run_dir, "catalog_final"))
+    final = spark.read.parquet(glob.glob(os.path.join(run_dir, "catalog_final", "attempt=*"))[0])
     assert summary["total"] == final.count() > 0
     # Everything but listing stubs went through normalisation and harmonisation.
     assert final.filter(F.col("validation_status") == "normalized").count() == 0
     assert final.filter((F.col("validation_status") == "pending") & (F.col("extraction_method") != "json-ld")).count() == 0
-    stamp = os.path.getmtime(os.path.join(run_dir, "catalog_final", "_SUCCESS"))
+    tries = sorted(glob.glob(os.path.join(run_dir, "*", "attempt=*")))
     again = full_run.full_run(spark, small_dir, run_dir, run_ts=RUN_TS).first()
-    assert os.path.getmtime(os.path.join(run_dir, "catalog_final", "_SUCCESS")) == stamp
+    # The rerun reused every committed stage and export: no new try was written.
+    assert sorted(glob.glob(os.path.join(run_dir, "*", "attempt=*"))) == tries
     assert again.asDict() == summary.asDict()
-    csv_files = [f for f in os.listdir(os.path.join(run_dir, "export_csv")) if f.endswith(".csv")]
-    assert csv_files
+    assert glob.glob(os.path.join(run_dir, "export_csv", "attempt=*", "*.csv"))
+    assert glob.glob(os.path.join(run_dir, "export_json", "attempt=*", "*.txt"))
+
+
+def test_replayed_batch_counts_once(spark, scratch):
+    from vitrine.plans.attempts import committed, new_attempt
+    from vitrine.streaming.sinks import batch_writer, read_latest
+    out = os.path.join(scratch, "out")
+    write = batch_writer(out)
+    first = spark.createDataFrame([("a", 1), ("b", 1)], "k string, n int")
+    write(first, 0)
+    write(first, 0)  # the same batch again, as after a failure before the batch was recorded
+    write(spark.createDataFrame([("a", 2)], "k string, n int"), 1)
+    got = sorted(tuple(r) for r in read_latest(spark, out, ["k"]).collect())
+    assert got == [("a", 2), ("b", 1)]
+    # A try without its success marker (a write cut short) is never read.
+    stage = os.path.join(scratch, "stage")
+    os.makedirs(new_attempt(stage))
+    assert committed(spark, stage) is None

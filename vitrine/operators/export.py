@@ -88,12 +88,12 @@ def export_csv_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, out_dir: str) -> None:
-    """Write the flat export as a CSV folder with a header (UTF-8, NULL as empty).
+    """Write the flat export as a new CSV folder with a header (UTF-8, NULL as empty).
 
     Standard CSV quoting: a quote inside a value is doubled, and values keep their outer
     blanks (Spark's writer would otherwise escape with a backslash and trim them).
     """
-    (rows.select(*CSV_COLUMNS).write.mode("overwrite")
+    (rows.select(*CSV_COLUMNS).write
      .option("header", True).option("encoding", "UTF-8").option("nullValue", "").option("emptyValue", "")
      .option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -175,8 +175,8 @@ def export_json_docs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_json_lines(docs: DataFrame, out_dir: str) -> None:
-    """Write one document per line (JSON Lines) as a text folder."""
-    docs.select("doc").write.mode("overwrite").text(out_dir)
+    """Write one document per line (JSON Lines) as a new text folder."""
+    docs.select("doc").write.text(out_dir)
 
 
 def availability_clean(spark: SparkSession, base_dir: str) -> DataFrame:

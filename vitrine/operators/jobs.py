@@ -88,9 +88,9 @@ def crawl_events_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_validated(checked: DataFrame, valid_dir: str, quarantine_dir: str) -> None:
-    """Write valid events and quarantined events to two Parquet folders."""
-    checked.filter("valid").drop("valid", "problem").write.mode("overwrite").parquet(valid_dir)
-    checked.filter(~F.col("valid")).write.mode("overwrite").parquet(quarantine_dir)
+    """Write valid events and quarantined events to two new Parquet folders."""
+    checked.filter("valid").drop("valid", "problem").write.parquet(valid_dir)
+    checked.filter(~F.col("valid")).write.parquet(quarantine_dir)
 
 
 def insert_ignore(existing: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -112,8 +112,8 @@ def variant_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, out_dir: str) -> DataFrame:
-    """Write a table version as Parquet and return a reader of what was written."""
-    df.write.mode("overwrite").parquet(out_dir)
+    """Write a table version as a new Parquet folder and return a reader of what was written."""
+    df.write.parquet(out_dir)
     return df.sparkSession.read.parquet(out_dir)
 
 

@@ -2,8 +2,9 @@
 
 sitemaps -> category jobs -> listing stubs and promoted product jobs -> product page
 write-back -> normalisation -> harmonisation -> CSV / JSON exports -> one-row summary.
-Every stage writes its result under the run folder and ends with a success marker; a rerun
-with the same folder reuses finished stages and continues with the first unfinished one.
+Every stage writes its result as a try folder under the run folder and is committed by its
+success marker; a rerun with the same folder reuses committed stages and continues with the
+first unfinished one, without deleting anything an earlier try wrote.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from vitrine.operators.normalize import apply_answers
 from vitrine.operators.pages import fetch_outcomes
 from vitrine.operators.product import PAGE_COLUMNS, extract_latest
 from vitrine.operators.merge import donor_paths, drop_stubs
-from vitrine.session import finished, new_work_dir, prepare
+from vitrine.plans.attempts import committed, new_attempt
+from vitrine.session import new_work_dir, prepare
 from vitrine.sources.sitemap import DEFAULT_TARGETS, category_jobs, locs, parse_sitemaps
 from vitrine.sources.tables import read_table, spread
 from vitrine.streaming.upsert import EXTRACTED_COLUMNS
@@ -34,10 +36,18 @@ STUB_COLUMNS = ["product_group_name", "product_name", "brand", "product_group_ur
 
 
 def _stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialise a stage once; a finished stage (success marker present) is read back."""
-    if not finished(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Materialise a stage once; a stage with a committed try is read back instead."""
+    done = committed(spark, path)
+    if done is None:
+        build().write.parquet(new_attempt(path))
+        done = committed(spark, path)
+    return spark.read.parquet(done)
+
+
+def _export(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Write an export once; an export with a committed try is left as it is."""
+    if committed(spark, path) is None:
+        write(new_attempt(path))
 
 
 def encode_variants(df: DataFrame) -> DataFrame:
@@ -125,8 +135,8 @@ def full_run(spark: SparkSession, base_dir: str, run_dir: str, targets: list[str
 
     # 5. Exports and the summary.
     rows = publishable(final)
-    write_csv(csv_rows(rows), f"{run_dir}/export_csv")
-    write_json_lines(json_docs(rows), f"{run_dir}/export_json")
+    _export(spark, f"{run_dir}/export_csv", lambda out: write_csv(csv_rows(rows), out))
+    _export(spark, f"{run_dir}/export_json", lambda out: write_json_lines(json_docs(rows), out))
     return summary(final).withColumn("run_dir", F.lit(run_dir))
 
 

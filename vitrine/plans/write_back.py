@@ -53,7 +53,7 @@ def write_back(spark: SparkSession, base_dir: str, out_dir: str, run_ts: dt.date
     columns = EXTRACTED_COLUMNS + ["category_hierarchy"]
     table = drop_stubs(decoded_catalog(spark, base_dir).select(*MERGED_COLUMNS), writes.select("product_group_url"))
     merged = upsert(table, fold_writes(writes, order="ord", columns=columns), columns=columns)
-    merged.write.mode("overwrite").parquet(f"{out_dir}/variants")
+    merged.write.parquet(f"{out_dir}/variants")
 
     done = outcome.select(
         "url",
@@ -66,7 +66,7 @@ def write_back(spark: SparkSession, base_dir: str, out_dir: str, run_ts: dt.date
                              [F.col("url")], "_i").withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k")
     new_events.select((F.col("_top") + F.col("_i")).alias("event_id"), "url",
                       F.coalesce("job_type", F.lit("product")).alias("job_type"), "status", "category_slug",
-                      F.col("error").alias("error_msg"), stamp.alias("event_ts")).write.mode("overwrite").parquet(
+                      F.col("error").alias("error_msg"), stamp.alias("event_ts")).write.parquet(
         f"{out_dir}/job_events")
     return spark.read.parquet(f"{out_dir}/job_events").select(
         "url", "status", F.col("error_msg").alias("error")).join(done.select("url", "rows_upserted"), "url")

@@ -45,13 +45,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def finished(spark: SparkSession, path: str) -> bool:
-    """True when a job output folder holds its success marker (written last, on commit).
-
-    Works on any file system the cluster can reach, through Hadoop's file system API.
-    """
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))

@@ -1,17 +1,18 @@
 """Idempotent micro-batch sinks on plain Parquet folders.
 
-Each micro-batch writes its own sub-folder named after the batch id, with overwrite, so a
-batch replayed after a failure replaces its own earlier attempt instead of adding to it.
-Readers compact the folders: the row of the highest batch wins per key.
+Each micro-batch writes a new try folder under a folder named after the batch id. A batch
+replayed after a failure writes another try; readers take one committed try per batch, so
+the replay has no double effect, and nothing written earlier is ever deleted. Readers compact
+the batches: the row of the highest batch wins per key.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.plans.attempts import committed_parts, new_attempt
+
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -24,22 +25,21 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def batch_writer(out_dir: str):
-    """foreachBatch function writing each micro-batch to ``out_dir/batch=<id>``."""
+    """foreachBatch function writing each micro-batch to a new try folder of ``out_dir/batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        batch.write.parquet(new_attempt(f"{out_dir}/batch={batch_id}"))
 
     return write
 
 
 def read_latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """Compact keyed update batches: per key, the row from the highest batch id."""
-    df = spark.read.parquet(out_dir)
-    w = Window.partitionBy(*keys)
-    return df.withColumn("_last", F.max("batch").over(w)).filter(F.col("batch") == F.col("_last")).drop("batch", "_last")
+    """Compact keyed update batches: per key, the row of the highest batch.
 
-
-def latest_version(df: DataFrame, column: str = "v") -> int | None:
-    """Highest value of a partition column, read from the file listing (no data scan)."""
-    found = [int(m.group(1)) for f in df.inputFiles() for m in [re.search(rf"/{column}=(\d+)/", f)] if m]
-    return max(found) if found else None
+    Only one committed try per batch is read, so a batch replayed after a failure counts once.
+    """
+    tries = committed_parts(spark, out_dir, "batch")
+    df = spark.read.option("basePath", out_dir).parquet(*tries.values())
+    w = Window.partitionBy(*keys)
+    return (df.withColumn("_last", F.max("batch").over(w)).filter(F.col("batch") == F.col("_last"))
+            .drop("batch", "attempt", "_last"))

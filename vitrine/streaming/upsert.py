@@ -1,8 +1,8 @@
 """Product pages as a stream: each micro-batch is extracted and merged into the variant table.
 
-The table is kept as versions ``v=<batch id>``: batch k reads version k-1 (or the stored table
-for the first batch) and writes version k with overwrite, so a replayed batch rewrites the
-same version and a page delivered twice has the effect of once.
+The table is kept as versions ``v=<batch id>``: batch k reads the committed try of version k-1
+(or the stored table for the first batch) and writes a new try of version k, so a replayed
+batch yields the same version again and a page delivered twice has the effect of once.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.merge import MERGED_COLUMNS, decoded_catalog, drop_stubs, fold_writes, upsert
 from vitrine.operators.product import PAGE_COLUMNS, extract_pages
+from vitrine.plans.attempts import committed, committed_parts, new_attempt
 from vitrine.session import new_work_dir, prepare
 from vitrine.sources.tables import stream_table
-from vitrine.streaming.sinks import latest_version
 
 # Columns a page extraction sets; everything else (specifications, notes) keeps its value.
 EXTRACTED_COLUMNS = [
@@ -53,15 +53,14 @@ def run_page_stream(spark: SparkSession, base_dir: str, out_dir: str, checkpoint
     pages = stream_table(spark, base_dir, "product_pages", max_files).select(*PAGE_COLUMNS)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        prev = initial if batch_id == 0 else spark.read.parquet(f"{out_dir}/v={batch_id - 1}")
-        merge_pages(prev, batch).write.mode("overwrite").parquet(f"{out_dir}/v={batch_id}")
+        prev = initial if batch_id == 0 else spark.read.parquet(committed(spark, f"{out_dir}/v={batch_id - 1}"))
+        merge_pages(prev, batch).write.parquet(new_attempt(f"{out_dir}/v={batch_id}"))
 
     query = (pages.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    versions = spark.read.parquet(out_dir)
-    last = latest_version(versions)
-    return versions.filter(F.col("v") == last).drop("v") if last is not None else initial
+    versions = committed_parts(spark, out_dir, "v")
+    return spark.read.parquet(versions[max(versions)]) if versions else initial
 
 
 def stream_extract_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
