@@ -92,7 +92,9 @@ def test_full_run_reuses_finished_stages(spark, small_dir, scratch):
     again = full_run.full_run(spark, small_dir, run_dir, run_ts=RUN_TS).first()
     # The rerun reused every committed stage and export: no new try was written.
     assert sorted(glob.glob(os.path.join(run_dir, "*", "attempt=*"))) == tries
-    assert again.asDict() == summary.asDict()
+    assert {k: v for k, v in again.asDict().items() if k != "elapsed_s"} == {
+        k: v for k, v in summary.asDict().items() if k != "elapsed_s"}
+    assert summary["elapsed_s"] >= again["elapsed_s"] >= 0
     assert glob.glob(os.path.join(run_dir, "export_csv", "attempt=*", "*.csv"))
     assert glob.glob(os.path.join(run_dir, "export_json", "attempt=*", "*.txt"))
 
@@ -112,3 +114,19 @@ def test_replayed_batch_counts_once(spark, scratch):
     stage = os.path.join(scratch, "stage")
     os.makedirs(new_attempt(stage))
     assert committed(spark, stage) is None
+
+
+def test_reset_writes_new_empty_tables(spark, small_dir, scratch):
+    from vitrine.operators.merge import variant_upsert_merge
+    from vitrine.plans.reset import reset_tables
+    base = os.path.join(scratch, "fresh")
+    written = reset_tables(spark, base)
+    assert sorted(written) == ["catalog_variants", "crawl_events"]
+    stored = read_table(spark, small_dir, "catalog_variants")
+    empty = read_table(spark, base, "catalog_variants")
+    assert empty.count() == 0 and empty.schema.simpleString() == stored.schema.simpleString()
+    # A merge into the empty table numbers every key from 1 in order of first write.
+    _linked_copy(small_dir, base, {"catalog_variants", "crawl_events"})
+    merged = variant_upsert_merge(spark, base)
+    ids = sorted(r["variant_id"] for r in merged.collect())
+    assert ids == list(range(1, len(ids) + 1))

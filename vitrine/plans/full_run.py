@@ -10,6 +10,7 @@ first unfinished one, without deleting anything an earlier try wrote.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,7 @@ def encode_variants(df: DataFrame) -> DataFrame:
 def full_run(spark: SparkSession, base_dir: str, run_dir: str, targets: list[str] | None = None,
              run_ts: dt.datetime | None = None) -> DataFrame:
     prepare(spark)
+    started = time.monotonic()
     targets = targets or DEFAULT_TARGETS
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stamp = F.lit(run_ts).cast("timestamp")
@@ -137,7 +139,9 @@ def full_run(spark: SparkSession, base_dir: str, run_dir: str, targets: list[str
     rows = publishable(final)
     _export(spark, f"{run_dir}/export_csv", lambda out: write_csv(csv_rows(rows), out))
     _export(spark, f"{run_dir}/export_json", lambda out: write_json_lines(json_docs(rows), out))
-    return summary(final).withColumn("run_dir", F.lit(run_dir))
+    # Wall time of this call, one decimal: stages and exports above are written eagerly.
+    elapsed = round(time.monotonic() - started, 1)
+    return summary(final).withColumns({"run_dir": F.lit(run_dir), "elapsed_s": F.lit(elapsed)})
 
 
 def crawl_full_run(spark: SparkSession, base_dir: str) -> DataFrame:
