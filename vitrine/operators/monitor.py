@@ -126,8 +126,9 @@ def quality_checks(df: DataFrame) -> DataFrame:
     """Semantic checks on decoded variant rows; each failed check adds a note.
 
     invalid: item number that looks like a price; a price above zero but tiny; 'In stock'
-    with a zero price. warning: a placeholder brand in the product name; a variant name equal
-    to its group name; no price on an item that is not a special order.
+    with a zero price. warning: a placeholder brand ('N/A' and the like) as brand or written
+    into the product name; a variant name equal to its group name; no price on an item that
+    is not a special order.
     """
     prices = F.transform(F.map_values(F.coalesce(F.col("price"), F.create_map().cast("map<string,string>"))),
                          lambda p: F.regexp_replace(p, ",", "").try_cast("double"))
@@ -139,8 +140,9 @@ def quality_checks(df: DataFrame) -> DataFrame:
         (avail.startswith("in stock") & (min_price == 0), "in stock with a zero price"),
     ]
     warning_checks = [
-        (F.col("brand").isin(*PLACEHOLDER_BRANDS) & F.col("product_name").contains(F.col("brand")),
-         "placeholder brand in product name"),
+        (F.coalesce(F.col("brand").isin(*PLACEHOLDER_BRANDS), F.lit(False))
+         | F.coalesce(F.col("product_name"), F.lit("")).rlike(r"(^|\s)N/A(\s|$)"),
+         "placeholder brand"),
         (F.lower(F.trim(F.col("product_name"))) == F.lower(F.trim(F.col("product_group_name"))),
          "variant name equals group name"),
         ((F.coalesce(F.size(F.col("price")), F.lit(0)) <= 0) & ~avail.contains("special order"),
