@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.jobs import apply_status_changes, insert_ignore, latest_status, read_events
@@ -48,7 +48,9 @@ def known_pages_check(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     stored = read_variants(spark, base_dir, ["product_group_url", "extraction_method", *CHECKED_FIELDS])
     stored = stored.filter(F.col("extraction_method") == "css-selector").drop("extraction_method")
-    price_key = lambda m: F.to_json(F.array_sort(F.map_entries(m)))
+    def price_key(m: Column) -> Column:
+        return F.to_json(F.array_sort(F.map_entries(m)))
+
     expected = stored.select("product_group_url", *[F.col(c) for c in CHECKED_FIELDS if c != "price"],
                              price_key(F.from_json("price", "map<string,string>")).alias("price"))
     known = expected.select("product_group_url").distinct()

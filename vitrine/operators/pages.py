@@ -178,7 +178,9 @@ def option_tables(pages: DataFrame) -> DataFrame:
         return F.when(c.rlike(r"(?i)<a\b"), strip_tags(link)).otherwise(strip_tags(c))
 
     n = F.size("cs")
-    cell = lambda i: F.get(F.col("cs"), i)
+    def cell(i: int) -> Column:
+        return F.get(F.col("cs"), i)
+
     item = F.when(F.col("mapped"), text(by_field("item_number"))).when(n >= 4, text(cell(0)))
     name = F.when(F.col("mapped"), text(by_field("product_name"))).when(n >= 4, link_or_text(cell(1)))
     mfr = F.when(F.col("mapped"), text(by_field("manufacturer_number"))).when(n >= 6, text(cell(2)))
