@@ -206,3 +206,16 @@ def test_tiers_to_map_keeps_order(spark):
 ])
 def test_tag_and_entity_stripping(spark, html, want):
     assert _eval(spark, [html], T.strip_tags) == [want]
+
+
+def test_first_int_and_money(spark):
+    vals = ["Qty 6", "12+", "none", None, "$1,234.50 each", "call"]
+    assert _eval(spark, vals, P.first_int) == [6, 12, None, None, 1, None]
+    assert _eval(spark, vals, P.money) == ["6", "12", None, None, "1234.50", None]
+
+
+def test_jobs_by_state(spark):
+    from vitrine.operators.jobs import jobs_by_state
+    state = spark.createDataFrame([("a", "category", "pending"), ("b", "product", "pending"), ("c", "category", "done")],
+                                  "url string, job_type string, status string")
+    assert [r["url"] for r in jobs_by_state(state, "category").collect()] == ["a"]

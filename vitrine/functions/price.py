@@ -97,3 +97,14 @@ def export_tiers(price_text: Column) -> Column:
     decoded = F.when(F.ltrim(price_text).startswith("{"), F.from_json(price_text, "map<string,string>"))
     return let(F.map_entries(decoded), lambda entries: F.when(
         entries.isNull(), single(F.lit(""), price_text)).otherwise(from_entries(entries)))
+
+
+def first_int(text: Column) -> Column:
+    """The first run of digits as an integer ('Qty 6' -> 6, '12+' -> 12); NULL without one."""
+    return F.regexp_extract(F.coalesce(text, F.lit("")), r"(\d+)", 1).try_cast("int")
+
+
+def money(text: Column) -> Column:
+    """The first amount ('$1,234.50' -> '1234.50', commas removed); NULL without one."""
+    found = F.replace(F.regexp_extract(F.coalesce(text, F.lit("")), r"\$?([\d,]+\.?\d*)", 1), F.lit(","), F.lit(""))
+    return F.when(found != F.lit(""), found)

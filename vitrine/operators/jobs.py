@@ -45,6 +45,11 @@ def crawl_latest_status_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_status(read_events(spark, base_dir))
 
 
+def jobs_by_state(state: DataFrame, job_type: str, status: str = "pending") -> DataFrame:
+    """Jobs of one type in one current state (a scan of the job table by type and status)."""
+    return state.filter((F.col("job_type") == job_type) & (F.col("status") == status))
+
+
 def worklist(state: DataFrame, max_jobs: int = 0) -> DataFrame:
     """Product URLs to extract now: tier1_complete first, then pending with a slug.
 

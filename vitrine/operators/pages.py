@@ -119,7 +119,7 @@ def price_text_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
 _TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
 _TR = r"(?is)<tr\b[^>]*>(.*?)</tr>"
 _CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
-_HEADING_BEFORE = r"(?is)<h[2-4]\b[^>]*>((?:(?!</h[2-4]>).){0,400})</h[2-4]>(?:(?!<h[2-4]\b|<table\b).)*$"
+_HEADING = r"(?is)<h[2-4]\b[^>]*>((?:(?!</h[2-4]>).){0,400})</h[2-4]>"
 # Header keywords per field, in the order fields are assigned; each field maps one column.
 HEADER_KEYWORDS = {
     "item_number": ["item", "#", "sku"],
@@ -158,9 +158,12 @@ def option_tables(pages: DataFrame) -> DataFrame:
     headers = F.transform(F.get(F.col("cells"), 0), lambda c: strip_tags(c))
     tables = tables.withColumn("hmap", _header_fields(headers))
     mapped = F.exists("hmap", lambda x: x.isNotNull())
-    # Heading before the table: the last h2-h4 that is not followed by another table.
+    # Heading before the table: the last h2-h4 between the previous table (if any) and this one.
+    # Cutting at the last table first keeps the search linear in the page length.
     before = F.expr("substring_index(html, t, 1)")
-    heading = strip_tags(F.regexp_extract(before, _HEADING_BEFORE, 1))
+    since_last_table = F.element_at(F.split(before, r"(?i)<table\b"), -1)
+    headings = F.regexp_extract_all(since_last_table, F.lit(_HEADING), 1)
+    heading = strip_tags(F.coalesce(F.try_element_at(headings, F.lit(-1)), F.lit("")))
     tables = tables.withColumn("subgroup_name", F.when((heading != "") & (F.length(heading) < 200), heading))
     data = F.when(mapped, F.slice("cells", 2, F.greatest(F.size("cells") - 1, F.lit(0)))).otherwise(F.col("cells"))
     rows = tables.select("page_id", "url", "table_no", "subgroup_name", "hmap", mapped.alias("mapped"),
@@ -187,9 +190,8 @@ def option_tables(pages: DataFrame) -> DataFrame:
     unit = F.when(F.col("mapped"), text(by_field("unit_size"))).when(n >= 6, text(cell(3)))
     avail = F.when(F.col("mapped"), text(by_field("availability"))).when(n >= 6, text(cell(4))).when(n >= 4, text(cell(2)))
     price_cell = F.when(F.col("mapped"), by_field("price")).when(n >= 6, cell(5)).when(n >= 4, F.element_at(F.col("cs"), -1))
-    money = F.regexp_extract(strip_tags(F.coalesce(price_cell, F.lit(""))), r"\$?(\d[\d,]*\.?\d*)", 1)
-    price = F.when(money != "", F.create_map(F.lit("1"), F.replace(money, F.lit(","), F.lit("")))).otherwise(
-        F.create_map().cast("map<string,string>"))
+    amount = P.money(strip_tags(F.coalesce(price_cell, F.lit(""))))
+    price = F.when(amount.isNotNull(), F.create_map(F.lit("1"), amount)).otherwise(F.create_map().cast("map<string,string>"))
     out = rows.select(
         "page_id", F.col("url").alias("product_group_url"), F.col("table_no").cast("int").alias("table_no"),
         F.col("row_no").cast("int").alias("row_no"), "subgroup_name",
