@@ -163,3 +163,26 @@ def test_entities_decoded_in_text(spark):
     from vitrine.functions import markup as M
     row = df.select(M.group_name(F.col("html")), M.from_price(F.col("html"))).first()
     assert (row[0], row[1]) == (htmllib.unescape("A &amp; B &trade;"), "1234.50")
+
+
+def test_option_tables_built_page(spark):
+    # A made-up page with a header-mapped options table under a heading, and a positional one.
+    page = ("<h2>Old heading</h2><table><tr><td>x</td></tr></table>"
+            "<h3>Nitrile Gloves</h3><p>text</p><table class=\"data\">"
+            "<tr><th>Item #</th><th>Product Name</th><th>Mfr #</th><th>Unit</th><th>Availability</th><th>Price</th></tr>"
+            "<tr><td>G-1</td><td><a href=\"#\">Glove S</a></td><td>M-1</td><td>100/box</td><td>In stock</td>"
+            "<td>$1,071.03</td></tr>"
+            "<tr><td>G-2</td><td>Glove M</td><td></td><td>Box 10ct</td><td>Out of Stock</td><td>Call</td></tr>"
+            "</table>"
+            "<table><tr><td>P-1</td><td><a>Positional</a></td><td>Backorder</td><td>$5.00</td></tr>"
+            "<tr><td>P-2</td><td>Second</td><td>In Stock</td><td>$6.00</td></tr></table>")
+    df = spark.createDataFrame([(1, "https://s/p.html", 200, page)], "page_id bigint, url string, status_code int, html string")
+    got = {r["item_number"]: r.asDict() for r in PG.option_tables(df).collect()}
+    assert sorted(got) == ["G-1", "G-2", "P-1", "P-2"]
+    g1 = got["G-1"]
+    assert (g1["product_name"], g1["manufacturer_number"], g1["unit_size"], g1["availability"], g1["price"],
+            g1["subgroup_name"]) == ("Glove S", "M-1", "100/box", "In stock", {"1": "1071.03"}, "Nitrile Gloves")
+    assert got["G-2"]["manufacturer_number"] is None and got["G-2"]["price"] == {}
+    p1 = got["P-1"]
+    assert (p1["product_name"], p1["availability"], p1["price"], p1["subgroup_name"]) == (
+        "Positional", "Backorder", {"1": "5.00"}, None)
