@@ -135,6 +135,14 @@ def test_outcomes_per_fetch(spark):
 
 
 def test_extraction_does_not_shuffle_html(spark):
-    plan = PR.explode_rows(PR.extract_latest(_pages(spark)))._jdf.queryExecution().executedPlan().toString()
-    # The only exchange is the one that picks the latest fetch, after extraction.
-    assert plan.count("Exchange") <= 2
+    """Pages are parsed where they are read: no shuffle carries the page text."""
+    import contextlib
+    import io
+    import re
+
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        PR.explode_rows(PR.extract_latest(_pages(spark))).explain("formatted")
+    exchanges = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", plan.getvalue())
+    assert exchanges
+    assert not any(re.search(r"\bhtml#", cols) for cols in exchanges)

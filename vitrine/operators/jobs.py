@@ -27,9 +27,11 @@ def latest_status(events: DataFrame) -> DataFrame:
     """Current state per URL: the event with the greatest (event_ts, event_id).
 
     Copies of an event (same event_id) count once. The slug is the latest non-empty slug of
-    all the URL's events. One shuffle on url; both aggregations run on that partitioning.
+    all the URL's events. Both steps aggregate partially before their shuffle (copies are
+    dropped per (url, event_id), then each URL is reduced map-side), so a URL holding a large
+    share of the log never sends its raw events to one task.
     """
-    flat = events.repartition("url").dropDuplicates(["url", "event_id"])
+    flat = events.dropDuplicates(["url", "event_id"])
     slug_ok = F.col("category_slug").isNotNull() & (F.col("category_slug") != "")
     latest = F.max_by(F.struct("job_type", "status", "error_msg"), _order_key())
     return flat.groupBy("url").agg(

@@ -8,7 +8,7 @@ extracted rows (small) are shuffled when the latest fetch per URL is chosen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import markup as M
@@ -208,16 +208,25 @@ def _extraction_steps() -> list[tuple[str, Column | None]]:
     return steps
 
 
-def latest_fetch_flag(df: DataFrame) -> Column:
-    """True on the latest fetch of each URL (greatest fetched_at, then page_id)."""
-    w = Window.partitionBy("url")
-    return F.struct("fetched_at", "page_id") == F.max(F.struct("fetched_at", "page_id")).over(w)
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """page_id of the latest fetch of each URL (greatest fetched_at, then page_id).
+
+    An aggregation with map-side partial results: a URL fetched very often is reduced
+    before the shuffle, and the result has one small row per URL.
+    """
+    latest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("l"))
+    return latest.select(F.col("l.page_id").alias("page_id"))
 
 
 def extract_latest(pages: DataFrame) -> DataFrame:
-    """Per-page extraction restricted to the latest fetch of each URL (any status)."""
+    """Per-page extraction restricted to the latest fetch of each URL (any status).
+
+    Pages are parsed where they are read; the extracted rows are then kept by a semi join
+    on the unique page_id, so no URL's fetches are ever gathered in one task.
+    """
     per_page = extract_pages(pages)
-    return per_page.withColumn("is_latest", latest_fetch_flag(per_page)).filter("is_latest").drop("is_latest")
+    keep = latest_fetches(pages.select("url", "fetched_at", "page_id"))
+    return per_page.join(keep, "page_id", "left_semi")
 
 
 def explode_rows(per_page: DataFrame) -> DataFrame:
