@@ -174,3 +174,19 @@ def test_propagation_on_a_long_chain(spark):
                for r in H.analyse(df, in_row_limit=limit)["clusters"].collect()}
         assert got == want
     assert {v[1] for v in want.values()} == {8}
+
+
+def test_conflict_report_matches_python(spark, case):
+    base, rows, (counts, _, clusters, _) = case
+    normalized = sorted((r for r in rows if r["validation_status"] == "normalized"), key=lambda r: r["variant_id"])
+    want = {}
+    for (g, k), (cid, size) in clusters.items():
+        if size < 2:
+            continue
+        values = [_specs(r["specifications"])[k] for r in normalized
+                  if r["product_group_name"] == g and k in _specs(r["specifications"])]
+        descs = [r["group_description"] for r in normalized if r["product_group_name"] == g and r["group_description"]]
+        want[(g, k)] = (cid, counts[(g, k)][0], values[:5], descs[0][:200] if descs else None)
+    got = {(r[H.GROUP], r["spec_key"]): (r["cluster_id"], r["n"], r["samples"], r["description"])
+           for r in H.spec_conflict_report(spark, base).collect()}
+    assert got == want

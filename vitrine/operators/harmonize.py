@@ -287,10 +287,12 @@ def conflict_report(df: DataFrame) -> DataFrame:
     """
     parts = analyse(df)
     conflict = parts["clusters"].filter(F.col("cluster_size") > 1).select(GROUP, "spec_key", "cluster_id", "n")
-    values = parts["rows"].select("variant_id", GROUP, F.explode("specs").alias("spec_key", "value")).join(
-        conflict.select(GROUP, "spec_key"), [GROUP, "spec_key"], "left_semi")
+    values = parts["rows"].select("variant_id", GROUP, F.explode("specs").alias("spec_key", "value"))
     w = Window.partitionBy(GROUP, "spec_key").orderBy("variant_id")
-    first5 = values.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= 5)
+    # The limit comes straight after the exchange it needs, so Spark also applies it on the
+    # map side; only then are the rows narrowed to conflicting keys.
+    first5 = values.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= 5).join(
+        conflict.select(GROUP, "spec_key"), [GROUP, "spec_key"], "left_semi")
     samples = first5.groupBy(GROUP, "spec_key").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rn", "value"))), lambda s: s["value"]).alias("samples"))
     desc_ok = F.col("group_description").isNotNull() & (F.col("group_description") != "")
