@@ -186,3 +186,37 @@ def test_option_tables_built_page(spark):
     p1 = got["P-1"]
     assert (p1["product_name"], p1["availability"], p1["price"], p1["subgroup_name"]) == (
         "Positional", "Backorder", {"1": "5.00"}, None)
+
+
+def test_changed_fetches_with_a_hot_url(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+    t0 = dt.datetime(2026, 3, 1)
+    # One URL fetched 300 times with content that changes every 7th fetch, plus small URLs.
+    rows = [(i, "hot", t0 + dt.timedelta(minutes=i), f"d{i // 7}", 10) for i in range(300)]
+    rows += [(1000, "a", t0, "x", 1), (1001, "a", t0 + dt.timedelta(1), "x", 1), (1002, "a", t0 + dt.timedelta(2), "y", 1),
+             (1003, "b", t0, "z", 2), (1004, "c", t0, "z", 2), (1005, "c", t0, "z", 3)]
+    df = spark.createDataFrame(rows, "page_id bigint, url string, fetched_at timestamp, d string, n int")
+    want = {}
+    prev = {}
+    for pid, url, ts, d, n in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        if url not in prev:
+            want[pid] = "new"
+        elif prev[url] != (d, n):
+            want[pid] = "changed"
+        prev[url] = (d, n)
+    # Small partitions are kept as they are, so the hot URL really spans several of them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for parts in (1, 8, 64):
+            spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+            got = {r["page_id"]: r["reason"] for r in PG.changed_fetches(df).collect()}
+            assert got == want, parts
+        spark.conf.set("spark.sql.shuffle.partitions", "64")
+        spread = df.repartitionByRange("url", "fetched_at", "page_id").filter("url = 'hot'").select(
+            F.spark_partition_id().alias("p")).distinct().count()
+        assert spread > 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
