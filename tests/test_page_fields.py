@@ -220,3 +220,23 @@ def test_changed_fetches_with_a_hot_url(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_price_tier_changes_match_python(spark, data_root, folder):
+    from vitrine.operators import history
+    from vitrine.operators.product import extract_pages
+
+    base = os.path.join(data_root, folder)
+    per_page = extract_pages(PG.read_pages(spark, base)).filter("status_code = 200")
+    rows = [(r["url"], r["fetched_at"], r["page_id"], v["item_number"], dict(v["price"]))
+            for r in per_page.collect() for v in r["rows"]]
+    last, want = {}, {}
+    for url, ts, pid, item, price in sorted(rows, key=lambda x: (x[0], x[3], x[1], x[2])):
+        before = last.get((url, item))
+        if before is not None and before[1] != price:
+            want[(pid, item)] = (url, before[0], before[1], price)
+        last[(url, item)] = (pid, price)
+    got = {(r["page_id"], r["item_number"]): (r["url"], r["previous_page_id"], r["old_price"], r["new_price"])
+           for r in history.price_tier_changes(spark, base).collect()}
+    assert got == want

@@ -3,7 +3,7 @@ outcomes, group attributes, images, embedded data, price text, option tables, cl
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import markup as M
@@ -11,7 +11,6 @@ from vitrine.functions import price as P
 from vitrine.functions.text import element_lines, html_unescape, strip_tags, strip_ws, truncate
 from vitrine.functions.urls import last_path_part
 from vitrine.operators.product import PAGE_COLUMNS, extract_pages, with_live
-from vitrine.plans.indexing import checkpointed
 from vitrine.session import prepare
 from vitrine.sources.tables import read_table, spread
 
@@ -34,28 +33,16 @@ def latest_page_per_url(spark: SparkSession, base_dir: str) -> DataFrame:
 def changed_fetches(digests: DataFrame) -> DataFrame:
     """Fetches that are a URL's first or whose digest differs from the URL's previous fetch.
 
-    ``digests`` holds page_id, url, fetched_at, d (digest) and n (length). Fetches are sorted
-    by (url, fetched_at, page_id) with range partitioning, which splits a URL fetched very
-    often over several partitions instead of sending it to one task. Within a partition each
-    fetch is compared with its predecessor; the first fetch of a URL in a partition takes the
-    last fetch of the previous non-empty partition when it belongs to the same URL. That
-    fix-up table has one row per partition, so it is broadcast.
+    ``digests`` holds page_id, url, fetched_at, d (digest) and n (length). The previous fetch
+    comes from ``with_previous``, which never gathers one URL's fetches in one task.
     """
-    ordered = checkpointed(digests.repartitionByRange("url", "fetched_at", "page_id")
-                           .withColumn("_pid", F.spark_partition_id()))
-    w = Window.partitionBy("_pid", "url").orderBy("fetched_at", "page_id")
-    local = ordered.withColumns({"_prev": F.lag(F.struct("d", "n")).over(w),
-                                 "_first": F.row_number().over(w) == 1})
-    lasts = ordered.groupBy("_pid").agg(F.max_by(F.struct("url", "d", "n"),
-                                                 F.struct("url", "fetched_at", "page_id")).alias("_last"))
-    before = lasts.select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_edge"))
-    joined = local.join(F.broadcast(before), "_pid", "left")
-    edge = F.col("_edge")
-    prev = F.when(F.col("_first") & (edge["url"] == F.col("url")), F.struct(edge["d"].alias("d"), edge["n"].alias("n"))
-                  ).otherwise(F.col("_prev"))
+    from vitrine.operators.history import with_previous
+
+    paired = with_previous(digests, ["url"], ["fetched_at", "page_id"], F.struct("d", "n"))
+    prev = F.col("prev")
     reason = F.when(prev.isNull(), F.lit("new")).when((prev["d"] != F.col("d")) | (prev["n"] != F.col("n")),
                                                        F.lit("changed"))
-    return joined.select("page_id", "url", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return paired.select("page_id", "url", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def changed_pages_only(spark: SparkSession, base_dir: str) -> DataFrame:
