@@ -32,8 +32,11 @@ def publishable(df: DataFrame) -> DataFrame:
 
 
 def export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored column of the published rows; key and filter columns first."""
     prepare(spark)
-    return publishable(read_variants(spark, base_dir))
+    rows = publishable(read_variants(spark, base_dir))
+    first = ["variant_id", "item_number", "extraction_method", "validation_status"]
+    return rows.select(*first, *[c for c in rows.columns if c not in first])
 
 
 def iso_text(ts: Column) -> Column:
