@@ -130,3 +130,22 @@ def test_reset_writes_new_empty_tables(spark, small_dir, scratch):
     merged = variant_upsert_merge(spark, base)
     ids = sorted(r["variant_id"] for r in merged.collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_page_stream_in_several_batches(spark, small_dir, scratch):
+    base = os.path.join(scratch, "base")
+    _linked_copy(small_dir, base, {"product_pages"})
+    pages = read_table(spark, small_dir, "product_pages")
+    target = os.path.join(base, "product_pages.parquet")
+    # The pages arrive as three files in fetch-time order, read one file per micro-batch.
+    times = sorted(r[0] for r in pages.select("fetched_at").collect())
+    bounds = [times[len(times) // 3], times[2 * len(times) // 3]]
+    parts = [pages.filter(F.col("fetched_at") <= bounds[0]),
+             pages.filter((F.col("fetched_at") > bounds[0]) & (F.col("fetched_at") <= bounds[1])),
+             pages.filter(F.col("fetched_at") > bounds[1])]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(target)
+    streamed = upsert.run_page_stream(spark, base, os.path.join(scratch, "t"), os.path.join(scratch, "ck"), max_files=1)
+    assert len(glob.glob(os.path.join(scratch, "t", "v=*"))) == 3
+    batch = upsert.merge_pages(decoded_catalog(spark, small_dir).select(*MERGED_COLUMNS), pages)
+    assert _table(streamed) == _table(batch)
