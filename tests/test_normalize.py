@@ -119,3 +119,22 @@ def test_spec_rules_pick_distinguishing_words(spark):
     assert got[0] == {"Size": "Large", "Color": "Blue", "Material": "Nitrile"}
     assert got[1] == {"Shape": "#330", "Material": "Carbide"}
     assert got[2] == {}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_model_normalisation_falls_back_to_rules(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    applied = {r["variant_id"]: r for r in N.normalize_apply_answers(spark, base).collect()}
+    pending = {r["id"]: r["raw_unit_size"] for r in N.normalize_pending_scan(spark, base).collect()}
+    rules = {r["id"]: r["unit_size"] for r in N.unit_size_rules(spark, base).collect()}
+    for r in N.normalize_with_model(spark, base).collect():
+        a = applied[r["variant_id"]]
+        if r["variant_id"] not in pending:
+            assert r["source"] is None and r["validation_status"] == a["validation_status"]
+        elif a["answered"]:
+            assert (r["source"], r["unit_size"], r["specifications"]) == ("model", a["unit_size"], a["specifications"])
+        else:
+            assert (r["source"], r["unit_size"]) == ("rules", rules[r["variant_id"]])
+            assert isinstance(json.loads(r["specifications"]), dict)
+        if r["variant_id"] in pending:
+            assert r["validation_status"] == "normalized"
