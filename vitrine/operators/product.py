@@ -218,14 +218,16 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     return latest.select(F.col("l.page_id").alias("page_id"))
 
 
-def extract_latest(pages: DataFrame) -> DataFrame:
+def extract_latest(pages: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
     """Per-page extraction restricted to the latest fetch of each URL (any status).
 
     Pages are parsed where they are read; the extracted rows are then kept by a semi join
-    on the unique page_id, so no URL's fetches are ever gathered in one task.
+    on the unique page_id, so no URL's fetches are ever gathered in one task. ``fetches``
+    (url, fetched_at, page_id of the same pages) may come from a plainer scan than ``pages``.
     """
     per_page = extract_pages(pages)
-    keep = latest_fetches(pages.select("url", "fetched_at", "page_id"))
+    source = fetches if fetches is not None else pages
+    keep = latest_fetches(source.select("url", "fetched_at", "page_id"))
     return per_page.join(keep, "page_id", "left_semi")
 
 
@@ -236,8 +238,8 @@ def explode_rows(per_page: DataFrame) -> DataFrame:
 def product_page_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Variant rows of the latest 200 fetch of every product page URL."""
     prepare(spark)
-    pages = spread(read_table(spark, base_dir, "product_pages", PAGE_COLUMNS))
-    latest = extract_latest(pages).filter(F.col("status_code") == 200)
+    pages = read_table(spark, base_dir, "product_pages", PAGE_COLUMNS)
+    latest = extract_latest(spread(pages), pages).filter(F.col("status_code") == 200)
     return explode_rows(latest)
 
 
