@@ -144,3 +144,12 @@ def test_worklist_and_failed_urls_follow_latest_state(spark, log):
     failed = {u: (s[0], s[3], s[5]) for u, s in state.items() if s[1] == "tier2_failed"}
     got = {r["url"]: (r["job_type"], r["error_msg"], r["updated_at"]) for r in J.failed_urls(spark, base).collect()}
     assert got == failed
+
+
+def test_streams_over_an_empty_log(spark, small_dir, scratch):
+    base = os.path.join(scratch, "empty")
+    os.makedirs(base)
+    read_table(spark, small_dir, "crawl_events").limit(0).write.parquet(os.path.join(base, "crawl_events.parquet"))
+    assert crawl.crawl_latest_status(spark, base).count() == 0
+    assert crawl.crawl_status_windows(spark, base).count() == 0
+    assert crawl.new_urls(spark, base).count() == 0

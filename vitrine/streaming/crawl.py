@@ -52,7 +52,7 @@ def latest_status_stream(spark: SparkSession, base_dir: str, out_dir: str | None
         F.max("event_ts").alias("updated_at"),
     ).select("url", "l.job_type", "l.status", "category_slug", "l.error_msg", "events", "updated_at")
     _run(agg, out_dir, checkpoint_dir)
-    return read_latest(spark, out_dir, ["url"])
+    return read_latest(spark, out_dir, ["url"], agg.schema)
 
 
 def status_windows_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -68,7 +68,7 @@ def status_windows_stream(spark: SparkSession, base_dir: str, out_dir: str | Non
     ev = _events(spark, base_dir, max_files)
     agg = ev.groupBy(F.window("event_ts", "1 hour").start.alias("window_start"), "status").agg(F.count("*").alias("n"))
     _run(agg, out_dir, checkpoint_dir)
-    counts = read_latest(spark, out_dir, ["window_start", "status"])
+    counts = read_latest(spark, out_dir, ["window_start", "status"], agg.schema)
     w = Window.partitionBy("window_start")
     failed = F.sum(F.when(F.col("status").isin(*FAILURE_STATUSES), F.col("n")).otherwise(0)).over(w)
     return counts.withColumn("failure_share", failed / F.sum("n").over(w))
@@ -82,8 +82,9 @@ def new_urls_stream(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out_dir, checkpoint_dir = _dirs(spark, "crawl-new-urls", out_dir, checkpoint_dir)
     ev = stream_table(spark, base_dir, "crawl_events", max_files)
     agg = ev.groupBy("url").agg(F.min_by(F.struct("event_id", "job_type", "status", "event_ts"), F.col("event_id")).alias("f"))
-    _run(agg.select("url", "f.event_id", "f.job_type", "f.status", "f.event_ts"), out_dir, checkpoint_dir)
-    return read_latest(spark, out_dir, ["url"])
+    first = agg.select("url", "f.event_id", "f.job_type", "f.status", "f.event_ts")
+    _run(first, out_dir, checkpoint_dir)
+    return read_latest(spark, out_dir, ["url"], first.schema)
 
 
 def crawl_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitrine.plans.attempts import committed_parts, new_attempt
 
@@ -33,12 +34,15 @@ def batch_writer(out_dir: str):
     return write
 
 
-def read_latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+def read_latest(spark: SparkSession, out_dir: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
     """Compact keyed update batches: per key, the row of the highest batch.
 
     Only one committed try per batch is read, so a batch replayed after a failure counts once.
+    With no batch written yet (an empty source), the result is empty with ``schema``.
     """
     tries = committed_parts(spark, out_dir, "batch")
+    if not tries and schema is not None:
+        return spark.createDataFrame([], schema)
     df = spark.read.option("basePath", out_dir).parquet(*tries.values())
     w = Window.partitionBy(*keys)
     return (df.withColumn("_last", F.max("batch").over(w)).filter(F.col("batch") == F.col("_last"))
