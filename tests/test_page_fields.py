@@ -240,3 +240,19 @@ def test_price_tier_changes_match_python(spark, data_root, folder):
     got = {(r["page_id"], r["item_number"]): (r["url"], r["previous_page_id"], r["old_price"], r["new_price"])
            for r in history.price_tier_changes(spark, base).collect()}
     assert got == want
+
+
+def test_page_text_clean_built_page(spark):
+    # A made-up page: furniture, a review block and a related-products block are dropped.
+    page = ("<html><head><style>.a{}</style><script>var x = 1;</script></head><body>"
+            "<header>Shop header</header><nav>Menu</nav>"
+            "<main><h1>Gloves</h1><p>Nitrile  gloves, 100/box</p><!-- a comment -->"
+            "<section><h2>Customer Reviews</h2><p>great</p></section>"
+            "<div><h3>Related products</h3><p>masks</p></div>"
+            "<table><tr><td>G-1</td><td>$1.00</td></tr></table></main>"
+            "<footer>Footer text</footer></body></html>")
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(page,), ("x" * 150_000,)], "html string")
+    got = [r[0] for r in df.select(PG.clean_text(F.col("html"))).collect()]
+    assert got[0].split("\n") == ["Gloves", "Nitrile  gloves, 100/box", "G-1", "$1.00"]
+    assert len(got[1]) == 100_000
