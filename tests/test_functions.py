@@ -219,3 +219,8 @@ def test_jobs_by_state(spark):
     state = spark.createDataFrame([("a", "category", "pending"), ("b", "product", "pending"), ("c", "category", "done")],
                                   "url string, job_type string, status string")
     assert [r["url"] for r in jobs_by_state(state, "category").collect()] == ["a"]
+
+
+def test_split_list(spark):
+    got = _eval(spark, ["a, b,,c", " gloves ,sutures-surgical-products ", "", None], T.split_list)
+    assert got == [["a", "b", "c"], ["gloves", "sutures-surgical-products"], [], None]

@@ -134,3 +134,11 @@ def test_stub_hierarchy_fill_takes_lowest_id_donor(spark):
     rows = spark.createDataFrame([("u1", "x"), ("u2", "y"), ("u4", "z")], "product_group_url string, item_number string")
     got = {r["item_number"]: r["category_hierarchy"] for r in merge.fill_paths(rows, merge.donor_paths(catalog)).collect()}
     assert got == {"x": ["A", "B"], "y": [], "z": []}
+
+
+def test_write_table_refuses_an_existing_folder(spark, scratch):
+    out = os.path.join(scratch, "table")
+    df = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    assert merge.write_table(df, out).collect() == df.collect()
+    with pytest.raises(Exception):
+        merge.write_table(df, out)
