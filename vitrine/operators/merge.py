@@ -90,15 +90,17 @@ def upsert(stored: DataFrame, folded: DataFrame, columns: list[str] | None = Non
             out[c] = F.when(is_new, F.create_map().cast("map<string,string>")).otherwise(old)
         else:
             out[c] = old
-    merged = j.select(*[v.alias(k) for k, v in out.items()], "first_write_id", is_new.alias("_new"))
-    old_rows = merged.filter(~F.col("_new"))
-    new_rows = merged.filter(F.col("_new"))
+    merged = j.select(*[v.alias(k) for k, v in out.items()])
+    # New keys are numbered from the written keys alone (one small row each), so the merge
+    # itself runs once; the ids join back on item_number, the partitioning the merge has.
+    new_keys = w.select("item_number", "first_write_id").join(stored.select("item_number"), "item_number", "left_anti")
     top = stored.agg(F.coalesce(F.max("variant_id"), F.lit(0)).alias("_top"))
-    numbered = dense_index(new_rows, [F.col("first_write_id"), F.col("item_number")], "_idx")
+    numbered = dense_index(new_keys, [F.col("first_write_id"), F.col("item_number")], "_idx")
     # ``top`` is a single-row aggregate: the join on a constant key is a one-row broadcast.
     numbered = numbered.withColumn("_k", F.lit(1)).join(F.broadcast(top.withColumn("_k", F.lit(1))), "_k")
-    numbered = numbered.withColumn("variant_id", F.col("_top") + F.col("_idx"))
-    return old_rows.select(*MERGED_COLUMNS).unionByName(numbered.select(*MERGED_COLUMNS))
+    new_ids = numbered.select("item_number", (F.col("_top") + F.col("_idx")).alias("_new_id"))
+    with_ids = merged.join(new_ids, "item_number", "left")
+    return with_ids.withColumn("variant_id", F.coalesce("variant_id", "_new_id")).select(*MERGED_COLUMNS)
 
 
 def decoded_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
