@@ -59,3 +59,10 @@ def unparsable_fallback_answers(spark: SparkSession, base_dir: str) -> DataFrame
     doc = F.from_json(F.col("content"), _ANSWER_SCHEMA, _OPTS)
     ok = F.ltrim(F.col("content")).startswith("{") & doc.isNotNull() & doc["_corrupt_record"].isNull()
     return answers.filter(~ok).select("answer_id", "url")
+
+
+# Reference SQL (DuckDB over the stored tables): answers whose content is not a JSON object.
+FALLBACK_ANSWER_FAILURES_SQL = """
+SELECT answer_id, url FROM fallback_answers
+WHERE NOT coalesce(CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' END, false)
+"""
