@@ -288,3 +288,14 @@ SELECT variant_id,
        CASE WHEN extraction_method = 'css-selector' THEN '{}' ELSE specifications END AS specifications
 FROM catalog_variants
 """
+
+NORMALIZE_ANSWER_FAILURES_SQL = r"""
+WITH t AS (
+  SELECT batch_id, answered_at,
+         trim(regexp_replace(trim(regexp_replace(regexp_replace(regexp_replace(content, '^\s+|\s+$', '', 'g'),
+                                                                '^```[^\n]*\n?', ''), '`+$', '')),
+                             '^json', '')) AS body
+  FROM norm_answers)
+SELECT batch_id, answered_at FROM t
+WHERE NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false)
+"""
