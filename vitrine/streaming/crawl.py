@@ -97,3 +97,20 @@ def crawl_status_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def new_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     return new_urls_stream(spark, base_dir)
+
+
+# Reference SQL (DuckDB over the stored tables): the final results of the streaming views.
+CRAWL_STATUS_WINDOWS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM crawl_events),
+c AS (SELECT date_trunc('hour', event_ts) AS window_start, status, count(*) AS n FROM e GROUP BY ALL)
+SELECT window_start, status, n,
+       sum(CASE WHEN status IN ('tier2_failed', 'skipped_404') THEN n ELSE 0 END) OVER (PARTITION BY window_start)
+       / sum(n) OVER (PARTITION BY window_start) AS failure_share
+FROM c
+"""
+
+NEW_URLS_STREAM_SQL = """
+SELECT url, min(event_id) AS event_id, arg_min(job_type, event_id) AS job_type, arg_min(status, event_id) AS status,
+       arg_min(event_ts, event_id) AS event_ts
+FROM crawl_events GROUP BY url
+"""
