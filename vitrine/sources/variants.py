@@ -56,3 +56,29 @@ def decode_variant_table(spark: SparkSession, base_dir: str) -> DataFrame:
         "variant_id", "item_number", "category_hierarchy", "image_urls", "alternative_products", "price",
         "specifications", "bad_category_hierarchy", "bad_image_urls", "bad_price", "bad_specifications",
     )
+
+
+# Reference SQL (DuckDB over the stored tables): the typed read of the variant table.
+DECODE_VARIANT_TABLE_SQL = """
+WITH v AS (
+  SELECT *,
+    coalesce(CASE WHEN json_valid(category_hierarchy) THEN json_type(category_hierarchy) = 'ARRAY' END, false) AS ok_c,
+    coalesce(CASE WHEN json_valid(image_urls) THEN json_type(image_urls) = 'ARRAY' END, false) AS ok_i,
+    coalesce(CASE WHEN json_valid(alternative_products) THEN json_type(alternative_products) = 'ARRAY' END, false) AS ok_a,
+    coalesce(CASE WHEN json_valid(price) THEN json_type(price) = 'OBJECT' END, false) AS ok_p,
+    coalesce(CASE WHEN json_valid(specifications) THEN json_type(specifications) = 'OBJECT' END, false) AS ok_s
+  FROM catalog_variants)
+SELECT variant_id, item_number,
+  CASE WHEN ok_c THEN CAST(CAST(CASE WHEN ok_c THEN category_hierarchy END AS JSON) AS VARCHAR[]) END AS category_hierarchy,
+  CASE WHEN ok_i THEN CAST(CAST(CASE WHEN ok_i THEN image_urls END AS JSON) AS VARCHAR[]) END AS image_urls,
+  CASE WHEN ok_a THEN CAST(CAST(CASE WHEN ok_a THEN alternative_products END AS JSON) AS VARCHAR[]) END
+    AS alternative_products,
+  CASE WHEN ok_p THEN CAST(CAST(CASE WHEN ok_p THEN price END AS JSON) AS MAP(VARCHAR, VARCHAR)) END AS price,
+  CASE WHEN ok_s THEN CAST(CAST(CASE WHEN ok_s THEN specifications END AS JSON) AS MAP(VARCHAR, VARCHAR)) END
+    AS specifications,
+  CASE WHEN NOT ok_c THEN category_hierarchy END AS bad_category_hierarchy,
+  CASE WHEN NOT ok_i THEN image_urls END AS bad_image_urls,
+  CASE WHEN NOT ok_p THEN price END AS bad_price,
+  CASE WHEN NOT ok_s THEN specifications END AS bad_specifications
+FROM v
+"""
