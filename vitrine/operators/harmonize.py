@@ -331,3 +331,22 @@ SELECT a.g AS product_group_name, a.k AS key_a, b.k AS key_b FROM c a JOIN c b O
 EXCEPT
 SELECT DISTINCT x.g, x.k, y.k FROM e x JOIN e y ON x.g = y.g AND x.variant_id = y.variant_id AND x.k < y.k
 """
+
+# Components by reachability: every key collects the first_pos of every key it can reach
+# through exclusive pairs; the smallest one is its cluster id.
+SPEC_KEY_CLUSTERS_SQL = f"""
+WITH RECURSIVE {_NORMALIZED_KEYS_SQL},
+cnt AS (SELECT g, k, row_number() OVER (PARTITION BY g ORDER BY first_occ) AS first_pos FROM c),
+pairs AS (SELECT a.g, a.k AS a, b.k AS b FROM c a JOIN c b ON a.g = b.g AND a.k < b.k
+          EXCEPT
+          SELECT DISTINCT x.g, x.k, y.k FROM e x JOIN e y ON x.g = y.g AND x.variant_id = y.variant_id AND x.k < y.k),
+edges AS (SELECT g, a, b FROM pairs UNION ALL SELECT g, b, a FROM pairs),
+reach(g, k, label) AS (SELECT g, k, first_pos FROM cnt
+                       UNION
+                       SELECT x.g, x.b, r.label FROM reach r JOIN edges x ON r.g = x.g AND r.k = x.a),
+lab AS (SELECT g, k, min(label) AS cluster_id FROM reach GROUP BY g, k),
+multi AS (SELECT g FROM cnt GROUP BY g HAVING count(*) >= 2)
+SELECT l.g AS product_group_name, l.k AS spec_key, CAST(l.cluster_id AS INTEGER) AS cluster_id,
+       CAST(count(*) OVER (PARTITION BY l.g, l.cluster_id) AS INTEGER) AS cluster_size
+FROM lab l JOIN multi m ON l.g = m.g
+"""
