@@ -350,3 +350,16 @@ SELECT l.g AS product_group_name, l.k AS spec_key, CAST(l.cluster_id AS INTEGER)
        CAST(count(*) OVER (PARTITION BY l.g, l.cluster_id) AS INTEGER) AS cluster_size
 FROM lab l JOIN multi m ON l.g = m.g
 """
+
+# Rename map: in every cluster of two or more keys, the key with the most rows (then the
+# earliest) is canonical and the others are renamed to it.
+SPEC_KEY_CANONICAL_SQL = f"""
+WITH cl AS ({SPEC_KEY_CLUSTERS_SQL}),
+nk AS ({SPEC_KEY_COUNTS_SQL}),
+j AS (SELECT cl.product_group_name, cl.spec_key, cl.cluster_id, nk.n, nk.first_pos
+      FROM cl JOIN nk USING (product_group_name, spec_key) WHERE cl.cluster_size > 1),
+canon AS (SELECT product_group_name, cluster_id, arg_max(spec_key, (n, -first_pos)) AS new_key
+          FROM j GROUP BY product_group_name, cluster_id)
+SELECT j.product_group_name, j.spec_key AS old_key, canon.new_key
+FROM j JOIN canon USING (product_group_name, cluster_id) WHERE j.spec_key <> canon.new_key
+"""
