@@ -363,3 +363,14 @@ canon AS (SELECT product_group_name, cluster_id, arg_max(spec_key, (n, -first_po
 SELECT j.product_group_name, j.spec_key AS old_key, canon.new_key
 FROM j JOIN canon USING (product_group_name, cluster_id) WHERE j.spec_key <> canon.new_key
 """
+
+HARMONIZE_METRICS_SQL = f"""
+WITH rn AS (SELECT product_group_name AS g, list(old_key) AS olds FROM ({SPEC_KEY_CANONICAL_SQL}) GROUP BY 1),
+rows AS (SELECT product_group_name AS g,
+                CASE WHEN coalesce(CASE WHEN json_valid(specifications) THEN json_type(specifications) = 'OBJECT' END,
+                                   false) THEN json_keys(specifications) ELSE []::VARCHAR[] END AS keys
+         FROM catalog_variants WHERE validation_status = 'normalized')
+SELECT count(DISTINCT g) AS groups, count(*) AS products,
+       count(*) FILTER (WHERE len(list_intersect(keys, coalesce(olds, []::VARCHAR[]))) > 0) AS specs_fixed
+FROM rows LEFT JOIN rn USING (g)
+"""
