@@ -374,3 +374,22 @@ SELECT count(DISTINCT g) AS groups, count(*) AS products,
        count(*) FILTER (WHERE len(list_intersect(keys, coalesce(olds, []::VARCHAR[]))) > 0) AS specs_fixed
 FROM rows LEFT JOIN rn USING (g)
 """
+
+SPEC_CONFLICT_REPORT_SQL = f"""
+WITH cl AS ({SPEC_KEY_CLUSTERS_SQL}),
+nk AS ({SPEC_KEY_COUNTS_SQL}),
+nr AS (SELECT variant_id, product_group_name, group_description,
+              CASE WHEN coalesce(CASE WHEN json_valid(specifications) THEN json_type(specifications) = 'OBJECT' END,
+                                 false) THEN specifications ELSE '{{}}' END AS s
+       FROM catalog_variants WHERE validation_status = 'normalized'),
+kv AS (SELECT nr.variant_id, nr.product_group_name, j.key AS spec_key, j.value ->> '$' AS value FROM nr, json_each(nr.s) AS j),
+s5 AS (SELECT product_group_name, spec_key, list(value ORDER BY variant_id) FILTER (WHERE rn <= 5) AS samples
+       FROM (SELECT *, row_number() OVER (PARTITION BY product_group_name, spec_key ORDER BY variant_id) AS rn FROM kv)
+       GROUP BY ALL),
+d AS (SELECT product_group_name, substr(arg_min(group_description, variant_id), 1, 200) AS description
+      FROM nr WHERE group_description <> '' GROUP BY 1)
+SELECT cl.product_group_name, cl.spec_key, cl.cluster_id, nk.n, s5.samples, d.description
+FROM cl JOIN nk USING (product_group_name, spec_key) LEFT JOIN s5 USING (product_group_name, spec_key)
+LEFT JOIN d USING (product_group_name)
+WHERE cl.cluster_size > 1
+"""
