@@ -40,6 +40,8 @@ def fold_arrivals(spark: SparkSession, arrivals_dir: str, state_dir: str, classe
     the digest, the largest id (``keep``) and the number of rows.
     """
     use_rocksdb_state(spark)
+    # Otherwise each partition of the state reserves megabytes of disk, however little it holds.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     schema = spark.read.parquet(arrivals_dir).schema
     seen = spark.readStream.schema(schema).parquet(arrivals_dir)
     classes = seen.groupBy("digest").agg(F.max(F.struct("id", "bytes")).alias("keep"), F.count("*").alias("n"))
