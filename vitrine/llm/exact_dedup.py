@@ -79,9 +79,9 @@ def exact_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = compared.withColumn("same", same).join(groups, "same").select("id", "digest", "keep_id", "group_size")
     single = rows.join(shared, "digest", "left_anti").select("id", "digest", F.col("id").alias("keep_id"),
                                                              F.lit(1).cast("long").alias("group_size"))
-    # Only rows repeated under one id meet in this window.
+    # Only rows repeated under one id meet in this window; dealt by id, copies of one text spread out.
     again = F.row_number().over(Window.partitionBy("id", "digest", "keep_id").orderBy("id"))
-    return single.unionByName(found.withColumn("again", again), allowMissingColumns=True).select(
+    return single.unionByName(found.repartition("id").withColumn("again", again), allowMissingColumns=True).select(
         "id", "digest", "keep_id", "group_size",
         (F.col("id").eqNullSafe(F.col("keep_id")) & (F.coalesce("again", F.lit(1)) == 1)).alias("kept"))
 

@@ -37,14 +37,15 @@ _LETTER[ord("a"):ord("z") + 1] = True
 _LETTER[128:] = True
 
 
-def _windows(letter: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of at most WINDOW bytes that end behind a word where one ends at all."""
+def _windows(letter: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of at most WINDOW bytes that end behind a word or a text where one ends at all."""
     at = 0
     while at < len(letter):
         end = min(at + WINDOW, len(letter))
         if end < len(letter):
             gaps = np.flatnonzero(~letter[at:end])
-            end = at + int(gaps[-1]) + 1 if len(gaps) else end
+            behind = max(at + int(gaps[-1]) + 1 if len(gaps) else at, int(bounds[np.searchsorted(bounds, end, side="right") - 1]))
+            end = behind if behind > at else end
         yield at, end
         at = end
 
@@ -67,7 +68,7 @@ def terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray
     raw = np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]]
     bounds = bounds - bounds[0]
     found = []
-    for at, end in _windows(letter := _LETTER[raw]):
+    for at, end in _windows(letter := _LETTER[raw], bounds):
         inside, part = letter[at:end], raw[at:end]
         first = inside.copy()
         first[1:] &= ~inside[:-1]
@@ -117,19 +118,23 @@ class FactorizationMachine:
         return _sigmoid(self.bias + _margins(len(texts), rows, self.place[buckets], self.table)[0])
 
 
-def _telling(n: int, rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, least: int, most: int) -> np.ndarray:
-    """The buckets whose presence goes most clearly with a label, at most ``most``."""
+def _telling(n: int, rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, least: int, most: int,
+             clear: float) -> np.ndarray:
+    """The buckets whose presence goes most clearly with a label, at most ``most``.
+
+    Each must be ``clear`` standard deviations off what chance would give.
+    """
     seen = np.bincount(buckets, minlength=BUCKETS)
     toxic = np.bincount(buckets, labels[rows], minlength=BUCKETS)
     share = labels.mean()
     z = (toxic - seen * share) / np.sqrt(np.maximum(seen * share * (1 - share) * (1 - seen / n), 1e-9) + 0.25)
-    used = np.flatnonzero(seen >= least)
+    used = np.flatnonzero((seen >= least) & (np.abs(z) >= clear))
     return np.sort(used[np.argsort(-np.abs(z[used]), kind="stable")[:most]])
 
 
 def fit(n: int, rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, factors: int = 4, epochs: int = 15,
         rate: float = 0.03, decay: float = 0.02, batch: int = 256, least: int = 3, most: int = 1024,
-        seed: int = 7) -> FactorizationMachine:
+        clear: float = 3.0, seed: int = 7) -> FactorizationMachine:
     """Fit on ``n`` texts, given by their sorted (row, bucket) pairs, by Adam on the logistic loss.
 
     With no labelled text, or with one label only, every text gets the share of that label,
@@ -140,7 +145,7 @@ def fit(n: int, rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, facto
     bias, place = float(np.log(share / (1 - share))), np.full(BUCKETS, -1, dtype=np.int32)
     if len(np.unique(labels)) < 2:
         return FactorizationMachine(bias, place, np.zeros((1, factors + 1)))
-    used = _telling(n, rows, buckets, labels, least, most)
+    used = _telling(n, rows, buckets, labels, least, most, clear)
     place[used] = np.arange(len(used))
     rows, cols = rows[(known := place[buckets] >= 0)], place[buckets[known]]
     starts = np.searchsorted(rows, np.arange(n + 1))
