@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.plans.indexing import checkpointed
 from vitrine.session import prepare
 from vitrine.sources.tables import read_table
 
@@ -51,7 +52,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     the share of documents that are not longer. Sums run within groups of lengths first and then over
     the groups, so no task sees all lengths.
     """
-    counts = lengths.groupBy("length").agg(F.count("*").alias("documents"))
+    # Saved, as it is used twice and documents should be encoded once.
+    counts = checkpointed(lengths.groupBy("length").agg(F.count("*").alias("documents")))
     counts = counts.withColumn("tokens", F.col("length") * F.col("documents")).withColumn("part", F.floor(F.col("length") / GROUP))
     after = Window.partitionBy("part").orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
     parts = counts.groupBy("part").agg(F.sum("documents").alias("part_documents"), F.sum("tokens").alias("part_tokens"))
