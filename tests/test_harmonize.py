@@ -190,3 +190,14 @@ def test_conflict_report_matches_python(spark, case):
     got = {(r[H.GROUP], r["spec_key"]): (r["cluster_id"], r["n"], r["samples"], r["description"])
            for r in H.spec_conflict_report(spark, base).collect()}
     assert got == want
+
+
+def test_answers_of_any_length_rename_keys(spark):
+    # Made-up answers: a very long one, and some that are not an object of strings.
+    long = json.dumps({f"key {k}": f"name {k}" for k in range(5000)})
+    answers = {"long": long, "number": '{"Size": 5}', "list": '["Size"]', "prose": "Use Size.", "after": '{"a": "b"} That is all.', "fenced": '```json\n{"a": "b"}\n```'}
+    df = spark.createDataFrame([(k, g, None, c) for k, (g, c) in enumerate(answers.items())],
+                               "answer_id long, product_group_name string, answered_at timestamp, content string")
+    got = {r["product_group_name"]: r for r in H.answer_renames(df).collect()}
+    assert {g: r["usable"] for g, r in got.items()} == {"long": True, "number": False, "list": False, "prose": False, "after": False, "fenced": True}
+    assert len(got["long"]["m"]) == 5000 and got["fenced"]["m"] == {"a": "b"}

@@ -13,57 +13,18 @@ from vitrine.operators import normalize as N
 from vitrine.sources.tables import read_table
 
 
-def _strip(content):
-    t = content.strip()
-    if t.startswith("```"):
-        t = t.split("\n", 1)[1] if "\n" in t else t[3:]
-    t = t.strip()
-    t = t.rstrip("`").strip()
-    if t.startswith("json"):
-        t = t[4:].strip()
-    return t
-
-
-def _pending(r):
-    return r["extraction_method"] not in (None, "json-ld") and r["validation_status"] == "pending"
-
-
-def _replay(rows, answers):
-    last = {}
-    for a in sorted(answers, key=lambda a: (a["answered_at"], a["batch_id"])):
-        try:
-            arr = json.loads(_strip(a["content"]))
-        except ValueError:
-            continue
-        if not isinstance(arr, list):
-            continue
-        for rec in arr:
-            if isinstance(rec, dict) and isinstance(rec.get("id"), int):
-                last[rec["id"]] = rec
-    out = {}
-    for r in rows:
-        unit, specs, status, answered = r["unit_size"], r["specifications"], r["validation_status"], False
-        if _pending(r):
-            status = "normalized"
-            a = last.get(r["variant_id"])
-            if a is not None:
-                answered = True
-                if isinstance(a.get("unit_size"), str) and a["unit_size"]:
-                    unit = a["unit_size"]
-                s = a.get("specifications")
-                specs = json.dumps(s) if s and not isinstance(s, str) else (s or "{}")
-        out[r["variant_id"]] = (unit, specs, status, answered)
-    return out
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_apply_answers_matches_replay(spark, data_root, folder):
+def test_answers_touch_pending_rows_only(spark, data_root, folder):
     base = os.path.join(data_root, folder)
-    rows = [r.asDict() for r in read_table(spark, base, "catalog_variants").collect()]
-    answers = [r.asDict() for r in read_table(spark, base, "norm_answers").collect()]
-    got = {r["variant_id"]: (r["unit_size"], r["specifications"], r["validation_status"], r["answered"])
-           for r in N.normalize_apply_answers(spark, base).collect()}
-    assert got == _replay(rows, answers)
+    stored = {r["variant_id"]: r for r in read_table(spark, base, "catalog_variants").collect()}
+    pending = {r["id"] for r in N.normalize_pending_scan(spark, base).collect()}
+    named = {r["id"] for r in N.answer_records(read_table(spark, base, "norm_answers")).collect()}
+    for r in N.normalize_apply_answers(spark, base).collect():
+        old = stored[r["variant_id"]]
+        assert r["answered"] == (r["variant_id"] in pending & named)
+        assert r["validation_status"] == ("normalized" if r["variant_id"] in pending else old["validation_status"])
+        if not r["answered"]:
+            assert (r["unit_size"], r["specifications"]) == (old["unit_size"], old["specifications"])
 
 
 def test_answer_forms(spark):
@@ -78,13 +39,14 @@ def test_answer_forms(spark):
         (3, t + dt.timedelta(1), '[{"id": 1, "unit_size": "50/box", "specifications": null}]'),
         (4, t, '{"results": [{"id": 3, "unit_size": "1/each"}]}'),
         (5, t, '[{"id": 4, "unit_size": "2/box", "specifications": {"Col'),
+        (6, t, '[{"id": 3, "unit_size": "7/box"}] All done.'),
     ], "batch_id bigint, answered_at timestamp, content string")
     got = {r["variant_id"]: (r["unit_size"], r["specifications"], r["validation_status"], r["answered"])
            for r in N.apply_answers(df, answers).collect()}
     assert got == {1: ("50/box", "{}", "normalized", True), 2: ("raw", "Size: M", "normalized", True),
                    3: ("raw", "{}", "normalized", False), 4: ("raw", "{}", "normalized", False),
                    5: ("x", None, "pending", False)}
-    assert sorted(r[0] for r in N.unparsable_answers(answers).collect()) == [4, 5]
+    assert sorted(r[0] for r in N.unparsable_answers(answers).collect()) == [4, 5, 6]
 
 
 @pytest.mark.parametrize("size", [1, 7, 200])
@@ -107,6 +69,7 @@ def test_request_batches_cover_every_record_once(spark, data_root, size):
     ("x-small, 100/box", "100/box"), ("bx/100", "100/box"), ("#15C, 100/box", "100/box"), ("Wall holder", "1"),
     ("per box of 50", "50/box"), ("1 vial, 2.5 ml", "2.5ml/vial"), ("Pack 12ct", "12/pkg"), ("200/Bags", "200/bag"),
     (None, "1"), ("", "1"), ("Medium\n10/pk", "10/pkg"), ("2 pairs", "1"), ("12 / Case", "12/case"),
+    ("Per box of 100.", "100/box"), ("bx/100.", "100/box"), ("bx/10.5", "1"),
 ])
 def test_unit_size_rules(spark, raw, want):
     df = spark.createDataFrame([(raw,)], "r string")

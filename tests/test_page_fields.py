@@ -255,4 +255,4 @@ def test_page_text_clean_built_page(spark):
     df = spark.createDataFrame([(page,), ("x" * 150_000,)], "html string")
     got = [r[0] for r in df.select(PG.clean_text(F.col("html"))).collect()]
     assert got[0].split("\n") == ["Gloves", "Nitrile  gloves, 100/box", "G-1", "$1.00"]
-    assert len(got[1]) == 100_000
+    assert len(got[1]) == 150_000

@@ -111,3 +111,11 @@ def test_decoded_specifications_keep_key_order(spark, data_root, folder):
             assert r["keys"] is None and r["bad_specifications"] == raw[r["variant_id"]]
         else:
             assert r["keys"] == list(want)
+
+
+def test_sitemap_index_and_entries_without_loc(spark):
+    docs = ["<sitemapindex><sitemap><loc>https://s/a.xml</loc></sitemap><sitemap><loc>https://s/b.xml</loc></sitemap></sitemapindex>",
+            "<urlset><url><lastmod>2026</lastmod></url><url><loc>https://s/x</loc></url></urlset>"]
+    df = spark.createDataFrame([(k, None, d) for k, d in enumerate(docs)], "sitemap_id long, fetched_at timestamp, xml string")
+    got = sorted((r["sitemap_id"], r["pos"], r["loc"]) for r in sitemap.locs(sitemap.parse_sitemaps(df)).collect())
+    assert got == [(0, 1, "https://s/a.xml"), (0, 2, "https://s/b.xml"), (1, 1, "https://s/x")]

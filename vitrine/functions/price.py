@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitrine.functions.json_text import json_map
 from vitrine.functions.text import clean_lines, let
 
 TIER_TYPE = "array<struct<qty:int,price:string>>"
@@ -94,8 +95,7 @@ def export_tiers(price_text: Column) -> Column:
         return (F.when(F.size(entries) == 0, single(F.lit(""), F.lit("")))
                 .when(all_int, sorted_tiers).otherwise(first))
 
-    decoded = F.when(F.ltrim(price_text).startswith("{"), F.from_json(price_text, "map<string,string>"))
-    return let(F.map_entries(decoded), lambda entries: F.when(
+    return let(F.map_entries(json_map(price_text)), lambda entries: F.when(
         entries.isNull(), single(F.lit(""), price_text)).otherwise(from_entries(entries)))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.json_text import strict_json
 from vitrine.functions import availability as A
 from vitrine.functions import price as P
 from vitrine.functions.text import collapse_ws_if_multiline
@@ -147,8 +148,7 @@ def map_json(m: Column) -> Column:
 
 def json_value(text: Column) -> Column:
     """Stored JSON text as a JSON value when it decodes, else as a JSON string; NULL -> null."""
-    valid = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    return F.when(text.isNull(), F.lit("null")).when(valid, F.trim(text)).otherwise(json_string(text))
+    return F.when(text.isNull(), F.lit("null")).when(strict_json(text).isNotNull(), F.trim(text)).otherwise(json_string(text))
 
 
 def json_docs(df: DataFrame) -> DataFrame:

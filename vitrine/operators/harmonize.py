@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.json_text import strict_json
 from vitrine.functions.text import strip_fences, truncate
 from vitrine.operators.export import map_json
 from vitrine.plans.indexing import checkpointed
@@ -242,10 +243,6 @@ def harmonize_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- model-supplied rename maps ------------------------------------------------------------
 
-_JSON_STR = r'"(?:[^"\\]|\\.)*"'
-_FLAT_STRING_OBJECT = rf"^\s*\{{\s*(?:{_JSON_STR}\s*:\s*{_JSON_STR}\s*(?:,\s*{_JSON_STR}\s*:\s*{_JSON_STR}\s*)*)?\}}\s*$"
-
-
 def answer_renames(answers: DataFrame) -> DataFrame:
     """Latest usable answer per group -> (group, old_key, new_key) where old != new.
 
@@ -253,8 +250,10 @@ def answer_renames(answers: DataFrame) -> DataFrame:
     groups whose latest answer is unusable are listed with ``usable`` false.
     """
     latest = answers.groupBy(GROUP).agg(F.max_by("content", F.struct("answered_at", "answer_id")).alias("content"))
-    text = strip_fences(F.col("content"))
-    usable = text.rlike(_FLAT_STRING_OBJECT)
+    text = strict_json(strip_fences(F.col("content")))
+    typed = F.from_json(F.when(text.startswith("{"), text), "map<string,variant>")
+    texts = F.forall(F.map_values(typed), lambda v: F.schema_of_variant(v) == "STRING")
+    usable = F.coalesce(texts, F.lit(False))
     return latest.select(GROUP, usable.alias("usable"), F.when(usable, F.from_json(text, "map<string,string>")).alias("m"))
 
 

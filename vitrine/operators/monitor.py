@@ -93,19 +93,21 @@ def spec_keys(specs_text: Column) -> Column:
 def spec_variety(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per product group: rows, distinct spec keys (sorted) and rows without keys.
 
-    Rows are reduced to their distinct key lists map-side, so a very large group costs no
-    more than its number of distinct key combinations.
+    Keys are made distinct per group before they are collected, so a row holds a group's
+    vocabulary and never its key lists.
     """
     prepare(spark)
     df = read_variants(spark, base_dir, ["product_group_name", "specifications"]).select(
         "product_group_name", spec_keys(F.col("specifications")).alias("keys"))
-    out = df.groupBy("product_group_name").agg(
-        F.count("*").alias("variants"),
-        F.count_if(F.size("keys") == 0).alias("empty_specs"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("keys")))).alias("keys"),
-    )
-    return out.select("product_group_name", "variants", F.size("keys").cast("long").alias("distinct_keys"), "keys",
-                      "empty_specs")
+    # One row per variant (no key) and one per key of it; both are counted before the shuffle.
+    each = df.select("product_group_name", F.size("keys").alias("n"),
+                     F.explode(F.concat(F.array(F.lit(None).cast("string")), "keys")).alias("key"))
+    per_key = each.groupBy("product_group_name", "key").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("n") == 0).alias("empty"))
+    whole = F.col("key").isNull()
+    return per_key.groupBy("product_group_name").agg(
+        F.sum(F.when(whole, F.col("rows"))).alias("variants"), F.count("key").alias("distinct_keys"),
+        F.array_sort(F.collect_list("key")).alias("keys"), F.sum(F.when(whole, F.col("empty"))).alias("empty_specs"))
 
 
 def availability_lookup(spark: SparkSession, base_dir: str) -> DataFrame:

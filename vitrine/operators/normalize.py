@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.json_text import json_list
 from vitrine.functions.text import strip_fences
 from vitrine.operators.harmonize import specs_json
 from vitrine.plans.indexing import dense_index
@@ -67,7 +68,7 @@ def answer_records(answers: DataFrame) -> DataFrame:
     Content is fence-stripped and must be a JSON array; anything else is ignored.
     """
     text = strip_fences(F.col("content"))
-    arr = F.when(text.startswith("["), F.from_json(text, "array<string>"))
+    arr = json_list(text)
     recs = answers.select("batch_id", "answered_at", F.posexplode(arr).alias("pos", "rec"))
     recs = recs.filter(F.ltrim("rec").startswith("{"))
     parsed = F.from_json("rec", _ANSWER_RECORD)
@@ -79,8 +80,7 @@ def answer_records(answers: DataFrame) -> DataFrame:
 def unparsable_answers(answers: DataFrame) -> DataFrame:
     """Side output: answers whose content is not a JSON array after fence stripping."""
     text = strip_fences(F.col("content"))
-    ok = text.startswith("[") & F.from_json(text, "array<string>").isNotNull()
-    return answers.filter(~ok).select("batch_id", "answered_at")
+    return answers.filter(json_list(text).isNull()).select("batch_id", "answered_at")
 
 
 def _specs_text(raw: Column) -> Column:
@@ -178,8 +178,8 @@ def unit_size_rule(raw: Column) -> Column:
     t = F.lower(F.coalesce(raw, F.lit("")))
     rules = [
         (rf"(?<![\d.])(\d+)\s*/\s*{_UNIT}", 1, 2),
-        (rf"(?<![a-z]){_UNIT}\s*/\s*(\d+)(?![\d.])", 2, 1),
-        (rf"\bper\s+{_UNIT}\s+of\s+(\d+)(?![\d.])", 2, 1),
+        (rf"(?<![a-z]){_UNIT}\s*/\s*(\d+)(?!\.?\d)", 2, 1),
+        (rf"\bper\s+{_UNIT}\s+of\s+(\d+)(?!\.?\d)", 2, 1),
         (rf"(?<![a-z]){_UNIT}\s+(\d+)\s*ct\b", 2, 1),
     ]
     out = None

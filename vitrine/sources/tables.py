@@ -36,12 +36,14 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int |
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it arrives in fewer splits than there are cores.
+    """Deal a scan over all cores, if the session asks for it by ``vitrine.spreadScans``.
 
-    Large inputs come in many files and splits and pass through untouched; a small table in
-    one row group (one split) is redistributed so that CPU-heavy page parsing runs in parallel.
+    That helps on one machine, where a small table may come in one split. It moves whole pages, so
+    it is off unless asked for: large tables come in many splits.
     """
     spark = df.sparkSession
+    if spark.conf.get("vitrine.spreadScans", "false") != "true":
+        return df
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.json_text import json_list, json_map
 from vitrine.session import prepare
 from vitrine.sources.tables import read_table
 
@@ -32,12 +33,13 @@ def read_variants(spark: SparkSession, base_dir: str, columns: list[str] | None
 
 
 def decode_list(text: Column) -> Column:
-    return F.from_json(text, "array<string>")
+    """JSON array text -> array<string>; anything else -> NULL."""
+    return json_list(text)
 
 
 def decode_map(text: Column) -> Column:
     """JSON object text -> map<string,string> in document key order; anything else -> NULL."""
-    return F.when(F.ltrim(text).startswith("{"), F.from_json(text, "map<string,string>"))
+    return json_map(text)
 
 
 def decode_variants(df: DataFrame) -> DataFrame:
