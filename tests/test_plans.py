@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import jobs as J
 from vitrine.operators.merge import MERGED_COLUMNS, decoded_catalog
 from vitrine.plans import full_run, write_back
+from vitrine.plans.indexing import checkpointed
 from vitrine.sources.tables import read_table
 from vitrine.streaming import upsert
 
@@ -149,3 +150,16 @@ def test_page_stream_in_several_batches(spark, small_dir, scratch):
     assert len(glob.glob(os.path.join(scratch, "t", "v=*"))) == 3
     batch = upsert.merge_pages(decoded_catalog(spark, small_dir).select(*MERGED_COLUMNS), pages)
     assert _table(streamed) == _table(batch)
+
+
+def test_an_old_page_never_undoes_a_newer_one(spark, small_dir):
+    pages = read_table(spark, small_dir, "product_pages").filter("status_code = 200").orderBy("page_id").limit(12).cache()
+    newer = (pages.withColumn("page_id", F.col("page_id") + 1_000_000).withColumn("fetched_at", F.col("fetched_at") + F.expr("interval 9 days"))
+             .withColumn("html", F.replace("html", F.lit("$"), F.lit("$9"))))
+    stored = decoded_catalog(spark, small_dir).select(*MERGED_COLUMNS).withColumn(
+        "last_page", F.lit(None).cast("struct<fetched_at:timestamp,page_id:bigint,pos:int>"))
+    old = checkpointed(upsert.merge_in_order(stored, pages))
+    new = checkpointed(upsert.merge_in_order(old, newer))
+    again = upsert.merge_in_order(new, pages)
+    rows = lambda df: sorted(map(str, df.select("item_number", "price", "scraped_at", "last_page").collect()))
+    assert rows(old) != rows(new) and rows(again) == rows(new)

@@ -2,7 +2,8 @@
 
 The table is kept as versions ``v=<batch id>``: batch k reads the committed try of version k-1
 (or the stored table for the first batch) and writes a new try of version k, so a replayed
-batch yields the same version again and a page delivered twice has the effect of once.
+batch yields the same version again. Each item also keeps the place of the page that wrote it last
+(``last_page``), so an old page that arrives late, or once more, never undoes a newer one.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.operators.merge import MERGED_COLUMNS, decoded_catalog, drop_stubs, fold_writes, upsert
 from vitrine.operators.product import PAGE_COLUMNS, extract_pages
 from vitrine.plans.attempts import committed, committed_parts, new_attempt
+from vitrine.plans.indexing import checkpointed
 from vitrine.session import new_work_dir, prepare
 from vitrine.sources.tables import stream_table
 
@@ -41,7 +43,21 @@ def page_writes(pages: DataFrame, stamp=None) -> DataFrame:
 
 def merge_pages(table: DataFrame, pages: DataFrame) -> DataFrame:
     """One merge step: drop stubs of URLs that gave rows, then upsert the extracted rows."""
+    return _merge_writes(table, page_writes(pages))
+
+
+def merge_in_order(table: DataFrame, pages: DataFrame) -> DataFrame:
+    """``merge_pages`` for a table with ``last_page``: only writes that are not older than it count."""
     writes = page_writes(pages)
+    known = table.filter(F.col("last_page").isNotNull()).groupBy("item_number").agg(F.max("last_page").alias("last_page"))
+    writes = writes.join(known, "item_number", "left").filter(F.col("last_page").isNull() | (F.col("ord") >= F.col("last_page")))
+    writes = checkpointed(writes.drop("last_page"))
+    last = known.unionByName(writes.select("item_number", F.col("ord").alias("last_page"))).groupBy("item_number").agg(
+        F.max("last_page").alias("last_page"))
+    return _merge_writes(table.drop("last_page"), writes).join(last, "item_number", "left")
+
+
+def _merge_writes(table: DataFrame, writes: DataFrame) -> DataFrame:
     kept = drop_stubs(table, writes.select("product_group_url"))
     return upsert(kept, fold_writes(writes, order="ord", columns=EXTRACTED_COLUMNS), columns=EXTRACTED_COLUMNS)
 
@@ -49,18 +65,19 @@ def merge_pages(table: DataFrame, pages: DataFrame) -> DataFrame:
 def run_page_stream(spark: SparkSession, base_dir: str, out_dir: str, checkpoint_dir: str,
                     max_files: int | None = None) -> DataFrame:
     prepare(spark)
-    initial = decoded_catalog(spark, base_dir).select(*MERGED_COLUMNS)
+    initial = decoded_catalog(spark, base_dir).select(*MERGED_COLUMNS).withColumn(
+        "last_page", F.lit(None).cast("struct<fetched_at:timestamp,page_id:bigint,pos:int>"))
     pages = stream_table(spark, base_dir, "product_pages", max_files).select(*PAGE_COLUMNS)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         prev = initial if batch_id == 0 else spark.read.parquet(committed(spark, f"{out_dir}/v={batch_id - 1}"))
-        merge_pages(prev, batch).write.parquet(new_attempt(f"{out_dir}/v={batch_id}"))
+        merge_in_order(prev, batch).write.parquet(new_attempt(f"{out_dir}/v={batch_id}"))
 
     query = (pages.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     versions = committed_parts(spark, out_dir, "v")
-    return spark.read.parquet(versions[max(versions)]) if versions else initial
+    return (spark.read.parquet(versions[max(versions)]) if versions else initial).select(*MERGED_COLUMNS)
 
 
 def stream_extract_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
