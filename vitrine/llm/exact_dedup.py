@@ -64,7 +64,8 @@ def exact_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts.select("id", "digest", F.octet_length("text").alias("bytes")).write.parquet(f"{work}/arrivals")
     rows = spark.read.parquet(f"{work}/arrivals")
     classes = fold_arrivals(spark, f"{work}/arrivals", f"{work}/state", f"{work}/classes")
-    shared = classes.filter("n > 1").select("digest", "keep")
+    # Saved, so that joins with it can split a digest that many rows share.
+    shared = checkpointed(classes.filter("n > 1").select("digest", "keep"))
 
     # Hits: compare each text with the one that stays; keep a text only where it differs.
     texts.join(shared, "digest").write.parquet(f"{work}/hits")
