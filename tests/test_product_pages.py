@@ -8,7 +8,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from vitrine.functions import markup as M
+from vitrine.functions.elements import without_comments
 from vitrine.operators import pages as PG
 from vitrine.operators import product as PR
 
@@ -146,3 +149,43 @@ def test_extraction_does_not_shuffle_html(spark):
     exchanges = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", plan.getvalue())
     assert exchanges
     assert not any(re.search(r"\bhtml#", cols) for cols in exchanges)
+
+
+def _one_page(spark, html, url=f"{HOST}/page.html"):
+    page = spark.createDataFrame([(1, url, 200, T0, html)],
+                                 "page_id bigint, url string, status_code int, fetched_at timestamp, html string")
+    return PR.extract_pages(page)
+
+
+def test_rows_and_cells_hold_nested_elements(spark):
+    price = "<span>Qty</span><span>Price</span><span>1</span><span>$10.00</span><span>6</span><span>$9.00</span>"
+    row = ("<div class='x grouped-items'><div><span data-attr='Item #'><b>New!</b><span class='product-item-sku'>N-1</span></span>"
+           "</div><div class='grouped-items-note'>note</div><div><span data-attr='Product Name'>Caf&eacute; &frac12; &#8482; &#xd7; &amp;lt;</span></div>"
+           f"<div><span data-attr=\"Price\">{price}</span></div></div>")
+    got = PR.explode_rows(_one_page(spark, f"<h1>G</h1><div id='personalization-panel'>{row}</div>")).collect()
+    assert [(r["item_number"], r["product_name"], r["price"]) for r in got] == [
+        ("N-1", "Café ½ ™ × &lt;", {"1": "10.00", "6": "9.00"})]
+
+
+def test_tier_quantities_of_any_length_are_kept(spark):
+    html = _panel([("0", [_row("Q-1", "q", "", "", "", "1\n$2.00\n30000000000\n$1.00")])])
+    assert PR.explode_rows(_one_page(spark, html)).first()["price"] == {"1": "2.00", "30000000000": "1.00"}
+
+
+def test_embedded_stub_comes_before_markup_rows(spark):
+    html = _head("Stub Group") + _panel(MARKUP_ROWS) + _live(STUB_DOC)
+    assert [r["item_number"] for r in PR.explode_rows(_one_page(spark, html)).collect()] == ["page.html"]
+
+
+def test_group_fields_read_whole_elements(spark):
+    html = ("<div class='pdp-brand-review'></div><a href='/cart'>Your cart</a>"
+            "<div class='product-description'><div>First part.</div><div>Second part.</div></div>"
+            "<div class='price-box'><div>From</div><div>$1,250.00</div></div>"
+            "<img src='https://i/media/catalog/product/a.jpg?x=1'><img data-src=https://i/media/catalog/product/Placeholder-set.jpg>"
+            "<img src='https://i/media/catalog/product/b.jpg?placeholder'>"
+            "<!-- <img src='https://i/media/catalog/product/hidden.jpg'> -->")
+    page = spark.createDataFrame([(html,)], "html string").select(without_comments(F.col("html")).alias("h"))
+    h = F.col("h")
+    got = page.select(M.brand(h), M.description(h), M.from_price(h), M.image_urls(h)).first()
+    assert tuple(got) == (None, "First part.Second part.", "1250.00", [
+        "https://i/media/catalog/product/a.jpg", "https://i/media/catalog/product/Placeholder-set.jpg"])

@@ -1,0 +1,83 @@
+"""Finding elements in markup by their start tag and reading what they hold, nested elements included.
+
+Start tags are found with regular expressions; the end tag that belongs to one is found by counting
+the start and end tags of its name. Everything runs as Spark's built-in expressions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from vitrine.functions.text import let
+
+ANY = r"[a-z][a-z0-9]*"
+
+
+def has_class(name: str) -> str:
+    """Condition on a start tag: ``name`` is one of its classes, as a whole word."""
+    return (rf"""(?=[^>]*\sclass\s*=\s*(?:"(?:[^">]*\s)?{name}[\s"]|'(?:[^'>]*\s)?{name}[\s']|{name}[\s>]))""")
+
+
+def has_attribute(name: str, value: str | None = None) -> str:
+    """Condition on a start tag: it has the attribute, with exactly this value where one is given."""
+    if value is None:
+        return rf"(?=[^>]*\s{name}[\s=/>])"
+    return rf"""(?=[^>]*\s{name}\s*=\s*(?:"{value}"|'{value}'|{value}[\s>]))"""
+
+
+def start_tag(names: str, condition: str = "") -> str:
+    return rf"<(?:{names})(?=[\s/>]){condition}[^>]*>"
+
+
+def attribute(start: Column, name: str) -> Column:
+    """Value of an attribute of a start tag, quoted either way or not at all; '' without one."""
+    found = F.regexp_extract(start, rf"""(?is)\s{name}\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", 1)
+    return F.btrim(found, F.lit("\"'"))
+
+
+def without_comments(html: Column) -> Column:
+    return F.regexp_replace(html, r"(?s)<!--.*?-->", "")
+
+
+# From an element's start tag to the next tag of its name.
+_TO_NEXT = r"(?is)^<([a-z0-9]+)[^>]*>(.*?)(</?)\1[\s/>]"
+
+
+def _inner(element: Column) -> Column:
+    """What an element holds, from text that begins with its start tag; all the rest if it never ends."""
+    ends_next = F.regexp_extract(element, _TO_NEXT, 3) == "</"
+    return F.when(ends_next, F.regexp_extract(element, _TO_NEXT, 2)).otherwise(_counted(element))
+
+
+def _counted(element: Column) -> Column:
+    """The same for an element that holds others of its name: up to where as many ended as began."""
+    name = F.regexp_extract(element, r"^<([A-Za-z0-9]+)", 1)
+    rest = F.substr(element, F.instr(element, ">") + 1)
+    # The blank keeps a tag at the very start from becoming the first piece.
+    pieces = F.split(F.concat(F.lit(" "), rest), F.concat(F.lit("(?i)(?=</?"), name, F.lit(r"[\s/>])")))
+
+    def count(state: Column, piece: Column) -> Column:
+        step = F.when(state["n"] == 0, 0).when(piece.startswith("</"), -1).otherwise(1)
+        depth = state["depth"] + step
+        return F.when(state["depth"] == 0, state).otherwise(
+            F.struct(depth.alias("depth"), (state["n"] + F.when(depth == 0, 0).otherwise(1)).alias("n")))
+
+    start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("n"))
+    return let(pieces, lambda ps: F.array_join(F.slice(ps, F.lit(1), F.aggregate(ps, start, count)["n"]), ""))
+
+
+def first_element(html: Column, start: str) -> Column:
+    """What the first element with such a start tag holds; NULL without one."""
+    found = F.get(F.split(F.concat(F.lit(" "), html), f"(?is)(?={start})", 2), 1)
+    return let(found, lambda e: F.when(e.isNotNull(), _inner(e)))
+
+
+def elements(html: Column, start: str) -> Column:
+    """Every element with such a start tag, in document order -> array<struct<start, inner>>.
+
+    An element that holds another of the same kind ends where that one begins.
+    """
+    return let(F.split(F.concat(F.lit(" "), html), f"(?is)(?={start})"), lambda found: F.transform(
+        F.slice(found, F.lit(2), F.greatest(F.size(found) - 1, F.lit(0))),
+        lambda e: F.struct(F.substring_index(e, ">", 1).alias("start"), _inner(e).alias("inner"))))

@@ -1,8 +1,7 @@
-"""Expressions that read product-page markup with bounded, non-nested regular expressions.
+"""Expressions that read the fields of product pages from their markup.
 
-The shop's markup is regular (flat spans inside item rows, one heading per sub-group), so
-element text is read with regex in the JVM instead of a Python DOM walk. Values used more
-than once are bound with ``let`` so each regex runs once per page, row or cell.
+Functions take html without comments (``elements.without_comments``). Values used more than once
+are bound with ``let``, so that each is computed once per page, row or cell.
 """
 
 from __future__ import annotations
@@ -11,25 +10,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vitrine.functions import price as P
+from vitrine.functions.elements import (ANY, attribute, elements, first_element, has_attribute, has_class,
+                                        start_tag)
 from vitrine.functions.text import (element_lines, first_line, html_unescape, let, null_if_empty, strip_tags,
                                     strip_ws, truncate)
 from vitrine.functions.urls import strip_query
 
 _TITLE = r"(?is)<title[^>]*>(.*?)</title>"
 _H1 = r"(?is)<h1\b[^>]*>(.*?)</h1>"
-_BRAND_BLOCK = r'(?is)<[a-z]+\b[^>]*\bclass="[^"]*\bpdp-brand-review\b[^"]*"[^>]*>.*?<a\b[^>]*>(.*?)</a>'
-_ITEMPROP_NAME = r'(?is)<[a-z]+\b[^>]*\bitemprop="name"[^>]*>(.*?)</[a-z]+>'
+_BLOCK = "div|p|section"
 # Product description blocks, tried in this order; the first with more than 10 characters wins.
 _DESCRIPTION_BLOCKS = [
-    r'(?is)<(?:div|p|section)\b[^>]*\bclass="[^"]*\bproduct-description\b[^"]*"[^>]*>(.*?)</(?:div|p|section)>',
-    r'(?is)<(?:div|p|section)\b[^>]*\bitemprop="description"[^>]*>(.*?)</(?:div|p|section)>',
-    r'(?is)<(?:div|p|section)\b[^>]*\bid="description"[^>]*>(.*?)</(?:div|p|section)>',
-    r'(?is)<(?:div|p|section)\b[^>]*\bclass="product attribute description"[^>]*>(.*?)</(?:div|p|section)>',
+    start_tag(_BLOCK, has_class("product-description")),
+    start_tag(_BLOCK, has_attribute("itemprop", "description")),
+    start_tag(_BLOCK, has_attribute("id", "description")),
+    start_tag(_BLOCK, has_attribute("class", "product attribute description")),
 ]
-_PRICE_BOX = r'(?is)<[a-z]+\b[^>]*\bclass="[^"]*\bprice-box\b[^"]*"[^>]*>(.*?)</div>'
 _NUMBER = r"(\d[\d,]*\.?\d*)"
 _IMG_TAG = r"(?is)<img\b[^>]*>"
-_IMG_SRC = r'(?is)\s(?:src|data-src)="([^"]*)"'
+_IMG_SRC = r"""(?is)\s(?:src|data-src)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 PRODUCT_IMAGE_PATH = "/media/catalog/product/"
 
 
@@ -40,24 +39,22 @@ def group_name(html: Column) -> Column:
 
 
 def brand(html: Column) -> Column:
-    """Text of '.pdp-brand-review a', preferring its itemprop=name child; NULL when empty."""
-
-    def from_link(link: Column) -> Column:
-        named = strip_tags(F.regexp_extract(link, _ITEMPROP_NAME, 1))
-        return null_if_empty(F.when(link.rlike(r'(?i)\bitemprop="name"'), named).otherwise(strip_tags(link)))
-
-    return let(F.regexp_extract(html, _BRAND_BLOCK, 1), from_link)
+    """Text of the link in the brand block, preferring its itemprop=name child; NULL when empty."""
+    block = first_element(html, start_tag(ANY, has_class("pdp-brand-review")))
+    link = first_element(block, start_tag("a"))
+    return let(link, lambda a: null_if_empty(strip_tags(F.coalesce(
+        first_element(a, start_tag(ANY, has_attribute("itemprop", "name"))), a))))
 
 
 def description(html: Column) -> Column:
     """First description block whose text is longer than 10 characters, cut to 2000."""
-    texts = F.array(*[strip_tags(F.regexp_extract(html, pattern, 1)) for pattern in _DESCRIPTION_BLOCKS])
+    texts = F.array(*[strip_tags(first_element(html, block)) for block in _DESCRIPTION_BLOCKS])
     return truncate(F.get(F.filter(texts, lambda t: F.length(t) > 10), 0), 2000)
 
 
 def from_price(html: Column) -> Column:
     """First number in the price box, commas removed; NULL without one."""
-    box = strip_tags(F.regexp_extract(html, _PRICE_BOX, 1))
+    box = F.array_join(F.split(element_lines(first_element(html, start_tag(ANY, has_class("price-box")))), "\n"), " ")
     return null_if_empty(F.replace(F.regexp_extract(box, _NUMBER, 1), F.lit(","), F.lit("")))
 
 
@@ -66,61 +63,66 @@ def image_urls(html: Column) -> Column:
     placeholders, query and fragment dropped, first occurrence kept, in document order."""
     srcs = F.flatten(F.transform(F.regexp_extract_all(html, F.lit(_IMG_TAG), 0),
                                  lambda tag: F.regexp_extract_all(tag, F.lit(_IMG_SRC), 1)))
-    urls = F.transform(srcs, lambda u: strip_query(strip_ws(html_unescape(u))))
-    kept = F.filter(urls, lambda u: (F.instr(u, PRODUCT_IMAGE_PATH) > 0) & ~F.lower(u).contains("placeholder"))
-    return F.array_distinct(kept)
+    urls = F.transform(srcs, lambda u: strip_ws(html_unescape(F.btrim(u, F.lit("\"'")))))
+    kept = F.filter(urls, lambda u: u.contains(PRODUCT_IMAGE_PATH) & ~u.contains("placeholder"))
+    return F.array_distinct(F.transform(kept, strip_query))
 
 
 # --- grouped item rows -------------------------------------------------------------------
 
-_PANEL = 'id="personalization-panel"'
-_CONTAINER_SPLIT = r'(?i)<div\b[^>]*\bclass="[^"]*\bgroup-container\b[^"]*"[^>]*>'
-_HEADING = r'(?is)<strong\b[^>]*\bx-text\b[^>]*>(.*?)</strong>'
-_ROW = r'(?is)<div\b[^>]*\bclass="[^"]*\bgrouped-items\b[^"]*"[^>]*>(.*?)</div>'
-_CELL = r'(?is)<span\b[^>]*\bdata-attr="([^"]*)"[^>]*>(.*?)</span>'
+_PANEL = start_tag(ANY, has_attribute("id", "personalization-panel"))
+_CONTAINER = start_tag("div", has_class("group-container"))
+_HEADING = start_tag("strong", has_attribute("x-text"))
+_ROW = start_tag("div", has_class("grouped-items"))
+_CELL = start_tag(ANY, has_attribute("data-attr"))
+_SKU = start_tag("span", has_class("product-item-sku"))
 
 RAW_ROW_TYPE = (
     "struct<subgroup_name:string,item_raw:string,name_raw:string,mfr_raw:string,"
-    "desc_raw:string,avail_raw:string,tiers:array<struct<qty:int,price:string>>>"
+    f"desc_raw:string,avail_raw:string,tiers:{P.TIER_TYPE}>"
 )
 
 
 def _row_from_cells(subgroup: Column, cells: Column, row_html: Column) -> Column:
-    """One item row from its (label, html) cells: first cell per label; Price cells tried
+    """One item row from its cells (label, html, text): first cell per label; Price cells tried
     last to first until one gives tiers; else the first '$d.dd' amount of the row text."""
 
     def first(label: str) -> Column:
-        return F.get(F.filter(cells, lambda c: c["label"] == F.lit(label)), 0)["html"]
+        return F.get(F.filter(cells, lambda c: c["label"] == F.lit(label)), 0)
 
     price_cells = F.reverse(F.filter(cells, lambda c: c["label"] == F.lit("Price")))
     scanned = F.get(F.filter(F.transform(price_cells, lambda c: P.scan_tiers(element_lines(c["html"]))),
                              lambda t: F.size(t) > 0), 0)
-    row_text = html_unescape(F.regexp_replace(row_html, r"<[^>]*>", ""))
-    tiers = F.coalesce(scanned, P.strict_tier(row_text))
-    item = first("Item #")
+    tiers = F.coalesce(scanned, P.strict_tier(html_unescape(F.regexp_replace(row_html, r"<[^>]*>", ""))))
+    item = let(first("Item #")["html"],
+               lambda x: F.coalesce(strip_tags(first_element(x, _SKU)), first_line(element_lines(x))))
     return F.struct(
         subgroup.alias("subgroup_name"),
-        let(item, lambda x: F.when(x.isNotNull(), F.coalesce(first_line(element_lines(x)), F.lit("")))).alias("item_raw"),
-        strip_tags(first("Product Name")).alias("name_raw"),
-        strip_tags(first("Mfr #")).alias("mfr_raw"),
-        strip_tags(first("Description")).alias("desc_raw"),
-        strip_tags(first("Stock Availability")).alias("avail_raw"),
+        item.alias("item_raw"),
+        first("Product Name")["text"].alias("name_raw"),
+        first("Mfr #")["text"].alias("mfr_raw"),
+        first("Description")["text"].alias("desc_raw"),
+        first("Stock Availability")["text"].alias("avail_raw"),
         tiers.alias("tiers"),
     ).cast(RAW_ROW_TYPE)
 
 
 def _rows_of(block: Column, subgroup: Column) -> Column:
     """Item rows of one block (a group container or the whole panel)."""
-    cell_rows = F.transform(F.regexp_extract_all(block, F.lit(_ROW), 1), lambda r: F.struct(
-        r.alias("html"),
-        F.arrays_zip(F.regexp_extract_all(r, F.lit(_CELL), 1).alias("label"),
-                     F.regexp_extract_all(r, F.lit(_CELL), 2).alias("html")).alias("cells")))
-    return F.transform(cell_rows, lambda cr: _row_from_cells(subgroup, cr["cells"], cr["html"]))
 
+    def row(r: Column) -> Column:
+        cells = F.transform(elements(r["inner"], _CELL), lambda c: F.struct(
+            html_unescape(attribute(c["start"], "data-attr")).alias("label"), c["inner"].alias("html"),
+            strip_tags(c["inner"]).alias("text")))
+        return let(cells, lambda cs: _row_from_cells(subgroup, cs, r["inner"]))
+
+    return F.transform(elements(block, _ROW), row)
 
-def _heading(c: Column) -> Column:
-    h = F.when(c.rlike(r"(?i)<strong\b[^>]*\bx-text\b"), strip_tags(F.regexp_extract(c, _HEADING, 1)))
-    return let(h, lambda x: F.when(x.isin("0", ""), F.lit(None).cast("string")).otherwise(x))
+
+def _heading(block: Column) -> Column:
+    """Sub-group name of a container; NULL for '0', '' and a panel without containers."""
+    text = F.when(block["start"] != "", strip_tags(first_element(block["inner"], _HEADING)))
+    return let(text, lambda x: F.when(~x.isin("0", ""), x))
 
 
 def grouped_rows(html: Column) -> Column:
@@ -130,13 +132,9 @@ def grouped_rows(html: Column) -> Column:
     With group containers, each container's heading gives the sub-group ('0' or '' -> NULL).
     """
 
-    def from_panel(panel: Column) -> Column:
-        def from_parts(parts: Column) -> Column:
-            containers = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
-            grouped = F.flatten(F.transform(containers, lambda c: let(_heading(c), lambda h: _rows_of(c, h))))
-            return F.when(F.size(parts) > 1, grouped).otherwise(_rows_of(panel, F.lit(None).cast("string")))
-
-        return let(F.split(panel, _CONTAINER_SPLIT), from_parts)
+    def blocks(panel: Column) -> Column:
+        whole = F.array(F.struct(F.lit("").alias("start"), panel.alias("inner")))
+        return let(elements(panel, _CONTAINER), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
-    panel = let(F.instr(html, _PANEL), lambda start: F.when(start > 0, F.substr(html, start)).otherwise(html))
-    return let(panel, from_panel).cast(f"array<{RAW_ROW_TYPE}>")
+    panel = F.coalesce(first_element(html, _PANEL), html)
+    return F.flatten(F.transform(let(panel, blocks), lambda b: let(_heading(b), lambda h: _rows_of(b["inner"], h))))

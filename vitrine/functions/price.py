@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from vitrine.functions.json_text import json_map
 from vitrine.functions.text import clean_lines, let
 
-TIER_TYPE = "array<struct<qty:int,price:string>>"
+# Quantities of any length that shops write keep all their digits.
+TIER_TYPE = "array<struct<qty:decimal(38,0),price:string>>"
 
 # A tier is a line of only digits (the quantity) followed by a line holding a number (the
 # price). Matching left to right without overlap consumes both lines of a tier, or moves on
@@ -33,7 +34,7 @@ def scan_tiers(text: Column) -> Column:
             F.regexp_extract_all(cleaned, F.lit(_TIER_PATTERN), 2).alias("p"),
         )
         raw = F.transform(pairs, lambda z: F.struct(
-            z["q"].try_cast("int").alias("qty"), F.replace(z["p"], F.lit(","), F.lit("")).alias("price")))
+            z["q"].try_cast("decimal(38,0)").alias("qty"), F.replace(z["p"], F.lit(","), F.lit("")).alias("price")))
         return F.array_sort(_dedupe_last(F.filter(raw, lambda t: t["qty"].isNotNull())))
 
     return let(clean_lines(text), from_clean).cast(TIER_TYPE)
@@ -52,7 +53,7 @@ def strict_tier(text: Column) -> Column:
 
 
 def tiers_from_text(text: Column, fallback_text: Column | None = None) -> Column:
-    """Quantity-break price text -> array<struct<qty:int, price:string>> sorted by qty.
+    """Quantity-break price text -> array<struct<qty, price>> sorted by qty.
 
     Lines are trimmed and blank lines dropped. A line of only digits followed by a line
     holding a number is a tier; a repeated quantity keeps its last price. Without tiers, the

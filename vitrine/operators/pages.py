@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import markup as M
 from vitrine.functions import price as P
+from vitrine.functions.elements import without_comments
 from vitrine.functions.text import element_lines, html_unescape, strip_tags, strip_ws, truncate
 from vitrine.functions.urls import last_path_part
 from vitrine.operators.product import PAGE_COLUMNS, extract_pages, with_live
@@ -77,6 +78,7 @@ def product_page_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_group_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     pages = read_pages(spark, base_dir, ["page_id", "status_code", "html"]).filter(F.col("status_code") == 200)
+    pages = pages.withColumn("html", without_comments(F.col("html")))
     h = F.col("html")
     return pages.select("page_id", M.group_name(h).alias("group_name"), M.brand(h).alias("brand"),
                         M.description(h).alias("description"), M.from_price(h).alias("from_price"),
@@ -86,7 +88,7 @@ def product_group_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_image_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     pages = read_pages(spark, base_dir, ["page_id", "status_code", "html"]).filter(F.col("status_code") == 200)
-    return pages.select("page_id", M.image_urls(F.col("html")).alias("image_urls"))
+    return pages.select("page_id", M.image_urls(without_comments(F.col("html"))).alias("image_urls"))
 
 
 def livedom_json(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,7 +124,7 @@ def price_text_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = per_page.select("page_id", F.explode("rows").alias("v"))
     tiers = F.transform(F.map_entries(F.col("v.price")),
                         lambda e: F.struct(e["key"].try_cast("int").alias("qty"), e["value"].alias("price")))
-    return rows.select("page_id", F.col("v.item_number").alias("item_number"), tiers.cast(P.TIER_TYPE).alias("tiers"))
+    return rows.select("page_id", F.col("v.item_number").alias("item_number"), tiers.alias("tiers"))
 
 
 # --- generic option tables ---------------------------------------------------------------

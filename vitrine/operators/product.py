@@ -1,8 +1,8 @@
 """Product-page extraction: pages -> one row per orderable variant.
 
-Each page is read once, in place, by JVM expressions: the embedded page-data comment first,
-the grouped item rows of the markup second, a single placeholder row last. Extraction runs
-before any shuffle, so the large ``html`` column never crosses the network; only the
+Each page is read once, in place, by JVM expressions: the embedded page-data comment first (a
+single placeholder row where it lists no variants but a starting price), else the grouped item rows
+of the markup. Extraction runs before any shuffle, so the large ``html`` column never crosses the network; only the
 extracted rows (small) are shuffled when the latest fetch per URL is chosen.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import markup as M
 from vitrine.functions import price as P
+from vitrine.functions.elements import without_comments
 from vitrine.functions.text import built_once, clean_or_null, first_line, null_if_empty, strip_ws
 from vitrine.functions.urls import last_path_part
 from vitrine.session import prepare
@@ -120,15 +121,17 @@ def _extraction_steps() -> list[tuple[str, Column | None]]:
     need_enrich = F.coalesce(live["parsed"], F.lit(False)) & (
         _falsy(live["brand"]) | _falsy(live["group_description"]) | _falsy(live["product_group_name"]))
     need_markup = ok & ((F.size("live_rows") == 0) | need_enrich)
+    steps.append(("page", F.when(need_markup, without_comments(html))))
+    page = F.col("page")
     steps.append(("mk", F.when(need_markup, F.struct(
-        M.group_name(html).alias("group_name"),
-        M.brand(html).alias("brand"),
-        M.description(html).alias("description"),
-        M.from_price(html).alias("from_price"),
-        M.image_urls(html).alias("image_urls"),
+        M.group_name(page).alias("group_name"),
+        M.brand(page).alias("brand"),
+        M.description(page).alias("description"),
+        M.from_price(page).alias("from_price"),
+        M.image_urls(page).alias("image_urls"),
     ))))
     steps.append(("markup_rows", F.when(ok & (F.size("live_rows") == 0), F.filter(
-        M.grouped_rows(html), lambda r: r["item_raw"].isNotNull() & (r["item_raw"] != F.lit(""))))))
+        M.grouped_rows(page), lambda r: r["item_raw"].isNotNull() & (r["item_raw"] != F.lit(""))))))
     mk = F.col("mk")
     live_images = F.coalesce(live["image_urls"], F.array().cast("array<string>"))
     l_name = F.coalesce(live["product_group_name"], F.lit(""))
@@ -147,8 +150,8 @@ def _extraction_steps() -> list[tuple[str, Column | None]]:
     path = (
         F.when(~ok, F.lit("none"))
         .when(F.size("live_rows") > 0, F.lit("live"))
-        .when(F.coalesce(F.size("markup_rows"), F.lit(0)) > 0, F.lit("markup"))
         .when(stub_ok, F.lit("stub"))
+        .when(F.coalesce(F.size("markup_rows"), F.lit(0)) > 0, F.lit("markup"))
         .otherwise(F.lit("none"))
     )
     steps.append(("path_used", path))
