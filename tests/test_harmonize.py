@@ -147,14 +147,6 @@ def test_collision_keeps_first_position_and_later_value(spark):
     assert got[4] == '{"Size": "blue", "Glove Size": "XL"}'
 
 
-def test_distributed_propagation_gives_the_same_clusters(spark, case):
-    base, _, (_, _, clusters, renames) = case
-    parts = H.analyse(read_table(spark, base, "catalog_variants"), in_row_limit=0)
-    got = {(r[H.GROUP], r["spec_key"]): (r["cluster_id"], r["cluster_size"]) for r in parts["clusters"].collect()}
-    assert got == clusters
-    assert {(r[0], r[1]): r[2] for r in parts["renames"].collect()} == renames
-
-
 def test_propagation_on_a_long_chain(spark):
     # Keys k0..k7 where only neighbours in the chain never meet: one component, found only
     # after several rounds of propagation.
@@ -169,10 +161,9 @@ def test_propagation_on_a_long_chain(spark):
                                "validation_status string, group_description string")
     want = brute_force([{"variant_id": v, "product_group_name": g, "specifications": s, "validation_status": "normalized"}
                         for v, g, s in rows])[2]
-    for limit in (0, 256):
-        got = {(r[H.GROUP], r["spec_key"]): (r["cluster_id"], r["cluster_size"])
-               for r in H.analyse(df, in_row_limit=limit)["clusters"].collect()}
-        assert got == want
+    got = {(r[H.GROUP], r["spec_key"]): (r["cluster_id"], r["cluster_size"])
+           for r in H.analyse(df)["clusters"].collect()}
+    assert got == want
     assert {v[1] for v in want.values()} == {8}
 
 
@@ -201,3 +192,24 @@ def test_answers_of_any_length_rename_keys(spark):
     got = {r["product_group_name"]: r for r in H.answer_renames(df).collect()}
     assert {g: r["usable"] for g, r in got.items()} == {"long": True, "number": False, "list": False, "prose": False, "after": False, "fenced": True}
     assert len(got["long"]["m"]) == 5000 and got["fenced"]["m"] == {"a": "b"}
+
+
+def _normalized(spark, specs):
+    return spark.createDataFrame([(i, "G", s, "normalized", None, None) for i, s in enumerate(specs)],
+                                 "variant_id bigint, product_group_name string, specifications string, "
+                                 "validation_status string, validation_notes string, group_description string")
+
+
+def test_a_group_of_many_keys_is_clustered(spark):
+    # 20,000 keys, two on each variant: every key misses most others, so all are in one cluster.
+    df = _normalized(spark, [json.dumps({f"k{2 * i}": "a", f"k{2 * i + 1}": "b"}) for i in range(10_000)])
+    sizes = H.analyse(df)["clusters"].groupBy("cluster_id", "cluster_size").count().collect()
+    assert [tuple(r) for r in sizes] == [(1, 20_000, 20_000)]
+
+
+def test_renaming_keeps_value_types(spark):
+    df = _normalized(spark, ['{"Size": 5, "Note": "a, b: \\"c\\"", "x": [1, true, null]}', '{"Size": 1, "x": 2, "Note": "n"}',
+                             '{"size": 7.5, "x": 1, "Note": "\\u00e9"}'])
+    got = {r["variant_id"]: r["specifications"] for r in H.harmonize(df).collect()}
+    assert got[0] == '{"Size": 5, "Note": "a, b: \\"c\\"", "x": [1, true, null]}'
+    assert got[2] == '{"Size": 7.5, "x": 1, "Note": "\\u00e9"}'

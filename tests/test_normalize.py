@@ -49,6 +49,17 @@ def test_answer_forms(spark):
     assert sorted(r[0] for r in N.unparsable_answers(answers).collect()) == [4, 5, 6]
 
 
+def test_answered_values_keep_their_types(spark):
+    answers = spark.createDataFrame([(1, None, json.dumps([
+        {"id": 1, "unit_size": 7, "specifications": {"Count": 5, "x": [1, "a:b"], "Ok": True}},
+        {"id": 2, "unit_size": "7", "specifications": '{"a":1}'},
+        {"id": 3, "specifications": {}}, {"id": 4, "specifications": ["S", "M"]}]))],
+        "batch_id bigint, answered_at timestamp, content string")
+    got = {r["id"]: (r["unit_size"], r["specifications"]) for r in N.answer_records(answers).collect()}
+    assert got == {1: (None, '{"Count": 5, "x": [1, "a:b"], "Ok": true}'), 2: ("7", '{"a":1}'), 3: (None, "{}"),
+                   4: (None, '["S", "M"]')}
+
+
 @pytest.mark.parametrize("size", [1, 7, 200])
 def test_request_batches_cover_every_record_once(spark, data_root, size):
     base = os.path.join(data_root, "odd")

@@ -3,6 +3,7 @@ parser for images and headings, json for embedded page data and model answers.""
 
 from __future__ import annotations
 
+import datetime as dt
 import html as htmllib
 import json
 import os
@@ -34,7 +35,7 @@ def _images(page_html):
     out = []
     for u in p.urls:
         u = re.sub(r"[?#].*$", "", u.strip())
-        if "/media/catalog/product/" in u and "placeholder" not in u.lower() and u not in out:
+        if "/media/catalog/product/" in u and "placeholder" not in u and u not in out:
             out.append(u)
     return out
 
@@ -155,6 +156,15 @@ def test_fallback_answers_match_json_parser(spark, data_root):
         assert got_bad == bad
 
 
+def test_an_odd_field_does_not_void_an_answer(spark):
+    content = json.dumps({"product_group_name": "G", "brand": {"name": "B"}, "image_urls": "https://i/a.jpg?w=1", "subgroups": [
+        "odd", {"subgroup_name": "S", "variants": [{"item_number": "1", "price": 2.50}, 7, {"item_number": "2", "price": None}]}]})
+    answers = spark.createDataFrame([(1, "u", dt.datetime(2026, 3, 1), content)],
+                                    "answer_id bigint, url string, answered_at timestamp, content string")
+    got = sorted((r["item_number"], r["subgroup_name"], list(r["price"]), r["image_urls"]) for r in FB.flatten_answers(answers).collect())
+    assert got == [("1", "S", ["1"], ["https://i/a.jpg"]), ("2", "S", [], ["https://i/a.jpg"])]
+
+
 def test_entities_decoded_in_text(spark):
     df = spark.createDataFrame([(1, 200, "<h1>A &amp; B &trade;</h1><div class=\"price-box\">$1,234.50</div>")],
                                "page_id bigint, status_code int, html string")

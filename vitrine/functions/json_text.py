@@ -33,3 +33,20 @@ def json_map(text: Column) -> Column:
     """JSON object text -> map<string,string> in document key order; anything else -> NULL."""
     found = strict_json(text)
     return F.when(F.ltrim(found).startswith("{"), F.from_json(found, "map<string,string>", STRICT))
+
+
+def typed_json_map(text: Column) -> Column:
+    """JSON object text -> map<string,variant>: keys in document order, values with their types."""
+    found = strict_json(text)
+    return F.from_json(F.when(F.ltrim(found).startswith("{"), found), "map<string,variant>", STRICT)
+
+
+def spaced_json(compact: Column) -> Column:
+    """Compact JSON text with a blank after each comma and colon between its values."""
+    return F.regexp_replace(compact, r'\G((?:[^",:]++|"(?:[^"\\]++|\\.)*+")*+)([,:])', "$1$2 ")
+
+
+def field_types(doc: Column, *names: str) -> Column:
+    """Struct of the JSON types of an object's fields: 'object', 'array', 'string' or another; NULL if absent."""
+    found = F.from_json(doc, ", ".join(f"`{n}` variant" for n in names))
+    return F.struct(*[F.lower(F.regexp_extract(F.schema_of_variant(found[n]), r"^\w+", 0)).alias(n) for n in names])

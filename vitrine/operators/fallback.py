@@ -2,36 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.json_text import json_list, strict_json
 from vitrine.functions.text import truncate
 from vitrine.functions.urls import strip_query
 from vitrine.session import prepare
 from vitrine.sources.tables import read_table
 
-# The extraction answer's shape. Scalars are read as text so numbers keep their digits.
-_ANSWER_SCHEMA = (
-    "product_group_name string, brand string, group_description string, image_urls array<string>, "
-    "subgroups array<struct<subgroup_name:string, variants:array<struct<item_number:string, "
-    "manufacturer_number:string, product_name:string, unit_size:string, availability:string, price:string>>>>, "
-    "_corrupt_record string"
-)
-_OPTS = {"columnNameOfCorruptRecord": "_corrupt_record"}
+# Nested values are read as text first and typed one by one, so that an odd field never voids the
+# answer. Scalars stay text, so numbers keep their digits.
+_ANSWER = "product_group_name string, brand string, group_description string, image_urls string, subgroups string"
+_SUBGROUP = "subgroup_name string, variants string"
+_VARIANT = ("item_number string, manufacturer_number string, product_name string, unit_size string, "
+            "availability string, price string")
 
 
-def _parsed(answers: DataFrame) -> DataFrame:
-    latest = answers.groupBy("url").agg(F.max_by(F.struct("answer_id", "content"), F.struct("answered_at", "answer_id")).alias("a"))
-    doc = F.from_json(F.col("a.content"), _ANSWER_SCHEMA, _OPTS)
-    ok = F.ltrim(F.col("a.content")).startswith("{") & doc.isNotNull() & doc["_corrupt_record"].isNull()
-    return latest.select("url", F.col("a.answer_id").alias("answer_id"), doc.alias("doc"), ok.alias("ok"))
+def _is_answer(content: Column) -> Column:
+    return F.coalesce(F.ltrim(strict_json(content)).startswith("{"), F.lit(False))
+
+
+def _image_list(text: Column) -> Column:
+    """Listed URLs; a lone URL counts as a list of one."""
+    lone = F.when(text.isNotNull() & (text != "") & ~text.startswith("{"), F.array(text))
+    return F.coalesce(json_list(text), lone, F.array().cast("array<string>"))
 
 
 def flatten_answers(answers: DataFrame) -> DataFrame:
-    parsed = _parsed(answers).filter("ok")
-    groups = parsed.select("answer_id", "url", "doc", F.explode(F.coalesce("doc.subgroups", F.array())).alias("sg"))
+    latest = answers.groupBy("url").agg(F.max_by(F.struct("answer_id", "content"), F.struct("answered_at", "answer_id")).alias("a"))
+    parsed = latest.filter(_is_answer(F.col("a.content"))).select(
+        "url", F.col("a.answer_id").alias("answer_id"), F.from_json("a.content", _ANSWER).alias("doc"))
+    groups = parsed.select("answer_id", "url", "doc", F.explode(json_list(F.col("doc.subgroups"))).alias("sg"))
+    groups = groups.withColumn("sg", F.from_json("sg", _SUBGROUP))
     rows = groups.select("answer_id", "url", "doc", F.col("sg.subgroup_name").alias("subgroup_name"),
-                         F.explode(F.coalesce("sg.variants", F.array())).alias("v"))
+                         F.explode(json_list(F.col("sg.variants"))).alias("v")).withColumn("v", F.from_json("v", _VARIANT))
     rows = rows.filter(F.col("v.item_number").isNotNull() & (F.col("v.item_number") != ""))
     price = F.when(F.col("v.price").isNotNull(), F.create_map(F.lit("1"), F.col("v.price"))).otherwise(
         F.create_map().cast("map<string,string>"))
@@ -42,7 +47,7 @@ def flatten_answers(answers: DataFrame) -> DataFrame:
         F.col("v.availability").alias("availability"), price.alias("price"), "subgroup_name",
         F.col("doc.product_group_name").alias("product_group_name"), F.col("doc.brand").alias("brand"),
         truncate(F.col("doc.group_description"), 200).alias("group_description"),
-        F.transform(F.coalesce("doc.image_urls", F.array().cast("array<string>")), strip_query).alias("image_urls"),
+        F.transform(_image_list(F.col("doc.image_urls")), strip_query).alias("image_urls"),
         F.lit("llm-fallback").alias("extraction_method"), F.lit("pending").alias("validation_status"))
 
 
@@ -56,9 +61,7 @@ def unparsable_fallback_answers(spark: SparkSession, base_dir: str) -> DataFrame
     """Side output: answers whose content is not a JSON object."""
     prepare(spark)
     answers = read_table(spark, base_dir, "fallback_answers", ["answer_id", "url", "answered_at", "content"])
-    doc = F.from_json(F.col("content"), _ANSWER_SCHEMA, _OPTS)
-    ok = F.ltrim(F.col("content")).startswith("{") & doc.isNotNull() & doc["_corrupt_record"].isNull()
-    return answers.filter(~ok).select("answer_id", "url")
+    return answers.filter(~_is_answer(F.col("content"))).select("answer_id", "url")
 
 
 # Reference SQL (DuckDB over the stored tables): answers whose content is not a JSON object.

@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.json_text import strict_json
+from vitrine.functions.json_text import spaced_json, strict_json, typed_json_map
 from vitrine.functions.text import strip_fences, truncate
-from vitrine.operators.export import map_json
+from vitrine.operators.export import ascii_json, map_json
 from vitrine.plans.indexing import checkpointed
 from vitrine.session import prepare
 from vitrine.sources.tables import read_table
@@ -65,79 +65,36 @@ def exclusive_pairs(lists: DataFrame, counts: DataFrame) -> DataFrame:
     return candidates.join(together, [GROUP, "key_a", "key_b"], "left_anti")
 
 
-# Groups with at most this many distinct keys are labelled inside one row per group; larger
-# vocabularies (the row grows with the square of the key count) use distributed propagation.
-IN_ROW_KEY_LIMIT = 256
+def key_clusters(lists: DataFrame, counts: DataFrame) -> DataFrame:
+    """Connected components of keys that never meet, per group with at least two keys.
 
+    cluster_id is the smallest first_pos in the component; cluster_size its number of keys.
 
-def _in_row_labels(counts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Component labels computed inside one row per group.
-
-    The group's keys and edges (bounded by its vocabulary, not by its rows) are held in one
-    row; labels start at first_pos and take the minimum over neighbours until stable.
+    Pairs that never meet are not built: their number grows with the square of a group's keys. Every
+    key starts with its first_pos as label and takes the smallest label of any key it never meets,
+    until no label changes. That key is found from the keys it does meet: with a group's keys ranked
+    by label, it has the first rank that they and the key itself leave free.
     """
-    keys = counts.groupBy(GROUP).agg(F.array_sort(F.collect_list(F.struct("first_pos", "spec_key", "n"))).alias("ks"))
-    edges = pairs.groupBy(GROUP).agg(F.collect_list(F.struct("key_a", "key_b")).alias("es"))
-    g = keys.join(edges, GROUP, "left").withColumn("es", F.coalesce("es", F.array().cast("array<struct<key_a:string,key_b:string>>")))
-    # Neighbour indices (1-based, = first_pos) of every key.
-    pos_of = F.map_from_entries(F.transform("ks", lambda k: F.struct(k["spec_key"], k["first_pos"])))
-    nbrs = F.transform("ks", lambda k: F.transform(
-        F.filter("es", lambda e: (e["key_a"] == k["spec_key"]) | (e["key_b"] == k["spec_key"])),
-        lambda e: F.element_at(pos_of, F.when(e["key_a"] == k["spec_key"], e["key_b"]).otherwise(e["key_a"]))))
-    g = g.withColumn("nbrs", nbrs)
-    init = F.transform("ks", lambda k: k["first_pos"])
-
-    def step(labels: Column, _: Column) -> Column:
-        return F.transform(F.col("nbrs"), lambda ns, i: F.array_min(F.concat(
-            F.array(F.element_at(labels, i + 1)), F.transform(ns, lambda j: F.element_at(labels, j)))))
-
-    labels = F.aggregate(F.sequence(F.lit(1), F.size("ks")), init, step)
-    g = g.withColumn("labels", labels)
-    return g.select(GROUP, F.posexplode("ks").alias("i", "k"), "labels").select(
-        GROUP, F.col("k.spec_key").alias("spec_key"), F.col("k.n").alias("n"), F.col("k.first_pos").alias("first_pos"),
-        F.element_at("labels", F.col("i") + 1).alias("cluster_id"))
-
-
-def _propagated_labels(counts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Component labels by distributed min-label propagation over the edge table.
-
-    Every key starts with its first_pos and repeatedly takes the smallest label among its
-    neighbours; the loop stops when no label changes (after as many rounds as the longest
-    shortest path in a component). Each round is a join and an aggregation on (group, key),
-    so no group is ever held in one row or task; lineage is cut every round.
-    """
-    both = pairs.select(GROUP, F.col("key_a").alias("src"), F.col("key_b").alias("dst")).unionByName(
-        pairs.select(GROUP, F.col("key_b").alias("src"), F.col("key_a").alias("dst")))
-    edges = checkpointed(both)
-    labels = checkpointed(counts.select(GROUP, "spec_key", F.col("first_pos").alias("label")))
+    size = F.count("*").over(Window.partitionBy(GROUP))
+    keys = counts.withColumn("_nk", size).filter("_nk >= 2").drop("_nk")
+    met = checkpointed(lists.select(GROUP, "keys", F.explode("keys").alias("spec_key")).select(
+        GROUP, "spec_key", F.explode("keys").alias("other")).distinct())
+    labels = keys.select(GROUP, "spec_key", F.col("first_pos").alias("label"))
+    by_label = Window.partitionBy(GROUP).orderBy("label", "spec_key")
+    by_rank = Window.partitionBy(GROUP, "spec_key").orderBy("rank")
     while True:
-        msgs = edges.join(labels.withColumnRenamed("spec_key", "src"), [GROUP, "src"]).groupBy(
-            GROUP, F.col("dst").alias("spec_key")).agg(F.min("label").alias("m"))
-        step = labels.join(msgs, [GROUP, "spec_key"], "left").select(
-            GROUP, "spec_key", F.least("label", F.coalesce("m", "label")).alias("label"),
-            F.coalesce(F.col("m") < F.col("label"), F.lit(False)).alias("changed"))
-        step = checkpointed(step)
+        ranked = checkpointed(labels.withColumn("rank", F.row_number().over(by_label)))
+        taken = met.join(ranked.select(GROUP, F.col("spec_key").alias("other"), "rank"), [GROUP, "other"])
+        free = taken.withColumn("i", F.row_number().over(by_rank)).groupBy(GROUP, "spec_key").agg(
+            (F.count_if(F.col("rank") == F.col("i")) + 1).cast("int").alias("rank"))
+        lowest = free.join(ranked.select(GROUP, "rank", F.col("label").alias("lowest")), [GROUP, "rank"])
+        step = checkpointed(ranked.join(lowest.select(GROUP, "spec_key", "lowest"), [GROUP, "spec_key"], "left").select(
+            GROUP, "spec_key", F.least("label", "lowest").alias("label"), (F.col("lowest") < F.col("label")).alias("changed")))
         labels = step.drop("changed")
         if step.filter("changed").isEmpty():
             break
-    return counts.join(labels, [GROUP, "spec_key"]).select(
-        GROUP, "spec_key", "n", "first_pos", F.col("label").alias("cluster_id"))
-
-
-def key_clusters(counts: DataFrame, pairs: DataFrame, in_row_limit: int = IN_ROW_KEY_LIMIT) -> DataFrame:
-    """Connected components of the exclusive-pair graph, per group with at least two keys.
-
-    cluster_id is the smallest first_pos in the component; cluster_size its number of keys.
-    """
-    sizes = counts.groupBy(GROUP).agg(F.count("*").alias("_nk")).filter(F.col("_nk") >= 2)
-    small = sizes.filter(F.col("_nk") <= in_row_limit).select(GROUP)
-    large = sizes.filter(F.col("_nk") > in_row_limit).select(GROUP)
-    out = _in_row_labels(counts.join(small, GROUP, "left_semi"), pairs.join(small, GROUP, "left_semi"))
-    if not large.isEmpty():
-        out = out.unionByName(_propagated_labels(counts.join(large, GROUP, "left_semi"),
-                                                 pairs.join(large, GROUP, "left_semi")))
-    size = F.count("*").over(Window.partitionBy(GROUP, "cluster_id"))
-    return out.withColumn("cluster_size", size.cast("int"))
+    out = keys.join(labels.withColumnRenamed("label", "cluster_id"), [GROUP, "spec_key"])
+    return out.withColumn("cluster_size", F.count("*").over(Window.partitionBy(GROUP, "cluster_id")).cast("int"))
 
 
 def canonical_renames(clusters: DataFrame) -> DataFrame:
@@ -149,16 +106,16 @@ def canonical_renames(clusters: DataFrame) -> DataFrame:
         GROUP, F.col("spec_key").alias("old_key"), F.col("canon").alias("new_key"))
 
 
-def analyse(df: DataFrame, in_row_limit: int = IN_ROW_KEY_LIMIT) -> dict[str, DataFrame]:
-    rows = normalized_rows(df)
-    # Distinct key lists are few (vocabulary-sized); materialising them once lets every later
-    # step (counts, pairs, clusters and the vocabulary-size check) read them without a rescan.
-    lists = checkpointed(key_lists(rows))
+def saved_key_lists(df: DataFrame) -> DataFrame:
+    """The few distinct key lists of the normalized rows, saved so that later steps don't scan the table again."""
+    return checkpointed(key_lists(normalized_rows(df)))
+
+
+def analyse(df: DataFrame) -> dict[str, DataFrame]:
+    lists = saved_key_lists(df)
     counts = key_counts(lists)
-    pairs = exclusive_pairs(lists, counts)
-    clusters = key_clusters(counts, pairs, in_row_limit)
-    return {"rows": rows, "lists": lists, "counts": counts, "pairs": pairs, "clusters": clusters,
-            "renames": canonical_renames(clusters)}
+    clusters = checkpointed(key_clusters(lists, counts))
+    return {"lists": lists, "clusters": clusters, "renames": canonical_renames(clusters)}
 
 
 def specs_json(m: Column) -> Column:
@@ -166,28 +123,28 @@ def specs_json(m: Column) -> Column:
     return map_json(m)
 
 
-def apply_renames(df: DataFrame, renames: DataFrame, source: DataFrame | None = None) -> DataFrame:
+def apply_renames(df: DataFrame, renames: DataFrame, lists: DataFrame | None = None) -> DataFrame:
     """Rename spec keys of normalized rows by (group, old_key, new_key) and mark them valid.
 
-    Collisions keep the first key's position and the later key's value. Only rows where a
-    key was renamed get new specifications text (``fixed``). The rename table is small
-    (one row per conflicting key); the join is left to adaptive execution, which broadcasts
-    it when its measured size allows and splits a skewed group otherwise.
+    Collisions keep the first key's position and the later key's value; values keep their JSON types.
+    Only rows where a key was renamed get new specifications text (``fixed``). Renames are looked up
+    once per distinct key list, and rows join with the result on their group and key list.
     """
-    maps = renames.groupBy(GROUP).agg(F.map_from_entries(F.collect_list(F.struct("old_key", "new_key"))).alias("rn"))
-    if source is not None:
-        maps = source.join(maps, GROUP, "left")
-    joined = df.join(maps, GROUP, "left")
+    lists = lists if lists is not None else key_lists(normalized_rows(df))
+    old_keys = lists.select(GROUP, "keys", F.explode("keys").alias("old_key"))
+    maps = old_keys.join(renames, [GROUP, "old_key"]).groupBy(GROUP, "keys").agg(
+        F.map_from_entries(F.collect_list(F.struct("old_key", "new_key"))).alias("rn"))
     normalized = F.col("validation_status") == "normalized"
-    specs = parsed_specs(F.col("specifications"))
-    hit = normalized & F.col("rn").isNotNull() & F.exists(F.map_keys(specs), lambda k: F.map_contains_key(F.col("rn"), k))
-    renamed = F.transform_keys(specs, lambda k, v: F.coalesce(F.col("rn")[k], k))
+    text = F.col("specifications")
+    joined = df.withColumn("keys", F.when(normalized, F.map_keys(parsed_specs(text)))).join(maps, [GROUP, "keys"], "left")
+    hit = F.col("rn").isNotNull()
+    renamed = F.transform_keys(typed_json_map(text), lambda k, v: F.coalesce(F.try_element_at(F.col("rn"), k), k))
     return joined.withColumns({
-        "specifications": F.when(hit, specs_json(renamed)).otherwise(F.col("specifications")),
-        "fixed": F.coalesce(hit, F.lit(False)),
+        "specifications": F.when(hit, ascii_json(spaced_json(F.to_json(renamed)))).otherwise(text),
+        "fixed": hit,
         "validation_notes": F.when(normalized, F.lit(None).cast("string")).otherwise(F.col("validation_notes")),
         "validation_status": F.when(normalized, F.lit("valid")).otherwise(F.col("validation_status")),
-    }).drop("rn")
+    }).drop("rn", "keys")
 
 
 def _variants(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,12 +153,13 @@ def _variants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def spec_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
-    return analyse(_variants(spark, base_dir))["counts"]
+    return key_counts(saved_key_lists(_variants(spark, base_dir)))
 
 
 def spec_key_pairs_exclusive(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
-    return analyse(_variants(spark, base_dir))["pairs"]
+    lists = saved_key_lists(_variants(spark, base_dir))
+    return exclusive_pairs(lists, key_counts(lists))
 
 
 def spec_key_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,7 +174,8 @@ def spec_key_canonical(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def harmonize(df: DataFrame) -> DataFrame:
     """The harmonisation job over a variant table: all rows, renamed where needed."""
-    return apply_renames(df, analyse(df)["renames"])
+    parts = analyse(df)
+    return apply_renames(df, parts["renames"], parts["lists"])
 
 
 def harmonize_specs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,7 +227,7 @@ def harmonize_answers(df: DataFrame, answers: DataFrame) -> DataFrame:
     renames = from_answer.unionByName(from_rule)
     source = touched.join(use_answer.withColumn("_a", F.lit(True)), GROUP, "left").select(
         GROUP, F.when(F.col("_a"), F.lit("answer")).otherwise(F.lit("rule")).alias("rename_source"))
-    return apply_renames(df, renames, source)
+    return apply_renames(df, renames, parts["lists"]).join(source, GROUP, "left")
 
 
 def harmonize_with_answers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -284,9 +243,9 @@ def conflict_report(df: DataFrame) -> DataFrame:
     The top-five window is a row_number filter, which Spark evaluates map-side as a group
     limit before the shuffle, so a huge group ships at most five rows per key and task.
     """
-    parts = analyse(df)
-    conflict = parts["clusters"].filter(F.col("cluster_size") > 1).select(GROUP, "spec_key", "cluster_id", "n")
-    values = parts["rows"].select("variant_id", GROUP, F.explode("specs").alias("spec_key", "value"))
+    rows = normalized_rows(df)
+    conflict = analyse(df)["clusters"].filter(F.col("cluster_size") > 1).select(GROUP, "spec_key", "cluster_id", "n")
+    values = rows.select("variant_id", GROUP, F.explode("specs").alias("spec_key", "value"))
     w = Window.partitionBy(GROUP, "spec_key").orderBy("variant_id")
     # The limit comes straight after the exchange it needs, so Spark also applies it on the
     # map side; only then are the rows narrowed to conflicting keys.
@@ -295,7 +254,7 @@ def conflict_report(df: DataFrame) -> DataFrame:
     samples = first5.groupBy(GROUP, "spec_key").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rn", "value"))), lambda s: s["value"]).alias("samples"))
     desc_ok = F.col("group_description").isNotNull() & (F.col("group_description") != "")
-    desc = parts["rows"].groupBy(GROUP).agg(
+    desc = rows.groupBy(GROUP).agg(
         F.min_by(F.when(desc_ok, F.col("group_description")), F.when(desc_ok, F.col("variant_id"))).alias("description"))
     return (conflict.join(samples, [GROUP, "spec_key"], "left").join(desc, GROUP, "left")
             .select(GROUP, "spec_key", "cluster_id", "n", "samples", truncate(F.col("description"), 200).alias("description")))

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.json_text import json_list
+from vitrine.functions.json_text import field_types, json_list, spaced_json, typed_json_map
 from vitrine.functions.text import strip_fences
+from vitrine.operators.export import ascii_json
 from vitrine.operators.harmonize import specs_json
 from vitrine.plans.indexing import dense_index
 from vitrine.session import prepare
@@ -72,8 +73,10 @@ def answer_records(answers: DataFrame) -> DataFrame:
     recs = answers.select("batch_id", "answered_at", F.posexplode(arr).alias("pos", "rec"))
     recs = recs.filter(F.ltrim("rec").startswith("{"))
     parsed = F.from_json("rec", _ANSWER_RECORD)
-    return recs.select(parsed["id"].alias("id"), parsed["unit_size"].alias("unit_size"),
-                       parsed["specifications"].alias("specifications"),
+    recs = recs.withColumn("types", field_types(F.col("rec"), "unit_size", "specifications"))
+    return recs.select(parsed["id"].alias("id"),
+                       F.when(F.col("types.unit_size") == "string", parsed["unit_size"]).alias("unit_size"),
+                       _specs_text(parsed["specifications"], F.col("types.specifications")).alias("specifications"),
                        F.struct("answered_at", "batch_id", "pos").alias("ord")).filter(F.col("id").isNotNull())
 
 
@@ -83,13 +86,12 @@ def unparsable_answers(answers: DataFrame) -> DataFrame:
     return answers.filter(json_list(text).isNull()).select("batch_id", "answered_at")
 
 
-def _specs_text(raw: Column) -> Column:
-    """Answered specifications -> stored text: object as JSON, string as is, empty -> '{}'."""
-    t = F.ltrim(raw)
-    as_map = F.from_json(F.when(t.startswith("{"), raw), "map<string,string>")
-    return (F.when(raw.isNull() | (raw == ""), F.lit("{}"))
-            .when(as_map.isNotNull(), F.when(F.size(as_map) == 0, F.lit("{}")).otherwise(specs_json(as_map)))
-            .otherwise(raw))
+def _specs_text(raw: Column, kind: Column) -> Column:
+    """Answered specifications -> stored text: a string as is, any other value as JSON text, its
+    values keeping their types; an empty value (nothing, '', {}, [], 0, false) -> '{}'."""
+    stored = ascii_json(spaced_json(F.coalesce(F.to_json(typed_json_map(raw)), raw)))
+    empty = raw.isNull() | (raw == "") | ((kind != "string") & F.translate(raw, " \n\t", "").isin("{}", "[]", "0", "false"))
+    return F.when(empty, "{}").when(kind == "string", raw).otherwise(stored)
 
 
 def apply_answers(df: DataFrame, answers: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def apply_answers(df: DataFrame, answers: DataFrame) -> DataFrame:
     new_unit = F.col("a.unit_size")
     return joined.withColumns({
         "unit_size": F.when(answered & new_unit.isNotNull() & (new_unit != ""), new_unit).otherwise(F.col("unit_size")),
-        "specifications": F.when(answered, _specs_text(F.col("a.specifications"))).otherwise(F.col("specifications")),
+        "specifications": F.when(answered, F.col("a.specifications")).otherwise(F.col("specifications")),
         "validation_status": F.when(pending, F.lit("normalized")).otherwise(F.col("validation_status")),
         "answered": answered,
     }).drop("a")
