@@ -38,7 +38,8 @@ def test_write_back_and_resume(spark, small_dir, scratch):
     assert all((n > 0) == (s == "tier2_complete") for s, _, n in got.values())
     assert all(e is None or len(e) <= 500 for _, e, _ in got.values())
 
-    table = spark.read.parquet(os.path.join(scratch, "run1", "variants"))
+    table_dir, events_dir = write_back.finished_runs(spark, os.path.join(scratch, "run1"))[1]
+    table = spark.read.parquet(table_dir)
     stored = decoded_catalog(spark, small_dir)
     assert table.select("item_number").distinct().count() == table.count()
     # Rows written by this run carry its time stamp and wait for normalisation.
@@ -50,14 +51,16 @@ def test_write_back_and_resume(spark, small_dir, scratch):
     same = F.to_json(F.col("f.specifications")).eqNullSafe(F.to_json(F.col("s.specifications")))
     assert joined.filter(~same).count() == 0
 
-    # Resume: with the new events appended, nothing processed is on the worklist again.
-    base2 = os.path.join(scratch, "base2")
-    _linked_copy(small_dir, base2, {"crawl_events"})
-    events = read_table(spark, small_dir, "crawl_events").unionByName(
-        spark.read.parquet(os.path.join(scratch, "run1", "job_events")))
-    events.write.parquet(os.path.join(base2, "crawl_events.parquet"))
-    again = {r["url"] for r in J.worklist(J.latest_status(J.read_events(spark, base2))).collect()}
-    assert again.isdisjoint(got)
+    # A new row never gets the id of a listing stub that the run removed.
+    before = {r["variant_id"]: r["item_number"] for r in stored.select("variant_id", "item_number").collect()}
+    assert all(before.get(r["variant_id"], r["item_number"]) == r["item_number"] for r in table.collect())
+    assert {r["url"] for r in spark.read.parquet(events_dir).collect()} == todo
+
+    # Resume: the next run finds nothing to do and leaves the table as it is.
+    again = write_back.write_back(spark, small_dir, os.path.join(scratch, "run1"), run_ts=RUN_TS + dt.timedelta(1))
+    assert again.count() == 0
+    second = spark.read.parquet(write_back.finished_runs(spark, os.path.join(scratch, "run1"))[2][0])
+    assert _table(second) == _table(table)
 
 
 def _table(df):

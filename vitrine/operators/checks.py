@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.operators.jobs import apply_status_changes, insert_ignore, latest_status, read_events
 from vitrine.operators.pages import fetch_outcomes, read_pages
 from vitrine.operators.product import explode_rows, extract_latest, extract_pages
+from vitrine.plans.indexing import checkpointed
 from vitrine.session import prepare
 from vitrine.sources.sitemap import category_jobs, locs, parse_sitemaps, DEFAULT_TARGETS
 from vitrine.sources.tables import read_table
@@ -28,7 +29,7 @@ def job_status_update(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     base = latest_status(read_events(spark, base_dir))
     per_page = extract_pages(read_pages(spark, base_dir))
-    changes = fetch_outcomes(per_page).join(per_page.select("page_id", "fetched_at"), "page_id").select(
+    changes = fetch_outcomes(per_page).select(
         "url", "status", "error", F.col("fetched_at").alias("changed_at"), F.struct("fetched_at", "page_id").alias("order"))
     return apply_status_changes(base, changes)
 
@@ -54,8 +55,10 @@ def known_pages_check(spark: SparkSession, base_dir: str) -> DataFrame:
     expected = stored.select("product_group_url", *[F.col(c) for c in CHECKED_FIELDS if c != "price"],
                              price_key(F.from_json("price", "map<string,string>")).alias("price"))
     known = expected.select("product_group_url").distinct()
-    pages = read_pages(spark, base_dir).join(known.withColumnRenamed("product_group_url", "url"), "url", "left_semi")
-    got = explode_rows(extract_latest(pages).filter(F.col("status_code") == 200)).select(
+    # Pages are parsed where they are read; the few rows of known pages are saved for the comparisons below.
+    latest = extract_latest(read_pages(spark, base_dir), read_pages(spark, base_dir, ["page_id", "url", "fetched_at"]))
+    latest = latest.join(known.withColumnRenamed("product_group_url", "url"), "url", "left_semi")
+    got = checkpointed(explode_rows(latest.filter(F.col("status_code") == 200))).select(
         "product_group_url", *[F.col(c) for c in CHECKED_FIELDS if c != "price"], price_key(F.col("price")).alias("price"))
     missing = expected.exceptAll(got).groupBy("product_group_url").agg(F.count("*").alias("missing"))
     extra = got.exceptAll(expected).groupBy("product_group_url").agg(F.count("*").alias("extra"))

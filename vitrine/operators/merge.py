@@ -65,12 +65,14 @@ def variant_write_fold(spark: SparkSession, base_dir: str) -> DataFrame:
     return fold_writes(writes).drop("first_write_id")
 
 
-def upsert(stored: DataFrame, folded: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def upsert(stored: DataFrame, folded: DataFrame, columns: list[str] | None = None,
+           used_ids: DataFrame | None = None) -> DataFrame:
     """Merge net writes into a decoded variant table keyed on item_number.
 
     Present columns overwrite, others keep the stored value; ``specifications`` and
     ``validation_notes`` are never written. New keys start from an empty row and get ids
-    above the stored maximum, in order of their first write.
+    above the stored maximum, in order of their first write. ``used_ids`` (variant_id) names ids
+    to stay above where rows were removed from ``stored``, so that no id ever names another row.
     """
     columns = columns or VALUE_COLUMNS
     s = stored.select(*[F.col(c).alias(f"s_{c}") if c != "item_number" else F.col(c) for c in MERGED_COLUMNS])
@@ -94,7 +96,7 @@ def upsert(stored: DataFrame, folded: DataFrame, columns: list[str] | None = Non
     # New keys are numbered from the written keys alone (one small row each), so the merge
     # itself runs once; the ids join back on item_number, the partitioning the merge has.
     new_keys = w.select("item_number", "first_write_id").join(stored.select("item_number"), "item_number", "left_anti")
-    top = stored.agg(F.coalesce(F.max("variant_id"), F.lit(0)).alias("_top"))
+    top = (used_ids if used_ids is not None else stored).agg(F.coalesce(F.max("variant_id"), F.lit(0)).alias("_top"))
     numbered = dense_index(new_keys, [F.col("first_write_id"), F.col("item_number")], "_idx")
     # ``top`` is a single-row aggregate: the join on a constant key is a one-row broadcast.
     numbered = numbered.withColumn("_k", F.lit(1)).join(F.broadcast(top.withColumn("_k", F.lit(1))), "_k")

@@ -67,12 +67,12 @@ def fetch_outcomes(per_page: DataFrame) -> DataFrame:
     error = (F.when(code == 404, None).when(code != 200, F.concat(F.lit("HTTP "), code.cast("string")))
              .when(n > 0, None).otherwise(F.lit("No variants extracted")))
     return per_page.select("page_id", "url", status.alias("status"), error.alias("error"),
-                           F.when(code == 200, n).otherwise(F.lit(0).cast("long")).alias("variants"))
+                           F.when(code == 200, n).otherwise(F.lit(0).cast("long")).alias("variants"), "fetched_at")
 
 
 def product_page_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
-    return fetch_outcomes(extract_pages(read_pages(spark, base_dir)))
+    return fetch_outcomes(extract_pages(read_pages(spark, base_dir))).drop("fetched_at")
 
 
 def product_group_attributes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -99,8 +99,8 @@ def full_run(spark: SparkSession, base_dir: str, run_dir: str, targets: list[str
     # 3. Product pages of the worklist -> variant rows; jobs complete or fail.
     def extracted() -> DataFrame:
         todo = worklist(jobs).select("url")
-        pages = spread(read_table(spark, base_dir, "product_pages", PAGE_COLUMNS)).join(todo, "url", "left_semi")
-        return extract_latest(pages)
+        pages = read_table(spark, base_dir, "product_pages", PAGE_COLUMNS)
+        return extract_latest(spread(pages), pages).join(todo, "url", "left_semi")
 
     per_page = _stage(spark, f"{run_dir}/pages_extracted", extracted)
 
@@ -114,7 +114,8 @@ def full_run(spark: SparkSession, base_dir: str, run_dir: str, targets: list[str
                              F.col("donor").alias("category_hierarchy"), present.alias("present"),
                              F.struct("fetched_at", "page_id", "pos").alias("ord"))
         cols = EXTRACTED_COLUMNS + ["category_hierarchy"]
-        return upsert(drop_stubs(catalog, writes.select("product_group_url")), fold_writes(writes, "ord", cols), cols)
+        return upsert(drop_stubs(catalog, writes.select("product_group_url")), fold_writes(writes, "ord", cols), cols,
+                      catalog.select("variant_id"))
 
     catalog = _stage(spark, f"{run_dir}/catalog_extracted", catalog_with_pages)
     outcomes = fetch_outcomes(per_page)

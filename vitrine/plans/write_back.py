@@ -1,7 +1,8 @@
 """The product extraction job: worklist pages -> variant table and job states.
 
-Restartable: URLs already tier2_complete or tier2_failed are not on the worklist, so a
-rerun after a failure continues with the URLs still open.
+Restartable: each run adds a version of the variant table and the events of the URLs it processed
+to the job's folder. The next run with that folder starts from both, so URLs already
+tier2_complete or tier2_failed are not processed again.
 """
 
 from __future__ import annotations
@@ -11,35 +12,57 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators.export import list_json
 from vitrine.operators.jobs import ERROR_LIMIT, latest_status, read_events, worklist
 from vitrine.operators.merge import MERGED_COLUMNS, decoded_catalog, donor_paths, drop_stubs, fold_writes, upsert
 from vitrine.operators.pages import fetch_outcomes
 from vitrine.operators.product import PAGE_COLUMNS, extract_latest
+from vitrine.plans.attempts import committed_parts, new_attempt
 from vitrine.plans.indexing import dense_index
 from vitrine.session import new_work_dir, prepare
 from vitrine.sources.tables import read_table, spread
-from vitrine.sources.variants import read_variants
 from vitrine.streaming.upsert import EXTRACTED_COLUMNS
 
 
+def finished_runs(spark: SparkSession, out_dir: str) -> dict[int, tuple[str, str]]:
+    """Per run that wrote all it had to: the folders of its variant table and of its events."""
+    tables = committed_parts(spark, f"{out_dir}/variants", "run")
+    events = committed_parts(spark, f"{out_dir}/job_events", "run")
+    return {n: (tables[n], events[n]) for n in sorted(tables.keys() & events.keys())}
+
+
 def write_back(spark: SparkSession, base_dir: str, out_dir: str, run_ts: dt.datetime | None = None,
                max_jobs: int = 0) -> DataFrame:
-    """Process the worklist; write ``out_dir/variants`` and ``out_dir/job_events``.
+    """Process the worklist; add a version to ``out_dir/variants`` and events to ``out_dir/job_events``.
 
     Returns one row per processed URL: url, status, error, rows_upserted.
     """
     prepare(spark)
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stamp = F.lit(run_ts).cast("timestamp")
+    before = finished_runs(spark, out_dir)
+    # A run that was lost half-way keeps its number; it is never read.
+    run = f"run={max([0, *committed_parts(spark, f'{out_dir}/variants', 'run')]) + 1}"
     events = read_events(spark, base_dir)
+    stored = decoded_catalog(spark, base_dir).select(*MERGED_COLUMNS)
+    used_ids = stored.select("variant_id")
+    if before:
+        tables, event_dirs = zip(*before.values())
+        events = events.unionByName(spark.read.parquet(*event_dirs), allowMissingColumns=True)
+        stored = spark.read.parquet(tables[-1])
+        # Rows that earlier runs removed are still in the versions before.
+        used_ids = used_ids.unionByName(spark.read.parquet(*tables).select("variant_id"))
     state = latest_status(events)
     todo = worklist(state, max_jobs).select("url")
-    pages = spread(read_table(spark, base_dir, "product_pages", PAGE_COLUMNS)).join(todo, "url", "left_semi")
-    per_page = extract_latest(pages)
+    # Pages are parsed where they are read; only the extracted rows meet the worklist, and are saved once.
+    pages = read_table(spark, base_dir, "product_pages", PAGE_COLUMNS)
+    extracted = new_attempt(f"{out_dir}/extracted/{run}")
+    extract_latest(spread(pages), pages).join(todo, "url", "left_semi").write.parquet(extracted)
+    per_page = spark.read.parquet(extracted)
     outcome = fetch_outcomes(per_page)
 
-    stored = read_variants(spark, base_dir)
-    donors = donor_paths(stored.select("variant_id", "product_group_url", "category_hierarchy"))
+    donors = donor_paths(stored.select("variant_id", "product_group_url",
+                                       list_json(F.col("category_hierarchy")).alias("category_hierarchy")))
     rows = per_page.filter(F.col("status_code") == 200).select(
         "page_id", "fetched_at", F.posexplode("rows").alias("pos", "v"))
     rows = rows.select("page_id", "fetched_at", "pos", "v.*").join(donors, "product_group_url", "left")
@@ -51,9 +74,9 @@ def write_back(spark: SparkSession, base_dir: str, out_dir: str, run_ts: dt.date
         F.col("donor").alias("category_hierarchy"), present.alias("present"),
         F.struct("fetched_at", "page_id", "pos").alias("ord"))
     columns = EXTRACTED_COLUMNS + ["category_hierarchy"]
-    table = drop_stubs(decoded_catalog(spark, base_dir).select(*MERGED_COLUMNS), writes.select("product_group_url"))
-    merged = upsert(table, fold_writes(writes, order="ord", columns=columns), columns=columns)
-    merged.write.parquet(f"{out_dir}/variants")
+    table = drop_stubs(stored, writes.select("product_group_url"))
+    merged = upsert(table, fold_writes(writes, order="ord", columns=columns), columns, used_ids)
+    merged.write.parquet(new_attempt(f"{out_dir}/variants/{run}"))
 
     done = outcome.select(
         "url",
@@ -64,11 +87,11 @@ def write_back(spark: SparkSession, base_dir: str, out_dir: str, run_ts: dt.date
     top = events.agg(F.coalesce(F.max("event_id"), F.lit(0)).alias("_top")).withColumn("_k", F.lit(1))
     new_events = dense_index(done.join(state.select("url", "job_type", "category_slug"), "url", "left"),
                              [F.col("url")], "_i").withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k")
+    added = new_attempt(f"{out_dir}/job_events/{run}")
     new_events.select((F.col("_top") + F.col("_i")).alias("event_id"), "url",
                       F.coalesce("job_type", F.lit("product")).alias("job_type"), "status", "category_slug",
-                      F.col("error").alias("error_msg"), stamp.alias("event_ts")).write.parquet(
-        f"{out_dir}/job_events")
-    return spark.read.parquet(f"{out_dir}/job_events").select(
+                      F.col("error").alias("error_msg"), stamp.alias("event_ts")).write.parquet(added)
+    return spark.read.parquet(added).select(
         "url", "status", F.col("error_msg").alias("error")).join(done.select("url", "rows_upserted"), "url")
 
 
