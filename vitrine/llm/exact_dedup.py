@@ -71,7 +71,7 @@ def exact_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts.join(shared, "digest").write.parquet(f"{work}/hits")
     hits = spark.read.parquet(f"{work}/hits")
     stays = hits.filter(F.col("id").eqNullSafe(F.col("keep.id")) & (F.octet_length("text") == F.col("keep.bytes")))
-    stays = stays.groupBy("digest").agg(F.min("text").alias("stays"))
+    stays = checkpointed(stays.groupBy("digest").agg(F.min("text").alias("stays")))
     compared = hits.select("id", "digest", "text").join(stays, "digest", "left")
     other = F.when(~F.col("text").eqNullSafe(F.col("stays")), F.col("text"))
     compared = checkpointed(compared.select("id", "digest", other.alias("other")))
