@@ -77,6 +77,7 @@ def exact_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     compared = checkpointed(compared.select("id", "digest", other.alias("other")))
     same = F.struct("digest", "other")
     groups = compared.groupBy(same.alias("same")).agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = checkpointed(groups)
     found = compared.withColumn("same", same).join(groups, "same").select("id", "digest", "keep_id", "group_size")
     single = rows.join(shared, "digest", "left_anti").select("id", "digest", F.col("id").alias("keep_id"),
                                                              F.lit(1).cast("long").alias("group_size"))
