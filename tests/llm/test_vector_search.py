@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 from vitrine.llm import hard_negatives, scoring, top_k
 
 
+@pytest.fixture(autouse=True)
+def many_tasks(spark):
+    """Small tables would otherwise end up in one task, where any dealing of blocks works."""
+    names = [f"spark.sql.adaptive.{name}" for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")]
+    for name in names:
+        spark.conf.set(name, "1b")
+    yield
+    for name in names:
+        spark.conf.unset(name)
+
+
 def _vectors():
     rng = np.random.default_rng(3)
     base = rng.normal(size=(12, 8))

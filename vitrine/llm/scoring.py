@@ -55,7 +55,8 @@ def meet(queries: DataFrame, rows: DataFrame, compare: Callable[[pa.Table, pa.Ta
     cuts = pieces(queries, QUERIES, "queries").join(pieces(rows, ROWS, "rows"), "cell")
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
-        block = (F.pmod(F.xxhash64("id"), own).alias(f"{own}_piece"), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_piece"))
+        # Both sides name a block by numbers of one type, or they would be dealt to different tasks.
+        block = (F.pmod(F.xxhash64("id"), own).cast("int").alias(f"{own}_piece"), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_piece"))
         # Named anew, since queries and rows may come from one table.
         return df.join(cuts, "cell").select(*[F.col(c).alias(c) for c in df.columns], *block).groupBy("cell", "queries_piece", "rows_piece")
 
