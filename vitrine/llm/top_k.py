@@ -26,8 +26,8 @@ from vitrine.sources.tables import read_table
 PIVOTS = 32
 #: Rows that the pivots are chosen from. Pivots only decide how much work a search takes, never its result.
 PIVOT_SAMPLE = 1024
-#: What rounding may take from a bound, as a share of the squared lengths.
-SLACK = 1e-9
+#: What rounding the distances to single precision may take from a bound, as a share of the squared lengths.
+SLACK = 1e-5
 FOUND = "query_id long, id long, score long"
 
 
@@ -55,23 +55,37 @@ def best_of_block(query: np.ndarray, spots: np.ndarray, least: float, ids: np.nd
                   k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the ``k`` best rows that score at least ``least``; ties go to the smaller id.
 
-    ``spots`` and ``table`` are the distances of the query and of the rows to the pivots; the first pivot is
-    the zero vector, so its column holds the lengths.
+    ``spots`` and ``table`` hold the distances of the query and of the rows to each pivot; the first pivot is
+    the zero vector, so its distances are the lengths.
     """
-    apart = np.abs(table - spots).max(axis=1)
-    squares = table[:, 0] ** 2 + spots[0] ** 2
+    apart = np.abs(table - spots[:, None]).max(axis=0)
+    squares = table[0] ** 2 + spots[0] ** 2
     bound = (squares - apart ** 2) / 2 + SLACK * squares + SLACK
-    order = np.argsort(-bound, kind="stable")
-    bound = bound[order]
-    found, scores, at, step = np.empty(0, dtype=np.int64), np.empty(0), 0, 4 * k
-    while at < len(order) and bound[at] >= least:
-        some = order[at:at + step]
-        found, scores = np.append(found, ids[some]), np.append(scores, vectors[some] @ query)
+    found, scores = np.empty(0, dtype=np.int64), np.empty(0)
+
+    def score(rows: np.ndarray) -> None:
+        nonlocal found, scores, least
+        # Picking many rows out takes longer than scoring all of them where they lie.
+        new = vectors[rows] @ query if len(rows) < len(vectors) / 16 else (vectors @ query)[rows]
+        reached = new >= least
+        found, scores = np.append(found, ids[rows[reached]]), np.append(scores, new[reached])
         keep = np.lexsort((found, -scores))[:k]
         found, scores = found[keep], scores[keep]
         if len(scores) == k:
             least = max(least, scores[-1])
-        at, step = at + step, 2 * step
+
+    first = np.argpartition(-bound, 4 * k)[:4 * k] if len(bound) > 4 * k else np.arange(len(bound))
+    score(first)
+    bound[first] = np.nan  # reaches nothing any more
+    left, step = np.flatnonzero(bound >= least), 8 * k
+    if len(left) < len(vectors) / 4:
+        left = left[np.argsort(-bound[left])]
+    else:  # the bounds tell too little apart to go by their order
+        step = len(left)
+    for at in range(0, len(left), max(step, 1)):
+        if bound[left[at]] < least:
+            break
+        score(left[at:at + step])
     return found[scores >= least], scores[scores >= least]
 
 
@@ -106,6 +120,7 @@ def top_products(rows: DataFrame, is_query, k: int, scale: int) -> DataFrame:
         own, ids = queries["id"].to_numpy(), others["id"].to_numpy()
         wanted, vectors = whole(queries["vector"], size, scale), whole(others["vector"], size, scale)
         spots, near = (_numbers(t["spots"].combine_chunks(), len(pivots)) for t in (queries, others))
+        spots, near = spots.astype(np.float32), np.ascontiguousarray(near.T, dtype=np.float32)
         out = [[np.empty(0)] for _ in range(3)]
         for i, least in enumerate(queries["least"].to_numpy()):
             # The query itself may be one of the rows, hence one more.
