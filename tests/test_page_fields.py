@@ -12,6 +12,7 @@ from html.parser import HTMLParser
 
 import pytest
 
+from vitrine.functions import markup as M
 from vitrine.operators import fallback as FB
 from vitrine.operators import pages as PG
 from vitrine.sources.tables import read_table
@@ -118,42 +119,34 @@ def test_group_name_matches_html_parser(spark, pages):
     assert got == want
 
 
-def test_fallback_answers_match_json_parser(spark, data_root):
-    for folder in ("sf0.001", "odd"):
-        base = os.path.join(data_root, folder)
-        answers = [r.asDict() for r in read_table(spark, base, "fallback_answers").collect()]
-        latest = {}
-        for a in sorted(answers, key=lambda a: (a["answered_at"], a["answer_id"])):
-            latest[a["url"]] = a
-        want, bad = {}, set()
-        for a in latest.values():
-            try:
-                d = json.loads(a["content"])
-            except ValueError:
-                d = None
-            if not isinstance(d, dict):
-                continue
-            for sg in d.get("subgroups") or []:
-                for v in sg.get("variants") or []:
-                    if not v.get("item_number"):
-                        continue
-                    want[(a["answer_id"], v["item_number"])] = (
-                        v.get("product_name") or v["item_number"], sg.get("subgroup_name"),
-                        {} if v.get("price") is None else {"1": str(v["price"])}, d.get("brand"),
-                        [re.sub(r"[?#].*$", "", u) for u in d.get("image_urls") or []])
-        got = {(r["answer_id"], r["item_number"]): (r["product_name"], r["subgroup_name"], r["price"], r["brand"],
-                                                    r["image_urls"])
-               for r in FB.fallback_answer_flatten(spark, base).collect()}
-        assert got == want
-        for a in answers:
-            try:
-                ok = isinstance(json.loads(a["content"]), dict)
-            except ValueError:
-                ok = False
-            if not ok:
-                bad.add(a["answer_id"])
-        got_bad = {r["answer_id"] for r in FB.unparsable_fallback_answers(spark, base).collect()}
-        assert got_bad == bad
+def test_fallback_answers_built(spark):
+    # Made-up model answers: a nested one, an older one for the same page, one cut off and one that is no object.
+    full = {"product_group_name": "Gloves", "brand": "Acme", "image_urls": ["https://i/a.jpg?w=1", "https://i/b.jpg#x"], "subgroups": [
+        {"subgroup_name": "Small", "variants": [{"item_number": "S-1", "product_name": "Glove S", "price": 10.5}, {"item_number": ""}]},
+        {"subgroup_name": None, "variants": [{"item_number": "L-1", "product_name": "", "price": None}]}, {"subgroup_name": "none"}]}
+    old = {"subgroups": [{"variants": [{"item_number": "old"}]}]}
+    day = [dt.datetime(2026, 3, d) for d in (1, 2)]
+    rows = [(1, "u1", day[0], json.dumps(old)), (2, "u1", day[1], json.dumps(full)), (3, "u2", day[0], json.dumps(full)[:80]),
+            (4, "u3", day[0], "[1]")]
+    answers = spark.createDataFrame(rows, "answer_id bigint, url string, answered_at timestamp, content string")
+    got = [(r["answer_id"], r["item_number"], r["product_name"], r["subgroup_name"], r["price"], r["brand"], r["image_urls"])
+           for r in FB.flatten_answers(answers).collect()]
+    images = ["https://i/a.jpg", "https://i/b.jpg"]
+    assert sorted(got) == [(2, "L-1", "L-1", None, {}, "Acme", images), (2, "S-1", "Glove S", "Small", {"1": "10.5"}, "Acme", images)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_unparsable_answers_match_json_parser(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    want = {r["answer_id"] for r in read_table(spark, base, "fallback_answers").collect() if not _parses_as_object(r["content"])}
+    assert {r["answer_id"] for r in FB.unparsable_fallback_answers(spark, base).collect()} == want
+
+
+def _parses_as_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
 
 
 def test_an_odd_field_does_not_void_an_answer(spark):
@@ -166,13 +159,40 @@ def test_an_odd_field_does_not_void_an_answer(spark):
 
 
 def test_entities_decoded_in_text(spark):
-    df = spark.createDataFrame([(1, 200, "<h1>A &amp; B &trade;</h1><div class=\"price-box\">$1,234.50</div>")],
-                               "page_id bigint, status_code int, html string")
-    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("<h1>A &amp; B &trade;</h1><div class=\"price-box\">$1,234.50</div>",), (None,)], "html string")
+    got = [r["f"] for r in df.select(M.page_fields(df["html"], "group_name", "from_price").alias("f")).collect()]
+    assert tuple(got[0]) == (htmllib.unescape("A &amp; B &trade;"), "1234.50") and got[1] is None
+
+
+def _options(spark, html):
+    page = spark.createDataFrame([(1, "https://s/p.html", 200, html)], "page_id bigint, url string, status_code int, html string")
+    return {r["item_number"]: r.asDict() for r in PG.option_tables(page).collect()}
 
-    from vitrine.functions import markup as M
-    row = df.select(M.group_name(F.col("html")), M.from_price(F.col("html"))).first()
-    assert (row[0], row[1]) == (htmllib.unescape("A &amp; B &trade;"), "1234.50")
+
+def test_captions_of_option_tables(spark):
+    captions = {"Item #": "item_number", " PRODUCT NAME ": "product_name", "Mfr #": "manufacturer_number", "Unit": "unit_size",
+                "Availability": "availability", "Price": "price"}
+    heads = "".join(f"<th>{c}</th>" for c in ["Note", *captions])
+    cells = "".join(f"<td>{c}</td>" for c in ["x", "I-1", "Name", "M-1", "box", "In Stock", "$2.00"])
+    assert _options(spark, f"<table><tr>{heads}</tr><tr>{cells}</tr></table>")["I-1"] == {
+        "page_id": 1, "product_group_url": "https://s/p.html", "table_no": 0, "row_no": 0, "subgroup_name": None, "item_number": "I-1",
+        "product_name": "Name", "manufacturer_number": "M-1", "unit_size": "box", "availability": "In Stock", "price": {"1": "2.00"}}
+
+
+def test_price_cells_hold_tables_of_their_own(spark):
+    tiers = "<table><tr><th>Qty</th><th>Price</th></tr><tr><td>Qty 1</td><td>$9.00</td></tr><tr><td>12+</td><td>$1,008.00</td></tr></table>"
+    html = ("<table><tr><th>Item #</th><th>Product Name</th><th>Price</th></tr>"
+            f"<tr><td>A<td>Glove A<td>{tiers}</tr><tr><td>B</td><td>Glove B</td><td>$3.00</td></tr></table>")
+    got = _options(spark, html)
+    assert {k: r["price"] for k, r in got.items()} == {"A": {"1": "9.00", "12": "1008.00"}, "B": {"1": "3.00"}}
+
+
+def test_grids_of_blocks_are_option_tables(spark):
+    row = "<div class='row'><span>{0}</span><span><a>Glove {0}</a> new</span><span>In Stock</span><span>$5.00</span></div>"
+    html = f"<h3>Sizes</h3><div class='products-grid wide'>{row.format('S')}{row.format('M')}</div>"
+    got = _options(spark, html)
+    assert {k: (r["product_name"], r["availability"], r["price"], r["subgroup_name"]) for k, r in got.items()} == {
+        k: (f"Glove {k}", "In Stock", {"1": "5.00"}, "Sizes") for k in ("S", "M")}
 
 
 def test_option_tables_built_page(spark):
@@ -252,6 +272,13 @@ def test_price_tier_changes_match_python(spark, data_root, folder):
     assert got == want
 
 
+def test_noise_blocks_are_left_out_whole(spark):
+    html = ("<body><div><h3>Customer Reviews</h3><div>great</div><div>again</div></div><p>kept</p><svg><text>icon</text></svg>"
+            "<section><p>intro</p><h2>Reviews</h2></section></body>")
+    df = spark.createDataFrame([(html,)], "html string")
+    assert df.select(PG.clean_text(df["html"])).first()[0] == "kept\nintro\nReviews"
+
+
 def test_page_text_clean_built_page(spark):
     # A made-up page: furniture, a review block and a related-products block are dropped.
     page = ("<html><head><style>.a{}</style><script>var x = 1;</script></head><body>"

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions import markup as M
-from vitrine.functions.elements import without_comments
 from vitrine.operators import pages as PG
 from vitrine.operators import product as PR
 
@@ -184,8 +183,32 @@ def test_group_fields_read_whole_elements(spark):
             "<img src='https://i/media/catalog/product/a.jpg?x=1'><img data-src=https://i/media/catalog/product/Placeholder-set.jpg>"
             "<img src='https://i/media/catalog/product/b.jpg?placeholder'>"
             "<!-- <img src='https://i/media/catalog/product/hidden.jpg'> -->")
-    page = spark.createDataFrame([(html,)], "html string").select(without_comments(F.col("html")).alias("h"))
-    h = F.col("h")
-    got = page.select(M.brand(h), M.description(h), M.from_price(h), M.image_urls(h)).first()
+    page = spark.createDataFrame([(html,)], "html string")
+    got = page.select(M.page_fields(F.col("html"), "brand", "description", "from_price", "image_urls")).first()[0]
     assert tuple(got) == (None, "First part.Second part.", "1250.00", [
         "https://i/media/catalog/product/a.jpg", "https://i/media/catalog/product/Placeholder-set.jpg"])
+
+
+def _items(spark, html):
+    return [(r["item_number"], r["product_name"], r["price"]) for r in PR.explode_rows(_one_page(spark, html)).collect()]
+
+
+def test_tags_end_at_their_own_bracket(spark):
+    # Script attributes of made-up pages, with a '>' before and after the attributes that matter.
+    row = ("<div x-show=\"qty > 0\" class=\"grouped-items\"><span x-if='a > b' data-attr=\"Item #\">G-1</span>"
+           "<span data-attr=\"Product Name\" title=\"a > b\">Glove</span><span data-attr='Price'>$2.00</span></div>")
+    made_up = "<script>var row = '<div class=\"grouped-items\"><span data-attr=\"Item #\">no</span></div>';</script>"
+    assert _items(spark, made_up + row + "<p title='open>text</p>") == [("G-1", "Glove", {"1": "2.00"})]
+
+
+def test_one_odd_entry_does_not_void_the_others(spark):
+    doc = LIVE_DOC | {"variants_raw": ["text", 3, None, {"Item #": "L-1", "Price": "$1.00"}, ["x"], {"Item #": "L-2"}]}
+    assert _items(spark, _live(doc)) == [("L-1", "L-1", {"1": "1.00"}), ("L-2", "L-2", {})]
+
+
+def test_page_data_counts_only_as_json(spark):
+    markup = _panel(MARKUP_ROWS[:1])
+    for text in ("{'variants_raw': []}", json.dumps(LIVE_DOC) + " trailing", "[1]"):
+        assert [r[0] for r in _items(spark, f"{markup}<!-- LIVE_DOM_DATA: {text} -->")] == ["A-1"]
+    # Data that names neither variants nor a price says that there is nothing to order.
+    assert _items(spark, f"{markup}<!-- LIVE_DOM_DATA: {{}} -->") == []

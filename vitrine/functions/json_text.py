@@ -41,6 +41,15 @@ def typed_json_map(text: Column) -> Column:
     return F.from_json(F.when(F.ltrim(found).startswith("{"), found), "map<string,variant>", STRICT)
 
 
+def json_objects(listed: Column) -> Column:
+    """JSON array text -> array<string> with NULL for every item that is no object; NULL for other text.
+
+    Items are told apart by type, since a string can hold the text of an object.
+    """
+    types = F.transform(F.from_json(listed, "array<variant>", STRICT), F.schema_of_variant)
+    return F.zip_with(F.from_json(listed, "array<string>", STRICT), types, lambda item, kind: F.when(kind.startswith("OBJECT"), item))
+
+
 def spaced_json(compact: Column) -> Column:
     """Compact JSON text with a blank after each comma and colon between its values."""
     return F.regexp_replace(compact, r'\G((?:[^",:]++|"(?:[^"\\]++|\\.)*+")*+)([,:])', "$1$2 ")

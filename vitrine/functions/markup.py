@@ -1,140 +1,158 @@
-"""Expressions that read the fields of product pages from their markup.
+"""The fields of product pages, read from their markup.
 
-Functions take html without comments (``elements.without_comments``). Values used more than once
-are bound with ``let``, so that each is computed once per page, row or cell.
+``page_fields`` cuts each page once, in Arrow batches where the pages lie, and reads all wanted fields from
+its elements. What the texts mean (price tiers, missing values) is decided by Spark's own expressions.
 """
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from vitrine.functions import price as P
-from vitrine.functions.elements import (ANY, attribute, elements, first_element, has_attribute, has_class,
-                                        start_tag)
-from vitrine.functions.text import (element_lines, first_line, html_unescape, let, null_if_empty, strip_tags,
-                                    strip_ws, truncate)
-from vitrine.functions.urls import strip_query
-
-_TITLE = r"(?is)<title[^>]*>(.*?)</title>"
-_H1 = r"(?is)<h1\b[^>]*>(.*?)</h1>"
-_BLOCK = "div|p|section"
-# Product description blocks, tried in this order; the first with more than 10 characters wins.
-_DESCRIPTION_BLOCKS = [
-    start_tag(_BLOCK, has_class("product-description")),
-    start_tag(_BLOCK, has_attribute("itemprop", "description")),
-    start_tag(_BLOCK, has_attribute("id", "description")),
-    start_tag(_BLOCK, has_attribute("class", "product attribute description")),
-]
-_NUMBER = r"(\d[\d,]*\.?\d*)"
-_IMG_TAG = r"(?is)<img\b[^>]*>"
-_IMG_SRC = r"""(?is)\s(?:src|data-src)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+from vitrine.functions.page_tree import Element, Page
+
 PRODUCT_IMAGE_PATH = "/media/catalog/product/"
+_NUMBER = re.compile(r"\d[\d,]*\.?\d*")
+#: Product description blocks, tried in this order; the first with more than 10 characters wins.
+_DESCRIPTION_BLOCKS = (
+    lambda e: e.has_class("product-description"),
+    lambda e: e.attribute("itemprop") == "description",
+    lambda e: e.attribute("id") == "description",
+    lambda e: e.attribute("class") == "product attribute description",
+)
 
 
-def group_name(html: Column) -> Column:
+def group_name(page: Page) -> str:
     """Text of the first h1, else the <title> part before the first '|', else ''."""
-    title = strip_ws(F.split_part(strip_tags(F.regexp_extract(html, _TITLE, 1)), F.lit("|"), F.lit(1)))
-    return F.when(html.rlike(r"(?i)<h1\b"), strip_tags(F.regexp_extract(html, _H1, 1))).otherwise(title)
+    heading = page.first(lambda e: e.name == "h1")
+    if heading:
+        return page.text(heading)
+    title = page.first(lambda e: e.name == "title")
+    return page.text(title).split("|")[0].strip() if title else ""
 
 
-def brand(html: Column) -> Column:
-    """Text of the link in the brand block, preferring its itemprop=name child; NULL when empty."""
-    block = first_element(html, start_tag(ANY, has_class("pdp-brand-review")))
-    link = first_element(block, start_tag("a"))
-    return let(link, lambda a: null_if_empty(strip_tags(F.coalesce(
-        first_element(a, start_tag(ANY, has_attribute("itemprop", "name"))), a))))
+def brand(page: Page) -> str | None:
+    """Text of the link in the brand block, preferring its itemprop=name child; None when empty."""
+    link = page.first(lambda e: e.name == "a" and e.around(lambda o: o.has_class("pdp-brand-review")))
+    if link is None:
+        return None
+    return page.text(page.first(lambda e: e.attribute("itemprop") == "name", link) or link) or None
 
 
-def description(html: Column) -> Column:
+def description(page: Page) -> str | None:
     """First description block whose text is longer than 10 characters, cut to 2000."""
-    texts = F.array(*[strip_tags(first_element(html, block)) for block in _DESCRIPTION_BLOCKS])
-    return truncate(F.get(F.filter(texts, lambda t: F.length(t) > 10), 0), 2000)
+    blocks = [e for e in page.elements if e.name in ("div", "p", "section")]
+    for test in _DESCRIPTION_BLOCKS:
+        block = next(filter(test, blocks), None)
+        if block and len(text := page.text(block)) > 10:
+            return text[:2000]
+    return None
 
 
-def from_price(html: Column) -> Column:
-    """First number in the price box, commas removed; NULL without one."""
-    box = F.array_join(F.split(element_lines(first_element(html, start_tag(ANY, has_class("price-box")))), "\n"), " ")
-    return null_if_empty(F.replace(F.regexp_extract(box, _NUMBER, 1), F.lit(","), F.lit("")))
+def from_price(page: Page) -> str | None:
+    """First number in the price box, commas removed; None without one."""
+    box = page.first(lambda e: e.has_class("price-box"))
+    found = _NUMBER.search(" ".join(page.text_nodes(box))) if box else None
+    return found[0].replace(",", "") if found else None
 
 
-def image_urls(html: Column) -> Column:
+def image_urls(page: Page) -> list[str]:
     """Product images: src and data-src of img tags under the catalogue media path, not
     placeholders, query and fragment dropped, first occurrence kept, in document order."""
-    srcs = F.flatten(F.transform(F.regexp_extract_all(html, F.lit(_IMG_TAG), 0),
-                                 lambda tag: F.regexp_extract_all(tag, F.lit(_IMG_SRC), 1)))
-    urls = F.transform(srcs, lambda u: strip_ws(html_unescape(F.btrim(u, F.lit("\"'")))))
-    kept = F.filter(urls, lambda u: u.contains(PRODUCT_IMAGE_PATH) & ~u.contains("placeholder"))
-    return F.array_distinct(F.transform(kept, strip_query))
+    urls = [(e.attribute(a) or "").strip() for e in page.find(lambda e: e.name == "img") for a in ("src", "data-src")]
+    kept = [re.split("[?#]", u)[0] for u in urls if PRODUCT_IMAGE_PATH in u and "placeholder" not in u]
+    return list(dict.fromkeys(kept))
 
 
-# --- grouped item rows -------------------------------------------------------------------
+def _is_row(e: Element) -> bool:
+    return e.name == "div" and e.has_class("grouped-items")
 
-_PANEL = start_tag(ANY, has_attribute("id", "personalization-panel"))
-_CONTAINER = start_tag("div", has_class("group-container"))
-_HEADING = start_tag("strong", has_attribute("x-text"))
-_ROW = start_tag("div", has_class("grouped-items"))
-_CELL = start_tag(ANY, has_attribute("data-attr"))
-_SKU = start_tag("span", has_class("product-item-sku"))
 
-RAW_ROW_TYPE = (
-    "struct<subgroup_name:string,item_raw:string,name_raw:string,mfr_raw:string,"
-    f"desc_raw:string,avail_raw:string,tiers:{P.TIER_TYPE}>"
-)
+def _is_container(e: Element) -> bool:
+    return e.name == "div" and e.has_class("group-container")
+
+
+def _item_row(page: Page, row: Element, subgroup: str | None) -> dict:
+    cells: dict[str, list[Element]] = {}
+    for cell in page.find(lambda e: e.attribute("data-attr") is not None and e.around(_is_row) is row, row):
+        cells.setdefault(cell.attribute("data-attr"), []).append(cell)
+
+    def text(label: str) -> str | None:
+        return page.text(cells[label][0]) if label in cells else None
 
+    item = None
+    if "Item #" in cells:
+        sku = page.first(lambda e: e.has_class("product-item-sku"), cells["Item #"][0])
+        item = page.text(sku) if sku else "\n".join(page.text_nodes(cells["Item #"][0])).split("\n")[0].strip()
+    return {"subgroup_name": subgroup, "item_raw": item, "name_raw": text("Product Name"), "mfr_raw": text("Mfr #"),
+            "desc_raw": text("Description"), "avail_raw": text("Stock Availability"),
+            "prices": ["\n".join(page.text_nodes(c)) for c in cells.get("Price", [])], "row_text": page.text(row)}
 
-def _row_from_cells(subgroup: Column, cells: Column, row_html: Column) -> Column:
-    """One item row from its cells (label, html, text): first cell per label; Price cells tried
-    last to first until one gives tiers; else the first '$d.dd' amount of the row text."""
 
-    def first(label: str) -> Column:
-        return F.get(F.filter(cells, lambda c: c["label"] == F.lit(label)), 0)
+def item_rows(page: Page) -> list[dict]:
+    """Rows of the grouped-items markup, in '#personalization-panel' when present, else in the whole page.
 
-    price_cells = F.reverse(F.filter(cells, lambda c: c["label"] == F.lit("Price")))
-    scanned = F.get(F.filter(F.transform(price_cells, lambda c: P.scan_tiers(element_lines(c["html"]))),
-                             lambda t: F.size(t) > 0), 0)
-    tiers = F.coalesce(scanned, P.strict_tier(html_unescape(F.regexp_replace(row_html, r"<[^>]*>", ""))))
-    item = let(first("Item #")["html"],
-               lambda x: F.coalesce(strip_tags(first_element(x, _SKU)), first_line(element_lines(x))))
-    return F.struct(
-        subgroup.alias("subgroup_name"),
-        item.alias("item_raw"),
-        first("Product Name")["text"].alias("name_raw"),
-        first("Mfr #")["text"].alias("mfr_raw"),
-        first("Description")["text"].alias("desc_raw"),
-        first("Stock Availability")["text"].alias("avail_raw"),
-        tiers.alias("tiers"),
-    ).cast(RAW_ROW_TYPE)
+    With group containers, each container's heading gives the sub-group; '0' or '' means none.
+    """
+    panel = page.first(lambda e: e.attribute("id") == "personalization-panel") or page.whole
+    names = {}
+    for container in page.find(_is_container, panel):
+        heading = page.first(lambda e: e.name == "strong" and e.attribute("x-text") is not None, container)
+        name = page.text(heading) if heading else ""
+        names[container.at] = None if name in ("0", "") else name
+    rows = [(row, row.around(_is_container)) for row in page.find(_is_row, panel)]
+    return [_item_row(page, row, names[box.at] if names else None) for row, box in rows if not names or (box and box.at in names)]
+
+
+_TEXT_ROW = ("array<struct<subgroup_name:string,item_raw:string,name_raw:string,mfr_raw:string,desc_raw:string,"
+             "avail_raw:string,prices:array<string>,row_text:string>>")
+_FIELDS = {"group_name": (group_name, "string"), "brand": (brand, "string"), "description": (description, "string"),
+           "from_price": (from_price, "string"), "image_urls": (image_urls, "array<string>"), "item_rows": (item_rows, _TEXT_ROW)}
+
+
+def read_pages(html: Column, fields: dict) -> Column:
+    """A struct of fields of each page, cut once; ``fields`` names functions of a ``Page`` and their types. NULL for NULL."""
+    kind = T._parse_datatype_string(", ".join(f"{name}: {of}" for name, (_, of) in fields.items()))
+    arrow_kind = to_arrow_type(kind)
 
+    @F.arrow_udf(kind)
+    def read(pages: pa.Array) -> pa.Array:
+        def values(html: str) -> dict:
+            page = Page(html)
+            return {name: field(page) for name, (field, _) in fields.items()}
 
-def _rows_of(block: Column, subgroup: Column) -> Column:
-    """Item rows of one block (a group container or the whole panel)."""
+        return pa.array([None if p is None else values(p) for p in pages.to_pylist()], arrow_kind)
 
-    def row(r: Column) -> Column:
-        cells = F.transform(elements(r["inner"], _CELL), lambda c: F.struct(
-            html_unescape(attribute(c["start"], "data-attr")).alias("label"), c["inner"].alias("html"),
-            strip_tags(c["inner"]).alias("text")))
-        return let(cells, lambda cs: _row_from_cells(subgroup, cs, r["inner"]))
+    return read(html)
 
-    return F.transform(elements(block, _ROW), row)
 
+def page_fields(html: Column, *names: str) -> Column:
+    """The named fields of a product page as a struct; all of them if none is named."""
+    return read_pages(html, {n: _FIELDS[n] for n in names or _FIELDS})
 
-def _heading(block: Column) -> Column:
-    """Sub-group name of a container; NULL for '0', '' and a panel without containers."""
-    text = F.when(block["start"] != "", strip_tags(first_element(block["inner"], _HEADING)))
-    return let(text, lambda x: F.when(~x.isin("0", ""), x))
+
+RAW_ROW_TYPE = (
+    "struct<subgroup_name:string,item_raw:string,name_raw:string,mfr_raw:string,"
+    f"desc_raw:string,avail_raw:string,tiers:{P.TIER_TYPE}>"
+)
 
 
-def grouped_rows(html: Column) -> Column:
-    """Item rows of the grouped-items markup -> array of raw row structs (RAW_ROW_TYPE).
+def priced_rows(rows: Column) -> Column:
+    """Item rows with price tiers for their price texts -> array of RAW_ROW_TYPE.
 
-    Rows are searched in '#personalization-panel' when present, else in the whole page.
-    With group containers, each container's heading gives the sub-group ('0' or '' -> NULL).
+    Price texts are tried last to first until one gives tiers; else the first '$d.dd' amount of the row counts.
     """
 
-    def blocks(panel: Column) -> Column:
-        whole = F.array(F.struct(F.lit("").alias("start"), panel.alias("inner")))
-        return let(elements(panel, _CONTAINER), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
+    def priced(r: Column) -> Column:
+        scanned = F.get(F.filter(F.transform(F.reverse(r["prices"]), P.scan_tiers), lambda t: F.size(t) > 0), 0)
+        tiers = F.coalesce(scanned, P.strict_tier(r["row_text"]))
+        texts = [r[c].alias(c) for c in ("subgroup_name", "item_raw", "name_raw", "mfr_raw", "desc_raw", "avail_raw")]
+        return F.struct(*texts, tiers.alias("tiers")).cast(RAW_ROW_TYPE)
 
-    panel = F.coalesce(first_element(html, _PANEL), html)
-    return F.flatten(F.transform(let(panel, blocks), lambda b: let(_heading(b), lambda h: _rows_of(b["inner"], h))))
+    return F.transform(rows, priced)

@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import markup as M
-from vitrine.functions import price as P
-from vitrine.functions.elements import without_comments
-from vitrine.functions.text import element_lines, html_unescape, strip_tags, strip_ws, truncate
+from vitrine.functions.page_tables import CLEAN_TEXT, OPTION_ROWS
 from vitrine.functions.urls import last_path_part
 from vitrine.operators.product import PAGE_COLUMNS, extract_pages, with_live
 from vitrine.session import prepare
@@ -78,17 +76,14 @@ def product_page_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_group_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     pages = read_pages(spark, base_dir, ["page_id", "status_code", "html"]).filter(F.col("status_code") == 200)
-    pages = pages.withColumn("html", without_comments(F.col("html")))
-    h = F.col("html")
-    return pages.select("page_id", M.group_name(h).alias("group_name"), M.brand(h).alias("brand"),
-                        M.description(h).alias("description"), M.from_price(h).alias("from_price"),
-                        M.image_urls(h).alias("image_urls"))
+    fields = M.page_fields(F.col("html"), "group_name", "brand", "description", "from_price", "image_urls")
+    return pages.select("page_id", fields.alias("f")).select("page_id", "f.*")
 
 
 def page_image_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     pages = read_pages(spark, base_dir, ["page_id", "status_code", "html"]).filter(F.col("status_code") == 200)
-    return pages.select("page_id", M.image_urls(without_comments(F.col("html"))).alias("image_urls"))
+    return pages.select("page_id", M.page_fields(F.col("html"), "image_urls")["image_urls"].alias("image_urls"))
 
 
 def livedom_json(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,7 +96,7 @@ def livedom_json(spark: SparkSession, base_dir: str) -> DataFrame:
         "page_id", p.alias("parsed"),
         *[F.when(p, F.col(f"d.{c}")).alias(c) for c in ("product_group_name", "brand", "group_description", "from_price",
                                                        "image_urls")],
-        F.when(p, F.coalesce(F.size("d.variants_raw"), F.lit(0))).cast("int").alias("n_variants"))
+        F.when(p, F.col("d.n_variants")).alias("n_variants"))
 
 
 def no_table_stub_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,92 +122,11 @@ def price_text_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("page_id", F.col("v.item_number").alias("item_number"), tiers.alias("tiers"))
 
 
-# --- generic option tables ---------------------------------------------------------------
-
-_TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
-_TR = r"(?is)<tr\b[^>]*>(.*?)</tr>"
-_CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
-_HEADING = r"(?is)<h[2-4]\b[^>]*>(.*?)</h[2-4]>"
-# What shop tables call each field: words of a column's header, in the order fields are assigned;
-# each field maps one column.
-HEADER_KEYWORDS = {
-    "item_number": ["item", "sku", "order no", "order #", "catalog", "part no", "#"],
-    "manufacturer_number": ["mfr", "manufacturer", "maker"],
-    "price": ["price", "cost", "each", "usd"],
-    "availability": ["availab", "stock", "ships"],
-    "unit_size": ["unit", "size", "pack", "qty", "quantity", "description"],
-    "product_name": ["name", "product", "title", "model"],
-}
-_FIELDS = list(HEADER_KEYWORDS)
-
-
-def _header_fields(headers: Column) -> Column:
-    """Header texts -> field name per column: the first field (in field order) whose keyword
-    occurs in the header and that no earlier column took; NULL otherwise."""
-
-    def field_for(h: Column, taken: Column) -> Column:
-        out = F.lit(None).cast("string")
-        for f in reversed(_FIELDS):
-            hit = F.lit(False)
-            for kw in HEADER_KEYWORDS[f]:
-                hit = hit | F.lower(h).contains(kw)
-            out = F.when(hit & ~F.array_contains(taken, f), F.lit(f)).otherwise(out)
-        return out
-
-    init = F.array().cast("array<string>")
-    return F.aggregate(headers, init, lambda acc, h: F.concat(acc, F.array(field_for(h, F.filter(acc, lambda x: x.isNotNull())))))
-
-
 def option_tables(pages: DataFrame) -> DataFrame:
-    """Variant rows from generic HTML option tables (header-mapped, else positional)."""
-    tables = pages.filter(F.col("status_code") == 200).select(
-        "page_id", "url", "html", F.posexplode(F.regexp_extract_all("html", F.lit(_TABLE), 0)).alias("table_no", "t"))
-    tables = tables.withColumn("trs", F.regexp_extract_all("t", F.lit(_TR), 1)).filter(F.size("trs") >= 2)
-    tables = tables.withColumn("cells", F.transform("trs", lambda r: F.regexp_extract_all(r, F.lit(_CELL), 1)))
-    headers = F.transform(F.get(F.col("cells"), 0), lambda c: strip_tags(c))
-    tables = tables.withColumn("hmap", _header_fields(headers))
-    mapped = F.exists("hmap", lambda x: x.isNotNull())
-    # Heading before the table: the last h2-h4 between the previous table (if any) and this one.
-    # Cutting at the last table first keeps the search linear in the page length.
-    before = F.expr("substring_index(html, t, 1)")
-    since_last_table = F.element_at(F.split(before, r"(?i)<table\b"), -1)
-    headings = F.regexp_extract_all(since_last_table, F.lit(_HEADING), 1)
-    heading = strip_tags(F.coalesce(F.try_element_at(headings, F.lit(-1)), F.lit("")))
-    tables = tables.withColumn("subgroup_name", F.when(heading != "", heading))
-    data = F.when(mapped, F.slice("cells", 2, F.greatest(F.size("cells") - 1, F.lit(0)))).otherwise(F.col("cells"))
-    rows = tables.select("page_id", "url", "table_no", "subgroup_name", "hmap", mapped.alias("mapped"),
-                         F.posexplode(data).alias("row_no", "cs")).filter(F.size("cs") > 0)
-
-    def by_field(f: str) -> Column:
-        idx = F.array_position(F.col("hmap"), f)
-        return F.when(idx > 0, F.get(F.col("cs"), (idx - 1).cast("int")))
-
-    def text(c: Column) -> Column:
-        return F.when(c.isNotNull(), strip_tags(c))
-
-    def link_or_text(c: Column) -> Column:
-        link = F.regexp_extract(c, r"(?is)<a\b[^>]*>(.*?)</a>", 1)
-        return F.when(c.rlike(r"(?i)<a\b"), strip_tags(link)).otherwise(strip_tags(c))
-
-    n = F.size("cs")
-    def cell(i: int) -> Column:
-        return F.get(F.col("cs"), i)
-
-    item = F.when(F.col("mapped"), text(by_field("item_number"))).when(n >= 4, text(cell(0)))
-    name = F.when(F.col("mapped"), text(by_field("product_name"))).when(n >= 4, link_or_text(cell(1)))
-    mfr = F.when(F.col("mapped"), text(by_field("manufacturer_number"))).when(n >= 6, text(cell(2)))
-    unit = F.when(F.col("mapped"), text(by_field("unit_size"))).when(n >= 6, text(cell(3)))
-    avail = F.when(F.col("mapped"), text(by_field("availability"))).when(n >= 6, text(cell(4))).when(n >= 4, text(cell(2)))
-    price_cell = F.when(F.col("mapped"), by_field("price")).when(n >= 6, cell(5)).when(n >= 4, F.element_at(F.col("cs"), -1))
-    amount = P.money(strip_tags(F.coalesce(price_cell, F.lit(""))))
-    price = F.when(amount.isNotNull(), F.create_map(F.lit("1"), amount)).otherwise(F.create_map().cast("map<string,string>"))
-    out = rows.select(
-        "page_id", F.col("url").alias("product_group_url"), F.col("table_no").cast("int").alias("table_no"),
-        F.col("row_no").cast("int").alias("row_no"), "subgroup_name",
-        F.when(item != "", item).alias("item_number"), F.when(name != "", name).alias("product_name"),
-        F.when(mfr != "", mfr).alias("manufacturer_number"), F.when(unit != "", unit).alias("unit_size"),
-        F.when(avail != "", avail).alias("availability"), price.alias("price"))
-    return out.filter(F.col("item_number").isNotNull() & F.col("product_name").isNotNull())
+    """Variant rows from generic option tables, where the page holds any (see ``functions.page_tables``)."""
+    rows = M.read_pages(F.when(F.col("status_code") == 200, F.col("html")), {"rows": OPTION_ROWS})["rows"]
+    rows = pages.select("page_id", F.col("url").alias("product_group_url"), F.explode(rows).alias("r"))
+    return rows.select("page_id", "product_group_url", "r.*")
 
 
 def html_table_extract(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,29 +134,16 @@ def html_table_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return option_tables(read_pages(spark, base_dir, ["page_id", "url", "status_code", "html"]))
 
 
-# --- main text for extraction requests ----------------------------------------------------
-
-_DROP_ELEMENTS = ["script", "style", "noscript", "svg", "nav", "footer", "header"]
-# Sections whose heading names reviews, trending, recently viewed or related products.
-_NOISE_SECTION = (r"(?is)<(section|div|aside)\b[^>]*>\s*<h[2-4]\b[^>]*>[^<]*"
-                  r"(?:review|trending|recently viewed|related)[^<]*</h[2-4]>.*?</\1>")
-
-
 def clean_text(html: Column) -> Column:
-    """Readable main text: page furniture and review/related blocks removed, one text node per
-    line."""
-    t = F.regexp_replace(html, r"(?s)<!--.*?-->", "")
-    for tag in _DROP_ELEMENTS:
-        t = F.regexp_replace(t, rf"(?is)<{tag}\b[^>]*>.*?</{tag}>", "")
-    t = F.regexp_replace(t, _NOISE_SECTION, "")
-    return element_lines(t)
+    """Readable main text for extraction requests: page furniture and blocks of reviews or related products
+    removed, one text node per line."""
+    return M.read_pages(html, {"text": CLEAN_TEXT})["text"]
 
 
 def page_text_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     pages = read_pages(spark, base_dir, ["page_id", "url", "status_code", "html"]).filter(F.col("status_code") == 200)
-    text = clean_text(F.col("html"))
-    return pages.select("page_id", "url", text.alias("text"), F.length(text).alias("n_chars"))
+    return pages.select("page_id", "url", clean_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text"))
 
 
 # Reference SQL (DuckDB over the stored tables) for the fetch-history queries.

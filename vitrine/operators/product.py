@@ -1,9 +1,9 @@
 """Product-page extraction: pages -> one row per orderable variant.
 
-Each page is read once, in place, by JVM expressions: the embedded page-data comment first (a
-single placeholder row where it lists no variants but a starting price), else the grouped item rows
-of the markup. Extraction runs before any shuffle, so the large ``html`` column never crosses the network; only the
-extracted rows (small) are shuffled when the latest fetch per URL is chosen.
+Each page is read once, where it lies: the embedded page-data comment by Spark's JSON functions (a single
+placeholder row where it lists no variants but a starting price); where that comment is missing or is no
+JSON, the grouped item rows of the markup. Extraction runs before any shuffle, so the large ``html`` column
+never crosses the network; only the extracted rows (small) are shuffled when the latest fetch per URL is chosen.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import markup as M
 from vitrine.functions import price as P
-from vitrine.functions.elements import without_comments
-from vitrine.functions.text import built_once, clean_or_null, first_line, null_if_empty, strip_ws
+from vitrine.functions.json_text import STRICT, strict_json
+from vitrine.functions.text import built_once, first_line, null_if_empty, strip_ws
 from vitrine.functions.urls import last_path_part
 from vitrine.session import prepare
 from vitrine.sources.tables import fence, read_table, spread
@@ -22,11 +22,8 @@ from vitrine.sources.tables import fence, read_table, spread
 LIVE_PATTERN = r"(?s)<!-- LIVE_DOM_DATA: (.+?) -->"
 # Top-level fields of the embedded page data. Nested values are read as JSON text first and
 # typed in a second step, so one odd field does not void the whole document.
-_LIVE_SCHEMA = (
-    "product_group_name string, brand string, group_description string, image_urls string, "
-    "from_price string, variants_raw string, _corrupt_record string"
-)
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt_record"}
+_LIVE_SCHEMA = ("product_group_name string, brand string, group_description string, image_urls string, from_price string, "
+                "variants_raw string")
 
 VARIANT_FIELDS = [
     "product_group_url", "product_group_name", "product_name", "brand", "item_number",
@@ -45,23 +42,30 @@ def _live_steps(html: Column, when: Column | None = None) -> list[tuple[str, Col
     """Projection steps adding ``live`` (see ``with_live``)."""
     text = F.regexp_extract(html, LIVE_PATTERN, 1)
     found = F.coalesce(F.col("_live_text") != F.lit(""), F.lit(False))
+    strict = strict_json(F.when(found, F.col("_live_text")))
     doc = F.col("_live_doc")
-    parsed = found & doc.isNotNull() & doc["_corrupt_record"].isNull()
+    entries = F.from_json(doc["variants_raw"], "array<string>", STRICT)
+    # Entries are typed one by one: one that is no object does not void the others.
+    variants = F.filter(F.transform(entries, lambda e: F.from_json(F.when(F.ltrim(e).startswith("{"), e), "map<string,string>", STRICT)),
+                        lambda v: v.isNotNull())
     live = F.struct(
         found.alias("found"),
-        parsed.alias("parsed"),
+        doc.isNotNull().alias("parsed"),
         doc["product_group_name"].alias("product_group_name"),
         doc["brand"].alias("brand"),
         doc["group_description"].alias("group_description"),
         doc["from_price"].alias("from_price"),
         F.from_json(doc["image_urls"], "array<string>").alias("image_urls"),
-        F.from_json(doc["variants_raw"], "array<map<string,string>>").alias("variants_raw"),
+        variants.alias("variants_raw"),
+        F.greatest(F.size(entries), F.lit(0)).alias("n_variants"),
     )
     return [
         ("_live_text", text if when is None else F.when(when, text)),
-        ("_live_doc", F.from_json(F.when(found, F.col("_live_text")), _LIVE_SCHEMA, _CORRUPT)),
+        ("_live_strict", strict),
+        ("_live_doc", F.from_json(F.when(F.ltrim("_live_strict").startswith("{"), F.col("_live_strict")), _LIVE_SCHEMA, STRICT)),
         ("live", live),
         ("_live_text", None),
+        ("_live_strict", None),
         ("_live_doc", None),
     ]
 
@@ -120,18 +124,10 @@ def _extraction_steps() -> list[tuple[str, Column | None]]:
         F.array().cast(f"array<{M.RAW_ROW_TYPE}>"))))
     need_enrich = F.coalesce(live["parsed"], F.lit(False)) & (
         _falsy(live["brand"]) | _falsy(live["group_description"]) | _falsy(live["product_group_name"]))
-    need_markup = ok & ((F.size("live_rows") == 0) | need_enrich)
-    steps.append(("page", F.when(need_markup, without_comments(html))))
-    page = F.col("page")
-    steps.append(("mk", F.when(need_markup, F.struct(
-        M.group_name(page).alias("group_name"),
-        M.brand(page).alias("brand"),
-        M.description(page).alias("description"),
-        M.from_price(page).alias("from_price"),
-        M.image_urls(page).alias("image_urls"),
-    ))))
-    steps.append(("markup_rows", F.when(ok & (F.size("live_rows") == 0), F.filter(
-        M.grouped_rows(page), lambda r: r["item_raw"].isNotNull() & (r["item_raw"] != F.lit(""))))))
+    need_markup = ok & (~F.coalesce(live["parsed"], F.lit(False)) | need_enrich)
+    steps.append(("mk", M.page_fields(F.when(need_markup, html))))
+    steps.append(("markup_rows", F.when(ok & ~F.coalesce(live["parsed"], F.lit(False)), F.filter(
+        M.priced_rows(F.col("mk")["item_rows"]), lambda r: r["item_raw"].isNotNull() & (r["item_raw"] != F.lit(""))))))
     mk = F.col("mk")
     live_images = F.coalesce(live["image_urls"], F.array().cast("array<string>"))
     l_name = F.coalesce(live["product_group_name"], F.lit(""))
@@ -145,7 +141,7 @@ def _extraction_steps() -> list[tuple[str, Column | None]]:
     markup_group = F.struct(
         mk["group_name"].alias("name"), mk["brand"].alias("brand"),
         mk["description"].alias("description"), mk["image_urls"].alias("image_urls"))
-    no_variants = F.coalesce(live["parsed"], F.lit(False)) & (F.coalesce(F.size(live["variants_raw"]), F.lit(0)) <= 0)
+    no_variants = F.coalesce(live["parsed"], F.lit(False)) & (F.coalesce(live["n_variants"], F.lit(0)) <= 0)
     stub_ok = no_variants & ~_falsy(live_group["name"]) & ~_falsy(live["from_price"])
     path = (
         F.when(~ok, F.lit("none"))

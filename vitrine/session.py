@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 _SQL_SETTINGS = {
     # A map built from repeated keys keeps the last value, as a dict update does.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    # So does a JSON object read with its value types.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
