@@ -73,6 +73,24 @@ def product_page_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     return fetch_outcomes(extract_pages(read_pages(spark, base_dir))).drop("fetched_at")
 
 
+def selector_health(per_page: DataFrame, min_share: float = 0.9) -> DataFrame:
+    """Per day: which way the product pages gave their rows, and an alert when too few gave any.
+
+    Every 200 fetch counts by itself. ``alert`` is set when the share of pages with rows is below ``min_share``.
+    """
+    path = F.when(F.size("rows") == 0, "none").otherwise(F.col("path_used"))
+    classes = {"embedded": "live", "markup": "markup", "stub": "stub", "none": "none"}
+    days = per_page.filter(F.col("status_code") == 200).select(F.to_date("fetched_at").alias("day"), path.alias("path")).groupBy("day").agg(
+        F.count("*").alias("pages"), *[F.count_if(F.col("path") == used).alias(name) for name, used in classes.items()])
+    share = (F.col("pages") - F.col("none")) / F.col("pages")
+    return days.withColumn("success_share", share).withColumn("alert", F.col("success_share") < min_share)
+
+
+def selector_health_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepare(spark)
+    return selector_health(extract_pages(read_pages(spark, base_dir)))
+
+
 def product_group_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     pages = read_pages(spark, base_dir, ["page_id", "status_code", "html"]).filter(F.col("status_code") == 200)

@@ -1,4 +1,4 @@
-"""Distributed dense numbering (1, 2, 3, ...) of a DataFrame without a single-partition window."""
+"""Distributed numbering (1, 2, 3, ...) and running totals of a DataFrame without a single-partition window."""
 
 from __future__ import annotations
 
@@ -34,3 +34,17 @@ def dense_index(df: DataFrame, order: list[Column] | None = None, name: str = "i
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return tagged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + local + 1).drop("_pid", "_mid", "_off")
+
+
+def running_total(df: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to and including each, in the order of columns that tell all rows apart.
+
+    Rows are sorted by range over many partitions. Each partition sums up its own rows; the total of the
+    partitions before comes from one row per partition, which is broadcast.
+    """
+    saved = checkpointed(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = saved.groupBy("_pid").agg(F.sum(value).alias("_n")).select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return saved.withColumn(name, F.sum(value).over(within)).join(F.broadcast(offsets), "_pid").withColumn(
+        name, F.col(name) + F.col("_off")).drop("_pid", "_off")
