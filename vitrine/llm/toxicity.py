@@ -4,7 +4,7 @@ A linear model adds up one weight per term. A factorization machine also learns
 vector per term, whose dot products weigh every pair of terms of a text, so that an insult
 next to a mention of a group can count for more than the two on their own.
 
-Terms are the beginnings of the words of the whole text (which catch inflected and compounded
+Terms are the words of the whole text and their beginnings (which catch inflected and compounded
 forms), hashed into a fixed number of buckets. The model is fitted once on a bounded sample of
 labelled texts; scoring runs over all rows in Arrow batches where they lie, without a shuffle.
 """
@@ -24,8 +24,8 @@ from vitrine.sources.tables import read_table
 
 BITS = 18
 BUCKETS = 1 << BITS
-#: A term is so many first bytes of a word (a shorter word is a term by itself).
-BEGINNINGS = (4, 5, 6, 7, 8)
+#: Besides each whole word, so many first characters of it are terms.
+BEGINNINGS = (2, 3, 4, 5, 6, 7, 8)
 #: Bytes of text that are looked at together; bounds the memory of a task whatever the texts' lengths.
 WINDOW = 1 << 21
 #: Labelled texts that a model is fitted on, at most.
@@ -35,6 +35,10 @@ REJECT = 0.5
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[ord("a"):ord("z") + 1] = True
 _LETTER[128:] = True
+#: Weights of the bytes of a window, and what undoes them, in arithmetic modulo 2**64.
+_BASE = 0x9E3779B97F4A7C15
+_WEIGHTS, _UNDONE = (np.cumprod(np.append(np.uint64(1), np.full(WINDOW - 1, b, dtype=np.uint64)), dtype=np.uint64)
+                     for b in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
 def _windows(letter: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -74,17 +78,20 @@ def terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray
         first[1:] &= ~inside[:-1]
         edges = bounds[np.searchsorted(bounds, at):np.searchsorted(bounds, end)] - at
         first[edges] = inside[edges]  # a word never runs on into the next text
-        starts = np.flatnonzero(first)
-        limits = bounds[(rows := np.searchsorted(bounds, starts + at, side="right") - 1) + 1] - at
-        value, alive = np.zeros(len(starts), dtype=np.uint64), np.ones(len(starts), dtype=bool)
-        for k in range(max(BEGINNINGS)):
-            place = np.minimum(starts + k, len(part) - 1)
-            alive &= (starts + k < np.minimum(limits, len(part))) & inside[place]
-            value |= np.where(alive, part[place], 0).astype(np.uint64) << np.uint64(8 * k)
-            if k + 1 in BEGINNINGS:
-                bucket = ((value * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)).astype(np.int64)
-                keep = slice(None) if wanted is None else wanted[bucket]
-                found.append(_distinct((rows[keep] << BITS) | bucket[keep]))
+        last = inside.copy()
+        last[:-1] &= ~inside[1:] | first[1:]
+        starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+        rows = np.searchsorted(bounds, starts + at, side="right") - 1
+        # Sums of weighted bytes up to each place give the hash of any piece by one subtraction.
+        sums = np.append(np.uint64(0), np.cumsum((part.astype(np.uint64) + np.uint64(1)) * _WEIGHTS[:len(part)], dtype=np.uint64))
+        characters = np.append(np.flatnonzero((part & 0xC0) != 0x80), len(part))
+        nth = np.searchsorted(characters, starts)
+        for stops in (ends, *(characters[np.minimum(nth + k, len(characters) - 1)] for k in BEGINNINGS)):
+            some = slice(None) if stops is ends else stops < ends
+            value = (sums[stops[some]] - sums[starts[some]]) * _UNDONE[starts[some]]
+            bucket = (((value ^ (value >> np.uint64(32))) * np.uint64(_BASE)) >> np.uint64(64 - BITS)).astype(np.int64)
+            keep = slice(None) if wanted is None else wanted[bucket]
+            found.append(_distinct((rows[some][keep] << BITS) | bucket[keep]))
     pairs = _distinct(np.concatenate(found))
     return pairs >> BITS, pairs & (BUCKETS - 1)
 
@@ -118,22 +125,18 @@ class FactorizationMachine:
         return _sigmoid(self.bias + _margins(len(texts), rows, self.place[buckets], self.table)[0])
 
 
-def _telling(n: int, rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, least: int, most: int,
-             clear: float) -> np.ndarray:
-    """The buckets whose presence goes most clearly with a label, at most ``most``.
-
-    Each must be ``clear`` standard deviations off what chance would give.
-    """
+def _telling(n: int, rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, least: int, clear: float) -> np.ndarray:
+    """The buckets in ``least`` texts or more whose presence goes with a label: it is ``clear`` standard
+    deviations off what chance would give."""
     seen = np.bincount(buckets, minlength=BUCKETS)
     toxic = np.bincount(buckets, labels[rows], minlength=BUCKETS)
     share = labels.mean()
     z = (toxic - seen * share) / np.sqrt(np.maximum(seen * share * (1 - share) * (1 - seen / n), 1e-9) + 0.25)
-    used = np.flatnonzero((seen >= least) & (np.abs(z) >= clear))
-    return np.sort(used[np.argsort(-np.abs(z[used]), kind="stable")[:most]])
+    return np.flatnonzero((seen >= least) & (np.abs(z) >= clear))
 
 
-def fit(n: int, rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, factors: int = 4, epochs: int = 15,
-        rate: float = 0.03, decay: float = 0.02, batch: int = 256, least: int = 3, most: int = 1024,
+def fit(n: int, rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, factors: int = 4, epochs: int = 30,
+        rate: float = 0.03, decay: float = 0.02, batch: int = 256, least: int = 3,
         clear: float = 3.0, seed: int = 7) -> FactorizationMachine:
     """Fit on ``n`` texts, given by their sorted (row, bucket) pairs, by Adam on the logistic loss.
 
@@ -145,7 +148,7 @@ def fit(n: int, rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, facto
     bias, place = float(np.log(share / (1 - share))), np.full(BUCKETS, -1, dtype=np.int32)
     if len(np.unique(labels)) < 2:
         return FactorizationMachine(bias, place, np.zeros((1, factors + 1)))
-    used = _telling(n, rows, buckets, labels, least, most, clear)
+    used = _telling(n, rows, buckets, labels, least, clear)
     place[used] = np.arange(len(used))
     rows, cols = rows[(known := place[buckets] >= 0)], place[buckets[known]]
     starts = np.searchsorted(rows, np.arange(n + 1))
@@ -176,13 +179,14 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           sample_rows: int = SAMPLE_ROWS) -> FactorizationMachine:
     """Fit a model on at most ``sample_rows`` labelled rows, picked by the hash of their id.
 
-    Null labels and null ids teach nothing; of several labels for one id the highest counts. The
-    terms are hashed where the texts lie, so the driver gets bucket numbers and never a text.
+    Null labels and null ids teach nothing; of several labels for one id the highest counts, and of
+    several texts the greatest. The terms are hashed where the texts lie, so the driver gets bucket numbers and never a text.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
     known = known.groupBy("id").agg(F.max("label").alias("label"))
     picked = known.orderBy(F.xxhash64("id"), "id").limit(sample_rows)  # so few rows may be broadcast
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(picked), "id")
+    texts = texts.groupBy("id").agg(F.max(F.struct("text", "label")).alias("t")).select("id", "t.text", "t.label")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
