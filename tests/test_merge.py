@@ -114,6 +114,10 @@ def test_upsert_built_rows(spark):
     assert (got["B"]["variant_id"], got["C"]["variant_id"]) == (2, 3)
     assert got["B"]["validation_status"] == "pending" and got["B"]["extraction_method"] == "css-selector"
     assert got["B"]["category_hierarchy"] == [] and got["B"]["specifications"] == {}
+    # Stored rows that share an item number: the newest counts, and new ids stay above all of them.
+    again = stored.withColumn("variant_id", F.lit(5).cast("long")).withColumn("brand", F.lit("newer"))
+    twice = merge.upsert(stored.unionByName(again), merge.fold_writes(writes.filter("item_number = 'B'"))).collect()
+    assert sorted((r["item_number"], r["variant_id"], r["brand"]) for r in twice) == [("A", 5, "newer"), ("B", 6, None)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

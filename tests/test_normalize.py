@@ -81,6 +81,7 @@ def test_request_batches_cover_every_record_once(spark, data_root, size):
     ("per box of 50", "50/box"), ("1 vial, 2.5 ml", "2.5ml/vial"), ("Pack 12ct", "12/pkg"), ("200/Bags", "200/bag"),
     (None, "1"), ("", "1"), ("Medium\n10/pk", "10/pkg"), ("2 pairs", "1"), ("12 / Case", "12/case"),
     ("Per box of 100.", "100/box"), ("bx/100.", "100/box"), ("bx/10.5", "1"),
+    ("1,000/box", "1,000/box"), ("case/12,500", "12,500/case"), ("small,100/box", "100/box"), ("Pack 1,000ct", "1,000/pkg"),
 ])
 def test_unit_size_rules(spark, raw, want):
     df = spark.createDataFrame([(raw,)], "r string")

@@ -15,6 +15,8 @@ TIER_TYPE = "array<struct<qty:decimal(38,0),price:string>>"
 # price). Matching left to right without overlap consumes both lines of a tier, or moves on
 # by one line, exactly like a scan over the cleaned lines.
 _TIER_PATTERN = r"(?m)^(\d+)\n[^\n]*?([\d,]*\d[\d,]*\.?\d*)[^\n]*$"
+# JSON values that say nothing: null, an empty list or text, zero in any form, false.
+_EMPTY_JSON = r"""^\s*(?:null|false|\[\s*\]|""|-?0(?:\.0+)?(?:[eE][+-]?\d+)?)\s*$"""
 # Fallback when no tier is found: the first dollar amount with cents.
 _STRICT_MONEY = r"\$([\d,]+\.\d{2})"
 
@@ -74,8 +76,8 @@ def tiers_to_map(tiers: Column) -> Column:
 def export_tiers(price_text: Column) -> Column:
     """Stored price JSON text -> array<struct<Quantity:string, price_per_unit:string>>.
 
-    Undecodable text gives ('', text). An empty object gives ('', ''). When every key is an
-    integer, one tier per entry sorted by integer key (ties keep stored order), with '$'
+    NULL, an empty object and other empty JSON values (null, [], "", 0, false) give ('', ''). Other text
+    that is no JSON object gives ('', text). When every key is an integer, one tier per entry sorted by integer key (ties keep stored order), with '$'
     before the price. Otherwise only the first entry, with an empty quantity.
     """
 
@@ -96,8 +98,9 @@ def export_tiers(price_text: Column) -> Column:
         return (F.when(F.size(entries) == 0, single(F.lit(""), F.lit("")))
                 .when(all_int, sorted_tiers).otherwise(first))
 
-    return let(F.map_entries(json_map(price_text)), lambda entries: F.when(
-        entries.isNull(), single(F.lit(""), price_text)).otherwise(from_entries(entries)))
+    empty = price_text.isNull() | price_text.rlike(_EMPTY_JSON)
+    return let(F.map_entries(json_map(price_text)), lambda entries: F.when(entries.isNotNull(), from_entries(entries)).when(
+        empty, single(F.lit(""), F.lit(""))).otherwise(single(F.lit(""), price_text)))
 
 
 def first_int(text: Column) -> Column:

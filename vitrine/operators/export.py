@@ -147,8 +147,13 @@ def map_json(m: Column) -> Column:
 
 
 def json_value(text: Column) -> Column:
-    """Stored JSON text as a JSON value when it decodes, else as a JSON string; NULL -> null."""
-    return F.when(text.isNull(), F.lit("null")).when(strict_json(text).isNotNull(), F.trim(text)).otherwise(json_string(text))
+    """Stored JSON text as a JSON value when it decodes, else as a JSON string; NULL -> null.
+
+    Line breaks can only stand between the parts of a JSON value; they become blanks, so that a document
+    stays on one line.
+    """
+    value = F.trim(F.translate(text, "\r\n", "  "))
+    return F.when(text.isNull(), F.lit("null")).when(strict_json(text).isNotNull(), value).otherwise(json_string(text))
 
 
 def json_docs(df: DataFrame) -> DataFrame:
@@ -202,7 +207,11 @@ WITH p AS (SELECT variant_id, price,
 e AS (SELECT p.variant_id, j.key, j.value ->> '$' AS v, j.id AS pos FROM p, json_each(CASE WHEN p.ok THEN p.price ELSE '{}' END) AS j WHERE p.ok),
 f AS (SELECT variant_id, bool_and(regexp_full_match(key, '\\s*[+-]?\\d+\\s*')) AS all_int, count(*) AS n
       FROM e GROUP BY variant_id)
-SELECT variant_id, 1 AS tier, '' AS "Quantity", price AS price_per_unit FROM p WHERE NOT ok
+SELECT variant_id, 1 AS tier, '' AS "Quantity",
+       CASE WHEN price IS NULL THEN '' WHEN NOT json_valid(price) THEN price
+            WHEN CAST(CAST(price AS JSON) AS VARCHAR) IN ('null', '[]', '""', 'false') OR TRY_CAST(price AS DOUBLE) = 0 THEN ''
+            ELSE price END AS price_per_unit
+FROM p WHERE NOT ok
 UNION ALL
 SELECT p.variant_id, 1, '', '' FROM p LEFT JOIN f USING (variant_id) WHERE p.ok AND f.n IS NULL
 UNION ALL

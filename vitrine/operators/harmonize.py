@@ -11,6 +11,7 @@ distinct key combinations, never on the number of rows, even for one very large
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,36 +66,49 @@ def exclusive_pairs(lists: DataFrame, counts: DataFrame) -> DataFrame:
     return candidates.join(together, [GROUP, "key_a", "key_b"], "left_anti")
 
 
+def linked_by_absence(key_lists: list[list[str]]) -> dict[str, int]:
+    """Keys numbered by cluster: two keys that share no list are linked, and links carry on.
+
+    Links are not built, since their number grows with the square of the keys. The search keeps the keys it has
+    not reached yet: from a key it reaches all of those but the ones that the key meets. It starts with the key
+    that meets the fewest others, so after one step few keys are left.
+    """
+    met: dict[str, set[str]] = {}
+    for keys in key_lists:
+        for key in keys:
+            met.setdefault(key, set()).update(keys)
+    clusters, left = {}, set(met)
+    for start in sorted(met, key=lambda k: len(met[k])):
+        if start not in left:
+            continue
+        left.remove(start)
+        number, waiting = len(clusters), [start]
+        while waiting:
+            key = waiting.pop()
+            clusters[key] = number
+            waiting += left - met[key]
+            left &= met[key]
+    return clusters
+
+
 def key_clusters(lists: DataFrame, counts: DataFrame) -> DataFrame:
     """Connected components of keys that never meet, per group with at least two keys.
 
-    cluster_id is the smallest first_pos in the component; cluster_size its number of keys.
-
-    Pairs that never meet are not built: their number grows with the square of a group's keys. Every
-    key starts with its first_pos as label and takes the smallest label of any key it never meets,
-    until no label changes. That key is found from the keys it does meet: with a group's keys ranked
-    by label, it has the first rank that they and the key itself leave free.
+    cluster_id is the smallest first_pos in the component; cluster_size its number of keys. A task looks at the
+    distinct key lists of whole groups, never at their variants.
     """
-    size = F.count("*").over(Window.partitionBy(GROUP))
-    keys = counts.withColumn("_nk", size).filter("_nk >= 2").drop("_nk")
-    met = checkpointed(lists.select(GROUP, "keys", F.explode("keys").alias("spec_key")).select(
-        GROUP, "spec_key", F.explode("keys").alias("other")).distinct())
-    labels = keys.select(GROUP, "spec_key", F.col("first_pos").alias("label"))
-    by_label = Window.partitionBy(GROUP).orderBy("label", "spec_key")
-    by_rank = Window.partitionBy(GROUP, "spec_key").orderBy("rank")
-    while True:
-        ranked = checkpointed(labels.withColumn("rank", F.row_number().over(by_label)))
-        taken = met.join(ranked.select(GROUP, F.col("spec_key").alias("other"), "rank"), [GROUP, "other"])
-        free = taken.withColumn("i", F.row_number().over(by_rank)).groupBy(GROUP, "spec_key").agg(
-            (F.count_if(F.col("rank") == F.col("i")) + 1).cast("int").alias("rank"))
-        lowest = free.join(ranked.select(GROUP, "rank", F.col("label").alias("lowest")), [GROUP, "rank"])
-        step = checkpointed(ranked.join(lowest.select(GROUP, "spec_key", "lowest"), [GROUP, "spec_key"], "left").select(
-            GROUP, "spec_key", F.least("label", "lowest").alias("label"), (F.col("lowest") < F.col("label")).alias("changed")))
-        labels = step.drop("changed")
-        if step.filter("changed").isEmpty():
-            break
-    out = keys.join(labels.withColumnRenamed("label", "cluster_id"), [GROUP, "spec_key"])
-    return out.withColumn("cluster_size", F.count("*").over(Window.partitionBy(GROUP, "cluster_id")).cast("int"))
+    name = lists.schema[GROUP].dataType.simpleString()
+
+    def search(group: pa.Table) -> pa.Table:
+        clusters = linked_by_absence(group["keys"].to_pylist())
+        names = pa.array([group[GROUP][0].as_py()] * len(clusters), pa.string())
+        return pa.table([names, pa.array(clusters.keys(), pa.string()), pa.array(clusters.values(), pa.int32())], names=[GROUP, "spec_key", "cluster"])
+
+    found = lists.select(GROUP, "keys").groupBy(GROUP).applyInArrow(search, f"{GROUP} {name}, spec_key string, cluster int")
+    group, cluster = Window.partitionBy(GROUP), Window.partitionBy(GROUP, "cluster")
+    return counts.join(found, [GROUP, "spec_key"]).withColumns({
+        "_keys": F.count("*").over(group), "cluster_id": F.min("first_pos").over(cluster),
+        "cluster_size": F.count("*").over(cluster).cast("int")}).filter("_keys >= 2").drop("_keys", "cluster")
 
 
 def canonical_renames(clusters: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ Folding uses partial aggregation, so a hot key is combined map-side before the s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.plans.indexing import dense_index
@@ -67,15 +67,19 @@ def variant_write_fold(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert(stored: DataFrame, folded: DataFrame, columns: list[str] | None = None,
            used_ids: DataFrame | None = None) -> DataFrame:
-    """Merge net writes into a decoded variant table keyed on item_number.
+    """Merge net writes into a decoded variant table keyed on item_number: one row per item comes back.
 
+    Of stored rows that share an item_number, the one with the highest variant_id counts.
     Present columns overwrite, others keep the stored value; ``specifications`` and
     ``validation_notes`` are never written. New keys start from an empty row and get ids
     above the stored maximum, in order of their first write. ``used_ids`` (variant_id) names ids
     to stay above where rows were removed from ``stored``, so that no id ever names another row.
     """
     columns = columns or VALUE_COLUMNS
-    s = stored.select(*[F.col(c).alias(f"s_{c}") if c != "item_number" else F.col(c) for c in MERGED_COLUMNS])
+    newest = Window.partitionBy("item_number").orderBy(F.desc("variant_id"))
+    # Spark drops the others before the shuffle that the join needs anyway.
+    single = stored.withColumn("_nth", F.row_number().over(newest)).filter("_nth = 1")
+    s = single.select(*[F.col(c).alias(f"s_{c}") if c != "item_number" else F.col(c) for c in MERGED_COLUMNS])
     w = folded.select("item_number", "present", "first_write_id", *[F.col(c).alias(f"w_{c}") for c in columns])
     j = s.join(w, "item_number", "full_outer")
     is_new = F.col("s_variant_id").isNull()

@@ -168,6 +168,10 @@ UNIT_ALIASES = {
 _UNIT = "(" + "|".join(sorted({a for v in UNIT_ALIASES.values() for a in v}, key=len, reverse=True)) + r")(?:es|s)?(?![a-z])"
 
 
+# A whole number as shops write it, with or without commas between thousands.
+_COUNT = r"(\d{1,3}(?:,\d{3})+(?!\d)|\d+)"
+
+
 def _canonical_unit(alias: Column) -> Column:
     out = F.lit(None).cast("string")
     for unit, aliases in UNIT_ALIASES.items():
@@ -179,10 +183,10 @@ def unit_size_rule(raw: Column) -> Column:
     """Raw unit text -> 'N/unit' (or 'Xml/vial'), first matching rule wins, else '1'."""
     t = F.lower(F.coalesce(raw, F.lit("")))
     rules = [
-        (rf"(?<![\d.])(\d+)\s*/\s*{_UNIT}", 1, 2),
-        (rf"(?<![a-z]){_UNIT}\s*/\s*(\d+)(?!\.?\d)", 2, 1),
-        (rf"\bper\s+{_UNIT}\s+of\s+(\d+)(?!\.?\d)", 2, 1),
-        (rf"(?<![a-z]){_UNIT}\s+(\d+)\s*ct\b", 2, 1),
+        (rf"(?<![\d.]){_COUNT}\s*/\s*{_UNIT}", 1, 2),
+        (rf"(?<![a-z]){_UNIT}\s*/\s*{_COUNT}(?!\.?\d)", 2, 1),
+        (rf"\bper\s+{_UNIT}\s+of\s+{_COUNT}(?!\.?\d)", 2, 1),
+        (rf"(?<![a-z]){_UNIT}\s+{_COUNT}\s*ct\b", 2, 1),
     ]
     out = None
     for pattern, n_grp, u_grp in rules:
