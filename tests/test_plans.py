@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import jobs as J
 from vitrine.operators.merge import MERGED_COLUMNS, decoded_catalog
 from vitrine.plans import full_run, write_back
+from vitrine.plans.attempts import latest_parts
 from vitrine.plans.indexing import checkpointed
 from vitrine.sources.tables import read_table
 from vitrine.streaming import upsert
@@ -76,7 +77,7 @@ def test_page_stream_equals_batch_and_replay_is_harmless(spark, small_dir, scrat
     target = os.path.join(base, "product_pages.parquet")
     pages.coalesce(1).write.mode("append").parquet(target)
     first = upsert.run_page_stream(spark, base, os.path.join(scratch, "t"), os.path.join(scratch, "ck"))
-    batch = upsert.merge_pages(decoded_catalog(spark, small_dir).select(*MERGED_COLUMNS), pages)
+    batch = upsert.merge_in_order(upsert.unwritten(decoded_catalog(spark, small_dir)), upsert.page_writes(pages))
     assert _table(first) == _table(batch)
     # The same pages delivered again: the table does not change.
     pages.coalesce(1).write.mode("append").parquet(target)
@@ -150,8 +151,8 @@ def test_page_stream_in_several_batches(spark, small_dir, scratch):
     for part in parts:
         part.coalesce(1).write.mode("append").parquet(target)
     streamed = upsert.run_page_stream(spark, base, os.path.join(scratch, "t"), os.path.join(scratch, "ck"), max_files=1)
-    assert len(glob.glob(os.path.join(scratch, "t", "v=*"))) == 3
-    batch = upsert.merge_pages(decoded_catalog(spark, small_dir).select(*MERGED_COLUMNS), pages)
+    assert len(glob.glob(os.path.join(scratch, "t", "v=*"))) == 4  # the stored table, and one version a batch
+    batch = upsert.merge_in_order(upsert.unwritten(decoded_catalog(spark, small_dir)), upsert.page_writes(pages))
     assert _table(streamed) == _table(batch)
 
 
@@ -161,8 +162,26 @@ def test_an_old_page_never_undoes_a_newer_one(spark, small_dir):
              .withColumn("html", F.replace("html", F.lit("$"), F.lit("$9"))))
     stored = decoded_catalog(spark, small_dir).select(*MERGED_COLUMNS).withColumn(
         "last_page", F.lit(None).cast("struct<fetched_at:timestamp,page_id:bigint,pos:int>"))
-    old = checkpointed(upsert.merge_in_order(stored, pages))
-    new = checkpointed(upsert.merge_in_order(old, newer))
-    again = upsert.merge_in_order(new, pages)
+    old = checkpointed(upsert.merge_in_order(stored, upsert.page_writes(pages)))
+    new = checkpointed(upsert.merge_in_order(old, upsert.page_writes(newer)))
+    again = upsert.merge_in_order(new, upsert.page_writes(pages))
     rows = lambda df: sorted(map(str, df.select("item_number", "price", "scraped_at", "last_page").collect()))
     assert rows(old) != rows(new) and rows(again) == rows(new)
+
+
+def test_a_batch_writes_only_the_parts_it_touches(spark, small_dir, scratch):
+    table = upsert.PartedTable(spark, scratch)
+    table.start(upsert.unwritten(decoded_catalog(spark, small_dir)))
+    before = {r["item_number"]: r["variant_id"] for r in table.read(1).collect()}
+    item = min(before)
+    columns = {c: F.lit(None) for c in upsert.EXTRACTED_COLUMNS} | {"product_group_url": F.lit("https://shop.example/new.html")}
+    page = F.struct(F.lit(RUN_TS).alias("fetched_at"), F.lit(1).cast("long").alias("page_id"), F.lit(0).alias("pos"))
+    rows = spark.createDataFrame([(item,), ("new item",)], "item_number string").withColumns(
+        {c: v.cast(table.schema[c].dataType) for c, v in columns.items()} | {"present": F.array(F.lit("product_group_url")), "ord": page})
+    for _ in range(2):  # the second time as a replay
+        table.merge(rows, 1)
+    parts = {r[0] for r in rows.select(upsert.part_of()).collect()}
+    latest = latest_parts(spark, scratch, 2)
+    assert set(latest) == set(range(upsert.PARTS)) and {p for p, folder in latest.items() if "/v=1/" in folder} == parts
+    after = {r["item_number"]: r["variant_id"] for r in table.read(2).collect()}
+    assert after == before | {"new item": max(before.values()) + 1}

@@ -39,3 +39,15 @@ def committed_parts(spark: SparkSession, root: str, part: str) -> dict[int, str]
         n = int(t.rstrip("/").split("/")[-2].split("=", 1)[1])
         out.setdefault(n, t)
     return out
+
+
+def latest_parts(spark: SparkSession, root: str, below: int) -> dict[int, str]:
+    """Per ``part=<n>`` folder: the one of the highest committed version ``v=<k>`` under ``root`` with k < ``below``."""
+    jvm = spark.sparkContext._jvm
+    out: dict[int, str] = {}
+    for version, folder in sorted(committed_parts(spark, root, "v").items()):
+        if version < below:
+            pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/part=*")
+            for st in pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern):
+                out[int(st.getPath().getName().split("=", 1)[1])] = st.getPath().toString()
+    return out
