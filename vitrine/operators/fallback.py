@@ -30,13 +30,14 @@ def _image_list(text: Column) -> Column:
 
 
 def flatten_answers(answers: DataFrame) -> DataFrame:
-    latest = answers.groupBy("url").agg(F.max_by(F.struct("answer_id", "content"), F.struct("answered_at", "answer_id")).alias("a"))
+    """Variant rows of each URL's latest answer; ``ord`` is their order over all answers."""
+    latest = answers.groupBy("url").agg(F.max_by(F.struct("answer_id", "answered_at", "content"), F.struct("answered_at", "answer_id")).alias("a"))
     parsed = latest.filter(_is_answer(F.col("a.content"))).select(
-        "url", F.col("a.answer_id").alias("answer_id"), F.from_json("a.content", _ANSWER).alias("doc"))
-    groups = parsed.select("answer_id", "url", "doc", F.explode(json_list(F.col("doc.subgroups"))).alias("sg"))
+        "url", F.col("a.answer_id").alias("answer_id"), F.col("a.answered_at").alias("answered_at"), F.from_json("a.content", _ANSWER).alias("doc"))
+    groups = parsed.select("answer_id", "answered_at", "url", "doc", F.posexplode(json_list(F.col("doc.subgroups"))).alias("g", "sg"))
     groups = groups.withColumn("sg", F.from_json("sg", _SUBGROUP))
-    rows = groups.select("answer_id", "url", "doc", F.col("sg.subgroup_name").alias("subgroup_name"),
-                         F.explode(json_list(F.col("sg.variants"))).alias("v")).withColumn("v", F.from_json("v", _VARIANT))
+    rows = groups.select("answer_id", "answered_at", "url", "doc", "g", F.col("sg.subgroup_name").alias("subgroup_name"),
+                         F.posexplode(json_list(F.col("sg.variants"))).alias("n", "v")).withColumn("v", F.from_json("v", _VARIANT))
     rows = rows.filter(F.col("v.item_number").isNotNull() & (F.col("v.item_number") != ""))
     price = F.when(F.col("v.price").isNotNull(), F.create_map(F.lit("1"), F.col("v.price"))).otherwise(
         F.create_map().cast("map<string,string>"))
@@ -48,13 +49,14 @@ def flatten_answers(answers: DataFrame) -> DataFrame:
         F.col("doc.product_group_name").alias("product_group_name"), F.col("doc.brand").alias("brand"),
         truncate(F.col("doc.group_description"), 200).alias("group_description"),
         F.transform(_image_list(F.col("doc.image_urls")), strip_query).alias("image_urls"),
-        F.lit("llm-fallback").alias("extraction_method"), F.lit("pending").alias("validation_status"))
+        F.lit("llm-fallback").alias("extraction_method"), F.lit("pending").alias("validation_status"),
+        F.struct("answered_at", "answer_id", "g", "n").alias("ord"))
 
 
 def fallback_answer_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     answers = read_table(spark, base_dir, "fallback_answers", ["answer_id", "url", "answered_at", "content"])
-    return flatten_answers(answers).drop("group_description", "validation_status")
+    return flatten_answers(answers).drop("group_description", "validation_status", "ord")
 
 
 def unparsable_fallback_answers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.plans.indexing import dense_index
 from vitrine.session import prepare
 from vitrine.sources.tables import read_table
-from vitrine.sources.variants import decode_variants, read_variants
+from vitrine.sources.variants import decode_list, decode_variants, read_variants
 
 VALUE_COLUMNS = [
     "product_group_name", "product_name", "brand", "manufacturer_number", "category_hierarchy",
@@ -126,13 +126,26 @@ def write_table(df: DataFrame, out_dir: str) -> DataFrame:
 
 
 def donor_paths(catalog: DataFrame) -> DataFrame:
-    """Per product URL: the decoded category path of its lowest-id row with a non-empty path."""
-    path = F.from_json(F.col("category_hierarchy"), "array<string>")
+    """Per product URL: the category path of its lowest-id row with a non-empty path, stored as text or decoded."""
+    path = F.col("category_hierarchy")
+    if catalog.schema["category_hierarchy"].dataType.typeName() == "string":
+        path = decode_list(path)
     ok = path.isNotNull() & (F.size(path) > 0)
     return catalog.groupBy("product_group_url").agg(
         F.min_by(F.when(ok, path), F.when(ok, F.col("variant_id"))).alias("donor"))
 
 
+def as_writes(rows: DataFrame, donors: DataFrame, columns: list[str]) -> DataFrame:
+    """Extracted rows as writes that set ``columns``, and the category path where the URL's stored rows have one.
+
+    ``rows`` has the columns, item_number and ``ord``, the order of the writes.
+    """
+    found = rows.join(donors, "product_group_url", "left")
+    path = F.when(F.col("donor").isNotNull(), F.array(F.lit("category_hierarchy"))).otherwise(F.array().cast("array<string>"))
+    return found.select("item_number", *columns, F.col("donor").alias("category_hierarchy"),
+                        F.concat(F.array(*[F.lit(c) for c in columns]), path).alias("present"), "ord")
+
+
 def fill_paths(rows: DataFrame, donors: DataFrame) -> DataFrame:
     """Rows with no or an empty path take the donor path of their URL; else stay as they are."""
     has_own = "category_hierarchy" in rows.columns

@@ -19,23 +19,18 @@ from pyspark.sql import functions as F
 from vitrine.operators.export import csv_rows, json_docs, list_json, map_json, publishable, write_csv, write_json_lines
 from vitrine.operators.harmonize import harmonize_answers
 from vitrine.operators.jobs import insert_ignore, latest_status, read_events, worklist
-from vitrine.operators.listing import breadcrumbs, promotions, listed_urls, stub_rows, upsert_promotions
-from vitrine.operators.merge import MERGED_COLUMNS, decoded_catalog, fold_writes, upsert
+from vitrine.operators.listing import STUB_COLUMNS, listed_urls, listing_writes, promotions, upsert_promotions
+from vitrine.operators.merge import MERGED_COLUMNS, as_writes, decoded_catalog, donor_paths, drop_stubs, fold_writes, upsert
 from vitrine.operators.monitor import summary
 from vitrine.operators.normalize import apply_answers
 from vitrine.operators.pages import fetch_outcomes
 from vitrine.operators.product import PAGE_COLUMNS, extract_latest
-from vitrine.operators.merge import donor_paths, drop_stubs
 from vitrine.plans.attempts import committed, new_attempt
 from vitrine.session import new_work_dir, prepare
 from vitrine.sources.sitemap import DEFAULT_TARGETS, category_jobs, locs, parse_sitemaps
 from vitrine.sources.tables import read_table, spread
 from vitrine.streaming.upsert import EXTRACTED_COLUMNS
 
-STUB_COLUMNS = ["product_group_name", "product_name", "brand", "product_group_url", "price", "availability",
-                "image_urls", "extraction_method", "validation_status", "category_hierarchy", "scraped_at"]
-
-
 def _stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialise a stage once; a stage with a committed try is read back instead."""
     done = committed(spark, path)
@@ -82,15 +77,7 @@ def full_run(spark: SparkSession, base_dir: str, run_dir: str, targets: list[str
     # 2. Listing pages: stubs with their page's path; listed product URLs are promoted.
     listing = spread(read_table(spark, base_dir, "listing_pages", PAGE_COLUMNS))
 
-    def listing_writes() -> DataFrame:
-        crumbs = breadcrumbs(listing).select("page_id", "category_hierarchy")
-        meta = listing.select("page_id", "fetched_at")
-        stubs = stub_rows(listing).join(crumbs, "page_id", "left").join(meta, "page_id")
-        return stubs.select("item_number", *[c for c in STUB_COLUMNS if c != "scraped_at"], stamp.alias("scraped_at"),
-                            F.array(*[F.lit(c) for c in STUB_COLUMNS]).alias("present"),
-                            F.struct("fetched_at", "page_id", "elem_pos").alias("ord"))
-
-    stub_writes = _stage(spark, f"{run_dir}/listing_writes", listing_writes)
+    stub_writes = _stage(spark, f"{run_dir}/listing_writes", lambda: listing_writes(listing, stamp))
     jobs = _stage(spark, f"{run_dir}/jobs_promoted", lambda: upsert_promotions(jobs, promotions(listed_urls(listing))))
     catalog = _stage(spark, f"{run_dir}/catalog_listed", lambda: upsert(
         decoded_catalog(spark, base_dir).select(*MERGED_COLUMNS), fold_writes(stub_writes, "ord", STUB_COLUMNS),
@@ -105,14 +92,9 @@ def full_run(spark: SparkSession, base_dir: str, run_dir: str, targets: list[str
     per_page = _stage(spark, f"{run_dir}/pages_extracted", extracted)
 
     def catalog_with_pages() -> DataFrame:
-        donors = donor_paths(encode_variants(catalog).select("variant_id", "product_group_url", "category_hierarchy"))
         rows = per_page.filter(F.col("status_code") == 200).select("page_id", "fetched_at", F.posexplode("rows").alias("pos", "v"))
-        rows = rows.select("page_id", "fetched_at", "pos", "v.*").join(donors, "product_group_url", "left")
-        present = F.concat(F.array(*[F.lit(c) for c in EXTRACTED_COLUMNS]), F.when(
-            F.col("donor").isNotNull(), F.array(F.lit("category_hierarchy"))).otherwise(F.array().cast("array<string>")))
-        writes = rows.select("item_number", *[c for c in EXTRACTED_COLUMNS if c != "scraped_at"], stamp.alias("scraped_at"),
-                             F.col("donor").alias("category_hierarchy"), present.alias("present"),
-                             F.struct("fetched_at", "page_id", "pos").alias("ord"))
+        rows = rows.select("v.*", stamp.alias("scraped_at"), F.struct("fetched_at", "page_id", "pos").alias("ord"))
+        writes = as_writes(rows, donor_paths(catalog), EXTRACTED_COLUMNS)
         cols = EXTRACTED_COLUMNS + ["category_hierarchy"]
         return upsert(drop_stubs(catalog, writes.select("product_group_url")), fold_writes(writes, "ord", cols), cols,
                       catalog.select("variant_id"))

@@ -50,6 +50,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+#: So many page ids (8 bytes each) are sent to every task at most.
+BROADCAST_IDS = 1_000_000
+
+
+def narrowed(pages: DataFrame, ids: DataFrame) -> DataFrame:
+    """Pages before they are parsed, without those that are not in ``ids`` (page_id) where that is cheap to tell.
+
+    Few ids are sent to the pages. Many would mean to send the pages themselves across the network, which costs
+    more than parsing them in vain: then all pages stay, and the caller joins the parsed rows with the ids.
+    """
+    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return pages.join(F.broadcast(ids), "page_id", "left_semi") if few else pages
+
+
 def fence(df: DataFrame) -> DataFrame:
     """Keep later filters on computed columns from being re-expanded into their expressions.
 
