@@ -41,6 +41,20 @@ def _state(df):
             for r in df.collect()}
 
 
+@pytest.mark.parametrize("view", [crawl.status_windows_stream, crawl.new_urls_stream])
+def test_late_and_repeated_events_over_several_batches(spark, small_dir, scratch, view):
+    events = read_table(spark, small_dir, "crawl_events")
+    table = os.path.join(scratch, "src", "crawl_events.parquet")
+    whole = sorted(map(tuple, view(spark, small_dir).collect()), key=str)
+    # The later half of the ids comes first, then the earlier half, then a third of all events again.
+    middle = events.agg(F.expr("percentile_disc(0.5) within group (order by event_id)")).first()[0]
+    arrivals = [events.filter(F.col("event_id") > middle), events.filter(F.col("event_id") <= middle), events.filter("event_id % 3 = 0")]
+    for part in arrivals:
+        part.coalesce(1).write.mode("append").parquet(table)
+        got = view(spark, os.path.join(scratch, "src"), os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    assert sorted(map(tuple, got.collect()), key=str) == whole
+
+
 def test_latest_status_batch(spark, log):
     base, _, want = log
     assert _state(J.crawl_latest_status_batch(spark, base)) == want

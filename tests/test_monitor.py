@@ -3,10 +3,15 @@ the regression check of known pages."""
 
 from __future__ import annotations
 
+import os
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators import checks, monitor
+from vitrine.operators.merge import decoded_catalog
+from vitrine.operators.product import product_page_extract
 
 
 def test_quality_checks(spark):
@@ -47,11 +52,24 @@ def test_fallback_share_rounds_half_to_even(spark, llm, total):
     assert (got["total"], got["llm"], got["fallback_pct"]) == (total, llm, want)
 
 
-def test_known_pages_match_their_stored_rows(spark, small_dir):
-    got = checks.known_pages_check(spark, small_dir)
-    rows = got.collect()
-    assert rows, "no known pages"
-    for r in rows:
-        assert r["status"] == ("match" if r["missing"] == 0 and r["extra"] == 0 else "diverged")
-        assert r["expected"] >= r["missing"] and r["extracted"] >= r["extra"]
-    assert got.filter(F.col("status") == "match").count() > 0
+def test_rows_are_compared_as_multisets(spark):
+    rows = lambda text: spark.createDataFrame([tuple(r) for r in text.split()], "k string, v string")
+    # The keys: a and c are equal but for order, b lacks a repeated row, d has one more, e is all missing, f was not expected.
+    got = checks.compared_rows(rows("a1 a2 b1 b1 c1 c1 d1 e1"), rows("a2 a1 b1 b2 c1 c1 d1 d1 f1"), "k").collect()
+    assert sorted(map(tuple, got)) == [("a", 2, 2, 0, 0, "match"), ("b", 2, 2, 1, 1, "diverged"), ("c", 2, 2, 0, 0, "match"),
+                                       ("d", 1, 2, 0, 1, "diverged"), ("e", 1, 0, 1, 0, "diverged")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_known_pages_match_their_stored_rows(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    fields = [c for c in checks.CHECKED_FIELDS if c != "price"]
+    stored, extracted = defaultdict(Counter), defaultdict(Counter)
+    for r in decoded_catalog(spark, base).filter("extraction_method = 'css-selector'").collect():
+        stored[r["product_group_url"]][(*[r[c] for c in fields], str(None if r["price"] is None else sorted(r["price"].items())))] += 1
+    for r in product_page_extract(spark, base).collect():
+        extracted[r["product_group_url"]][(*[r[c] for c in fields], str(sorted(r["price"].items())))] += 1
+    want = {u: (rows.total(), extracted[u].total(), (rows - extracted[u]).total(), (extracted[u] - rows).total()) for u, rows in stored.items()}
+    got = {r[0]: tuple(r)[1:] for r in checks.known_pages_check(spark, base).collect()}
+    assert got == {u: (*n, "match" if n[2:] == (0, 0) else "diverged") for u, n in want.items()}
+    assert any(v[-1] == "match" for v in got.values())

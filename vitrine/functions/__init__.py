@@ -2,3 +2,10 @@
 
 Everything here runs inside the JVM and whole-stage code generation; no Python UDFs.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel to the executors with the jobs that call them, so a cluster needs no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

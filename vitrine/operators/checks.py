@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.jobs import apply_status_changes, insert_ignore, latest_status, read_events
 from vitrine.operators.pages import fetch_outcomes, read_pages
-from vitrine.operators.product import explode_rows, extract_latest, extract_pages
+from vitrine.operators.product import explode_rows, extract_pages, latest_fetches
 from vitrine.plans.indexing import checkpointed
 from vitrine.session import prepare
 from vitrine.sources.sitemap import category_jobs, locs, parse_sitemaps, DEFAULT_TARGETS
-from vitrine.sources.tables import read_table
-from vitrine.sources.variants import read_variants
+from vitrine.sources.tables import narrowed, read_table
+from vitrine.sources.variants import decode_map, read_variants
 
 
 def job_insert_ignore(spark: SparkSession, base_dir: str, targets: list[str] | None = None) -> DataFrame:
@@ -38,6 +38,25 @@ def job_status_update(spark: SparkSession, base_dir: str) -> DataFrame:
 CHECKED_FIELDS = ["item_number", "product_name", "manufacturer_number", "availability", "unit_size", "price"]
 
 
+def compared_rows(expected: DataFrame, got: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` of ``expected``: rows expected and extracted, those missing and extra, and the status.
+
+    One aggregation gives each key two sums of row hashes, which don't depend on the order of the rows. Only
+    keys whose sums differ have their rows compared one by one.
+    """
+    both = expected.withColumn("_side", F.lit(0)).unionByName(got.withColumn("_side", F.lit(1)))
+    own, row = F.col("_side") == 0, F.struct(*expected.columns)
+    hashes = [F.xxhash64(row).cast("decimal(38,0)"), F.xxhash64(F.lit("again"), row).cast("decimal(38,0)")]
+    keys = both.groupBy(key).agg(F.count_if(own).alias("expected"), F.count_if(~own).alias("extracted"), *[
+        F.sum(F.when(own, h).otherwise(-h)).alias(f"_h{i}") for i, h in enumerate(hashes)]).filter("expected > 0")
+    keys = checkpointed(keys.withColumn("_differs", (F.col("_h0") != 0) | (F.col("_h1") != 0)))
+    surplus = both.join(keys.filter("_differs").select(key), key, "left_semi").groupBy(*expected.columns).agg(
+        F.sum(F.when(own, 1).otherwise(-1)).alias("_n")).groupBy(key).agg(
+        F.sum(F.greatest("_n", F.lit(0))).alias("missing"), F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("extra"))
+    return keys.join(surplus, key, "left").fillna(0, ["missing", "extra"]).select(
+        key, "expected", "extracted", "missing", "extra", F.when(F.col("_differs"), "diverged").otherwise("match").alias("status"))
+
+
 def known_pages_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regression check of page extraction against the stored rows of the same pages.
 
@@ -48,22 +67,15 @@ def known_pages_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     prepare(spark)
     stored = read_variants(spark, base_dir, ["product_group_url", "extraction_method", *CHECKED_FIELDS])
-    stored = stored.filter(F.col("extraction_method") == "css-selector").drop("extraction_method")
-    def price_key(m: Column) -> Column:
-        return F.to_json(F.array_sort(F.map_entries(m)))
-
-    expected = stored.select("product_group_url", *[F.col(c) for c in CHECKED_FIELDS if c != "price"],
-                             price_key(F.from_json("price", "map<string,string>")).alias("price"))
-    known = expected.select("product_group_url").distinct()
-    # Pages are parsed where they are read; the few rows of known pages are saved for the comparisons below.
-    latest = extract_latest(read_pages(spark, base_dir), read_pages(spark, base_dir, ["page_id", "url", "fetched_at"]))
-    latest = latest.join(known.withColumnRenamed("product_group_url", "url"), "url", "left_semi")
-    got = checkpointed(explode_rows(latest.filter(F.col("status_code") == 200))).select(
-        "product_group_url", *[F.col(c) for c in CHECKED_FIELDS if c != "price"], price_key(F.col("price")).alias("price"))
-    missing = expected.exceptAll(got).groupBy("product_group_url").agg(F.count("*").alias("missing"))
-    extra = got.exceptAll(expected).groupBy("product_group_url").agg(F.count("*").alias("extra"))
-    n_exp = expected.groupBy("product_group_url").agg(F.count("*").alias("expected"))
-    n_got = got.groupBy("product_group_url").agg(F.count("*").alias("extracted"))
-    out = (n_exp.join(n_got, "product_group_url", "left").join(missing, "product_group_url", "left")
-           .join(extra, "product_group_url", "left").fillna(0, ["extracted", "missing", "extra"]))
-    return out.withColumn("status", F.when((F.col("missing") == 0) & (F.col("extra") == 0), "match").otherwise("diverged"))
+    stored = stored.filter(F.col("extraction_method") == "css-selector")
+
+    def checked(rows: DataFrame, price: Column) -> DataFrame:
+        return rows.select("product_group_url", *[c for c in CHECKED_FIELDS if c != "price"], F.to_json(F.array_sort(F.map_entries(price))).alias("price"))
+
+    expected = checkpointed(checked(stored, decode_map(F.col("price"))))
+    fetches = latest_fetches(read_pages(spark, base_dir, ["page_id", "url", "fetched_at"]).join(
+        expected.select(F.col("product_group_url").alias("url")).distinct(), "url", "left_semi"))
+    wanted = checkpointed(fetches)
+    per_page = extract_pages(narrowed(read_pages(spark, base_dir), wanted)).join(wanted, "page_id", "left_semi")
+    got = checkpointed(checked(explode_rows(per_page.filter("status_code = 200")), F.col("price")))
+    return compared_rows(expected, got, "product_group_url")

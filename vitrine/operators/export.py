@@ -9,7 +9,8 @@ from vitrine.functions.json_text import strict_json
 from vitrine.functions import availability as A
 from vitrine.functions import price as P
 from vitrine.functions.text import collapse_ws_if_multiline
-from vitrine.session import prepare
+from vitrine.session import new_work_dir, prepare
+from vitrine.sources.tables import write_table
 from vitrine.sources.variants import decode_list, read_variants
 
 CSV_COLUMNS = [
@@ -87,8 +88,12 @@ def csv_rows(df: DataFrame) -> DataFrame:
 
 
 def export_csv_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the flat export as a CSV folder, and return its rows."""
     prepare(spark)
-    return csv_rows(publishable(read_variants(spark, base_dir)))
+    work = new_work_dir(spark, "export-csv")
+    rows = write_table(csv_rows(publishable(read_variants(spark, base_dir))), f"{work}/rows")
+    write_csv(rows, f"{work}/csv")
+    return rows
 
 
 def write_csv(rows: DataFrame, out_dir: str) -> None:
@@ -178,8 +183,12 @@ def json_docs(df: DataFrame) -> DataFrame:
 
 
 def export_json_docs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the nested export as a JSON Lines folder, and return its documents."""
     prepare(spark)
-    return json_docs(publishable(read_variants(spark, base_dir)))
+    work = new_work_dir(spark, "export-json")
+    docs = write_table(json_docs(publishable(read_variants(spark, base_dir))), f"{work}/docs")
+    write_json_lines(docs, f"{work}/json")
+    return docs
 
 
 def write_json_lines(docs: DataFrame, out_dir: str) -> None:

@@ -19,8 +19,8 @@ from vitrine.functions.json_text import spaced_json, strict_json, typed_json_map
 from vitrine.functions.text import strip_fences, truncate
 from vitrine.operators.export import ascii_json, map_json
 from vitrine.plans.indexing import checkpointed
-from vitrine.session import prepare
-from vitrine.sources.tables import read_table
+from vitrine.session import new_work_dir, prepare
+from vitrine.sources.tables import read_table, write_table
 from vitrine.sources.variants import decode_map, read_variants
 
 GROUP = "product_group_name"
@@ -193,8 +193,9 @@ def harmonize(df: DataFrame) -> DataFrame:
 
 
 def harmonize_specs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the harmonised variant table, and return what became of each row's specifications."""
     prepare(spark)
-    out = harmonize(_variants(spark, base_dir))
+    out = write_table(harmonize(_variants(spark, base_dir)), f"{new_work_dir(spark, 'harmonize')}/variants")
     return out.select("variant_id", GROUP, "specifications", "validation_status", "validation_notes", "fixed")
 
 

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.session import prepare
-from vitrine.sources.tables import read_table
+from vitrine.session import new_work_dir, prepare
+from vitrine.sources.tables import read_table, write_table
 
 JOB_TYPES = ["category", "product"]
 JOB_STATUSES = ["pending", "tier1_complete", "tier2_complete", "tier2_failed", "skipped_404"]
@@ -90,8 +90,12 @@ def validate_events(events: DataFrame) -> DataFrame:
 
 
 def crawl_events_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write valid and quarantined events to a folder each, and return the verdict on every event."""
     prepare(spark)
-    return validate_events(read_events(spark, base_dir)).select("event_id", "url", "valid", "problem", "copies")
+    work = new_work_dir(spark, "validated-events")
+    checked = write_table(validate_events(read_events(spark, base_dir)), f"{work}/checked")
+    write_validated(checked, f"{work}/valid", f"{work}/quarantine")
+    return checked.select("event_id", "url", "valid", "problem", "copies")
 
 
 def write_validated(checked: DataFrame, valid_dir: str, quarantine_dir: str) -> None:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.plans.indexing import dense_index
-from vitrine.session import prepare
-from vitrine.sources.tables import read_table
+from vitrine.session import new_work_dir, prepare
+from vitrine.sources.tables import read_table, write_table
 from vitrine.sources.variants import decode_list, decode_variants, read_variants
 
 VALUE_COLUMNS = [
@@ -114,15 +114,10 @@ def decoded_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def variant_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the variant table with all writes of the log merged in, and return it."""
     prepare(spark)
     writes = read_table(spark, base_dir, "variant_writes")
-    return upsert(decoded_catalog(spark, base_dir), fold_writes(writes))
-
-
-def write_table(df: DataFrame, out_dir: str) -> DataFrame:
-    """Write a table version as a new Parquet folder and return a reader of what was written."""
-    df.write.parquet(out_dir)
-    return df.sparkSession.read.parquet(out_dir)
+    return write_table(upsert(decoded_catalog(spark, base_dir), fold_writes(writes)), f"{new_work_dir(spark, 'upsert')}/variants")
 
 
 def donor_paths(catalog: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from vitrine.functions.text import strip_fences
 from vitrine.operators.export import ascii_json
 from vitrine.operators.harmonize import specs_json
 from vitrine.plans.indexing import dense_index
-from vitrine.session import prepare
-from vitrine.sources.tables import read_table
+from vitrine.session import new_work_dir, prepare
+from vitrine.sources.tables import read_table, write_table
 from vitrine.sources.variants import read_variants
 
 BATCH_SIZE = 200
@@ -111,10 +111,11 @@ def apply_answers(df: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def normalize_apply_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the variant table with the model's answers applied, and return what became of each row."""
     prepare(spark)
     df = read_variants(spark, base_dir)
     answers = read_table(spark, base_dir, "norm_answers", ["batch_id", "answered_at", "content"])
-    return apply_answers(df, answers).select("variant_id", "item_number", "unit_size", "specifications",
+    return write_table(apply_answers(df, answers), f"{new_work_dir(spark, 'normalize')}/variants").select("variant_id", "item_number", "unit_size", "specifications",
                                              "validation_status", "answered")
 
 

@@ -18,6 +18,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def write_table(df: DataFrame, out_dir: str) -> DataFrame:
+    """Write a table version as a new Parquet folder and return a reader of what was written."""
+    df.write.parquet(out_dir)
+    return df.sparkSession.read.parquet(out_dir)
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Streaming scan of one table.
 
@@ -38,7 +44,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int |
 def spread(df: DataFrame) -> DataFrame:
     """Deal a scan over all cores, if the session asks for it by ``vitrine.spreadScans``.
 
-    That helps on one machine, where a small table may come in one split. It moves whole pages, so
+    That helps on one machine, where a small table may come in one split. It moves whole rows, so
     it is off unless asked for: large tables come in many splits.
     """
     spark = df.sparkSession

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.json_text import json_list, json_map
 from vitrine.session import prepare
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import read_table, spread
 
 LIST_COLUMNS = ["category_hierarchy", "image_urls", "alternative_products"]
 MAP_COLUMNS = ["price", "specifications"]
@@ -29,7 +29,7 @@ def with_specifications(df: DataFrame) -> DataFrame:
 
 def read_variants(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
     df = with_specifications(read_table(spark, base_dir, "catalog_variants"))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
 
 
 def decode_list(text: Column) -> Column:

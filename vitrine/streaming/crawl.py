@@ -1,16 +1,24 @@
 """Streaming views of the crawl work log: current state per URL, hourly status counts and
-first sighting per URL. Each query reads the log as a stream, drops repeated events with
-keyed state, aggregates with keyed state in update mode, and writes idempotent micro-batches;
-the result is the compacted output, identical to the batch answer over the whole log."""
+first sighting per URL. Each query reads the log as a stream and writes idempotent micro-batches; the
+result is the compacted output, identical to the batch answer over the whole log.
+
+An event can arrive late or again at any time, so what was seen must never be forgotten. Hourly counts and first
+sightings keep that memory in tables beside their output, which each batch is joined with: no streaming state grows.
+"""
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from vitrine.plans.indexing import checkpointed
 from vitrine.session import new_work_dir, prepare
 from vitrine.sources.tables import stream_table
-from vitrine.streaming.sinks import batch_writer, read_latest, use_rocksdb_state
+from vitrine.streaming.sinks import batch_writer, earlier, read_latest, use_rocksdb_state
 
 FAILURE_STATUSES = ["tier2_failed", "skipped_404"]
 
@@ -55,36 +63,59 @@ def latest_status_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     return read_latest(spark, out_dir, ["url"], agg.schema)
 
 
+def _each_batch(stream: DataFrame, checkpoint_dir: str, step: Callable[[DataFrame, int], None]) -> None:
+    stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
+
+
 def status_windows_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                           checkpoint_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Events per (hour window, status) and the window's share of failures.
 
-    Windows are kept open (no watermark) so late events still count in their own hour;
-    the state holds one row per (hour, status), which grows with time span, not volume.
+    A batch writes the ids of its new events and, per window and status, how many there are. An event that
+    comes late adds a row to its own window; one that comes again adds nothing.
     """
     prepare(spark)
-    use_rocksdb_state(spark)
     out_dir, checkpoint_dir = _dirs(spark, "crawl-windows", out_dir, checkpoint_dir)
-    ev = _events(spark, base_dir, max_files)
-    agg = ev.groupBy(F.window("event_ts", "1 hour").start.alias("window_start"), "status").agg(F.count("*").alias("n"))
-    _run(agg, out_dir, checkpoint_dir)
-    counts = read_latest(spark, out_dir, ["window_start", "status"], agg.schema)
+    events = stream_table(spark, base_dir, "crawl_events", max_files).select("event_id", "status", "event_ts")
+    ids = events.select("event_id").schema
+    counts = StructType.fromDDL("window_start timestamp, status string, n bigint")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        seen = earlier(spark, f"{out_dir}/seen", batch_id, ids)
+        new = checkpointed(batch.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti"))
+        added = new.groupBy(F.window("event_ts", "1 hour").start.alias("window_start"), "status").agg(F.count("*").alias("n"))
+        batch_writer(f"{out_dir}/seen")(new.select("event_id"), batch_id)
+        batch_writer(f"{out_dir}/counts")(added, batch_id)
+
+    _each_batch(events, checkpoint_dir, step)
+    total = earlier(spark, f"{out_dir}/counts", sys.maxsize, counts).groupBy("window_start", "status").agg(F.sum("n").alias("n"))
     w = Window.partitionBy("window_start")
     failed = F.sum(F.when(F.col("status").isin(*FAILURE_STATUSES), F.col("n")).otherwise(0)).over(w)
-    return counts.withColumn("failure_share", failed / F.sum("n").over(w))
+    return total.withColumn("failure_share", failed / F.sum("n").over(w))
 
 
 def new_urls_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                     checkpoint_dir: str | None = None, max_files: int | None = None) -> DataFrame:
-    """First event ever seen per URL (smallest event_id); later events of a URL add nothing."""
+    """First event ever seen per URL (smallest event_id); later events of a URL add nothing.
+
+    A batch passes on the first event of each URL that no earlier batch passed on. Where an event with a
+    smaller id comes late, it is passed on as well and takes the place of the one before.
+    """
     prepare(spark)
-    use_rocksdb_state(spark)
     out_dir, checkpoint_dir = _dirs(spark, "crawl-new-urls", out_dir, checkpoint_dir)
-    ev = stream_table(spark, base_dir, "crawl_events", max_files)
-    agg = ev.groupBy("url").agg(F.min_by(F.struct("event_id", "job_type", "status", "event_ts"), F.col("event_id")).alias("f"))
-    first = agg.select("url", "f.event_id", "f.job_type", "f.status", "f.event_ts")
-    _run(first, out_dir, checkpoint_dir)
-    return read_latest(spark, out_dir, ["url"], first.schema)
+    events = stream_table(spark, base_dir, "crawl_events", max_files).select("url", "event_id", "job_type", "status", "event_ts")
+
+    def first(rows: DataFrame) -> DataFrame:
+        found = rows.groupBy("url").agg(F.min_by(F.struct("event_id", "job_type", "status", "event_ts"), "event_id").alias("f"))
+        return found.select("url", "f.*")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        seen = earlier(spark, out_dir, batch_id, events.schema).groupBy("url").agg(F.min("event_id").alias("before"))
+        new = first(batch).join(seen, "url", "left").filter("before is null or event_id < before")
+        batch_writer(out_dir)(new.drop("before"), batch_id)
+
+    _each_batch(events, checkpoint_dir, step)
+    return first(earlier(spark, out_dir, sys.maxsize, events.schema))
 
 
 def crawl_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:

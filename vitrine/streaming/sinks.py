@@ -34,6 +34,12 @@ def batch_writer(out_dir: str):
     return write
 
 
+def earlier(spark: SparkSession, out_dir: str, batch_id: int, schema: StructType) -> DataFrame:
+    """What the batches before ``batch_id`` wrote; a batch that is replayed never sees its own output."""
+    tries = [path for n, path in committed_parts(spark, out_dir, "batch").items() if n < batch_id]
+    return spark.read.schema(schema).parquet(*tries) if tries else spark.createDataFrame([], schema)
+
+
 def read_latest(spark: SparkSession, out_dir: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
     """Compact keyed update batches: per key, the row of the highest batch.
 
