@@ -119,3 +119,22 @@ def test_sitemap_index_and_entries_without_loc(spark):
     df = spark.createDataFrame([(k, None, d) for k, d in enumerate(docs)], "sitemap_id long, fetched_at timestamp, xml string")
     got = sorted((r["sitemap_id"], r["pos"], r["loc"]) for r in sitemap.locs(sitemap.parse_sitemaps(df)).collect())
     assert got == [(0, 1, "https://s/a.xml"), (0, 2, "https://s/b.xml"), (1, 1, "https://s/x")]
+
+
+def test_every_loc_of_an_entry_counts(spark):
+    xml = ("<urlset><url><loc> https://a/1 </loc><loc>https://a/2</loc><lastmod>2026-03-01T10:00:00Z</lastmod></url><url><lastmod>2026-03-02</lastmod></url>"
+           "<url><loc></loc></url></urlset>")
+    docs = spark.createDataFrame([(1, None, xml)], "sitemap_id long, fetched_at timestamp, xml string")
+    got = [(r["pos"], r["loc"], r["lastmod"]) for r in sitemap.locs(sitemap.parse_sitemaps(docs)).collect()]
+    assert sorted(got) == [(1, "https://a/1", "2026-03-01T10:00:00Z"), (2, "https://a/2", "2026-03-01T10:00:00Z"), (3, "", None)]
+
+
+def test_sitemap_files_give_the_rows_of_the_table(spark, small_dir, scratch):
+    docs = read_table(spark, small_dir, "sitemap_docs")
+    bad = {r["sitemap_id"] for r in sitemap.sitemap_malformed(spark, small_dir).collect()}
+    for r in docs.collect():
+        if r["sitemap_id"] not in bad:
+            with open(os.path.join(scratch, f"{r['sitemap_id']}.xml"), "w", encoding="utf-8") as f:
+                f.write(r["xml"])
+    got = sorted((int(os.path.basename(r["file"])[:-4]), r["loc"]) for r in sitemap.read_sitemap_files(spark, scratch).collect())
+    assert got == sorted((r["sitemap_id"], r["loc"]) for r in sitemap.sitemap_locs(spark, small_dir).collect())
