@@ -137,6 +137,7 @@ ROWS = 256
 def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``ids`` (the token ids) and ``decoded`` of every whole text; a null text is an empty one.
 
+    Each row of ``docs`` gives one, also where rows or ids repeat.
     ``definition`` is the content of the vocabulary file. It travels to the tasks with the code, so
     executors need no copy of the file.
     """

@@ -35,7 +35,7 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
 
 
 def token_count(text: Column, ranks: bytes) -> Column:
-    """Tokens of each whole text; a null text has none. ``ranks`` is the content of the vocabulary file."""
+    """Tokens of each whole text; a null text has none, and repeated rows count each. ``ranks`` is the content of the vocabulary file."""
 
     def counted(texts: pa.Array) -> pa.Array:
         encoding = _encoding(ranks)
@@ -45,7 +45,7 @@ def token_count(text: Column, ranks: bytes) -> Column:
 
 
 def length_histogram(lengths: DataFrame) -> DataFrame:
-    """Documents by ``length``, with running sums; one row for each length that occurs.
+    """Documents by ``length``, with running sums; one row for each length that occurs. Null lengths don't count.
 
     ``documents`` and ``tokens`` are those of that length. ``longer`` documents have more tokens.
     ``tokens_cut`` is what the whole corpus has when every document is cut at this length, and ``quantile``
@@ -53,7 +53,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     the groups, so no task sees all lengths.
     """
     # Saved, as it is used twice and documents should be encoded once.
-    counts = checkpointed(lengths.groupBy("length").agg(F.count("*").alias("documents")))
+    counts = checkpointed(lengths.dropna(subset="length").groupBy("length").agg(F.count("*").alias("documents")))
     counts = counts.withColumn("tokens", F.col("length") * F.col("documents")).withColumn("part", F.floor(F.col("length") / GROUP))
     after = Window.partitionBy("part").orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
     parts = counts.groupBy("part").agg(F.sum("documents").alias("part_documents"), F.sum("tokens").alias("part_tokens"))
