@@ -1,6 +1,6 @@
-"""Column expressions (Column -> Column) built only from Spark SQL functions.
+"""Column expressions (Column -> Column).
 
-Everything here runs inside the JVM and whole-stage code generation; no Python UDFs.
+All but the reading of page markup are built from Spark's own functions and run inside the JVM.
 """
 
 import sys
