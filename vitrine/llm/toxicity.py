@@ -25,7 +25,7 @@ from vitrine.sources.tables import read_table
 BITS = 18
 BUCKETS = 1 << BITS
 #: Besides each whole word, so many first characters of it are terms.
-BEGINNINGS = (2, 3, 4, 5, 6, 7, 8)
+BEGINNINGS = (3, 4, 5, 6)
 #: Bytes of text that are looked at together; bounds the memory of a task whatever the texts' lengths.
 WINDOW = 1 << 21
 #: Labelled texts that a model is fitted on, at most.
