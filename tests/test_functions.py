@@ -13,6 +13,7 @@ from vitrine.functions import availability as A
 from vitrine.functions import json_text as J
 from vitrine.functions import price as P
 from vitrine.functions import text as T
+from vitrine.functions.page_tree import Page
 from vitrine.functions import urls as U
 
 
@@ -175,8 +176,17 @@ def test_tiers_to_map_keeps_order(spark):
     ("<p> x </p> <b>y</b>", "xy"),
     ("&quot;q&quot; &trade;", '"q" ™'),
 ])
-def test_tag_and_entity_stripping(spark, html, want):
-    assert _eval(spark, [html], T.strip_tags) == [want]
+def test_tag_and_entity_stripping(html, want):
+    page = Page(html)
+    assert page.text(page.whole) == want
+
+
+def test_elements_end_where_they_should():
+    # Built markup: a cell without its end tag, a stray end tag, an element left open, and one without content.
+    page = Page("<table><tr><td>a<td>b</i></tr><tr><td><table><tr><td>in</table>c</table><p>left <b>open<br>end")
+    texts = {name: [page.text(e) for e in page.find(lambda e, name=name: e.name == name)] for name in ("tr", "td", "table", "p", "b", "br")}
+    assert texts == {"tr": ["ab", "inc", "in"], "td": ["a", "b", "inc", "in"], "table": ["abinc", "in"], "p": ["leftopenend"],
+                     "b": ["openend"], "br": [""]}
 
 
 def test_first_int_and_money(spark):

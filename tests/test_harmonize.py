@@ -9,7 +9,6 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from vitrine.operators import harmonize as H
 from vitrine.sources.tables import read_table

@@ -7,7 +7,6 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from vitrine.operators import checks, monitor
 from vitrine.operators.merge import decoded_catalog

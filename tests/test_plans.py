@@ -8,7 +8,6 @@ import datetime as dt
 import glob
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators import jobs as J

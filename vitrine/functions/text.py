@@ -1,9 +1,7 @@
-"""Text cleaning expressions: white space, lines, HTML tags and entities."""
+"""Text cleaning expressions: white space, lines and lists."""
 
 from __future__ import annotations
 
-from html.entities import name2codepoint
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,11 +18,6 @@ def null_if_empty(c: Column) -> Column:
     return F.when(c == F.lit(""), F.lit(None).cast("string")).otherwise(c)
 
 
-def clean_or_null(c: Column) -> Column:
-    """Trimmed text, with '' read as missing."""
-    return null_if_empty(strip_ws(c))
-
-
 def first_line(c: Column) -> Column:
     """Text before the first newline, trimmed."""
     return strip_ws(F.substring_index(c, "\n", 1))
@@ -41,43 +34,6 @@ def clean_lines(c: Column) -> Column:
     return F.array_join(F.filter(lines, lambda x: x != F.lit("")), "\n")
 
 
-# Character entities by name, as one text that Spark turns into a map while it plans.
-_ENTITY_NAMES = "\u0001".join(f"{name}\u0002{chr(code)}" for name, code in
-                              {**name2codepoint, "apos": ord("'")}.items())
-
-
-def _character(entity: Column) -> Column:
-    """The character of an entity given without '&' and ';'; NULL if there is none."""
-    names = F.str_to_map(F.lit(_ENTITY_NAMES), F.lit("\u0001"), F.lit("\u0002"))
-    number = F.when(F.lower(entity).startswith("#x"), F.conv(F.substr(entity, F.lit(3)), 16, 10)).otherwise(
-        F.substr(entity, F.lit(2))).try_cast("int")
-    char = let(number, lambda n: F.when(n.between(1, 0xD7FF) | n.between(0xE000, 0x10FFFF),
-                                        F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "UTF-32")))
-    return F.when(entity.startswith("#"), char).otherwise(F.try_element_at(names, entity))
-
-
-def _decoded(piece: Column) -> Column:
-    """Text that followed an '&': its entity decoded, or the '&' put back."""
-    entity = F.regexp_extract(piece, r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);", 1)
-    return let(entity, lambda e: F.coalesce(F.concat(_character(e), F.substr(piece, F.length(e) + 2)),
-                                            F.concat(F.lit("&"), piece)))
-
-
-def html_unescape(c: Column) -> Column:
-    """Named (HTML 4) and numeric character entities decoded, each once; anything else stays."""
-    return F.array_join(F.transform(F.split(c, "&"), lambda p, i: F.when(i == 0, p).otherwise(_decoded(p))), "")
-
-
-def strip_tags(c: Column) -> Column:
-    """Element text: tags removed, each text node trimmed and joined with nothing."""
-    return strip_ws(html_unescape(F.regexp_replace(c, rf"{_WS}*<[^>]*>{_WS}*", "")))
-
-
-def element_lines(c: Column) -> Column:
-    """Element text with a newline between text nodes, each node trimmed, blanks dropped."""
-    return html_unescape(clean_lines(F.regexp_replace(c, r"<[^>]*>", "\n")))
-
-
 def truncate(c: Column, n: int) -> Column:
     return F.substring(c, 1, n)
 

@@ -206,7 +206,6 @@ def unit_size_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Attribute vocabularies for the rule-based specification extractor.
-SIZE_WORDS = ["xx-small", "x-small", "small", "medium", "large", "x-large", "xx-large", "xs", "s", "m", "l", "xl", "xxl"]
 COLOR_WORDS = ["white", "black", "blue", "green", "red", "yellow", "pink", "purple", "orange", "grey", "gray",
                "clear", "lavender", "ivory", "silver", "gold", "teal", "navy"]
 FLAVOR_WORDS = ["mint", "cherry", "grape", "bubblegum", "strawberry", "orange", "raspberry", "vanilla", "unflavored",

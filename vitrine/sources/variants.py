@@ -12,13 +12,6 @@ from vitrine.sources.tables import read_table, spread
 LIST_COLUMNS = ["category_hierarchy", "image_urls", "alternative_products"]
 MAP_COLUMNS = ["price", "specifications"]
 
-VARIANT_COLUMNS = [
-    "variant_id", "product_group_name", "product_name", "brand", "item_number", "manufacturer_number",
-    "category_hierarchy", "product_group_url", "price", "description", "unit_size", "specifications",
-    "availability", "group_description", "subgroup_name", "image_urls", "alternative_products",
-    "scraped_at", "extraction_method", "validation_status", "validation_notes",
-]
-
 
 def with_specifications(df: DataFrame) -> DataFrame:
     """Older tables lack ``specifications``: add it with the empty-object default."""
