@@ -11,6 +11,7 @@ import re
 from html.parser import HTMLParser
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine.functions import markup as M
 from vitrine.operators import fallback as FB
@@ -164,6 +165,27 @@ def test_entities_decoded_in_text(spark):
     assert tuple(got[0]) == (htmllib.unescape("A &amp; B &trade;"), "1234.50") and got[1] is None
 
 
+def test_few_pages_are_held_at_a_time(spark):
+    class Held(list):
+        """A field that counts how many fields of other pages are still in memory."""
+
+        alive = 0
+
+        def __init__(self, items):
+            super().__init__(items)
+            Held.alive += 1
+
+        def __del__(self):
+            Held.alive -= 1
+
+    n = 40 * M.PAGES_AT_ONCE + 1
+    pages = spark.range(0, n, 1, 1).select("id", F.when(F.col("id") % 7 > 0, F.format_string("<h1>%d</h1>", "id")).alias("html"))
+    fields = M.read_pages(F.col("html"), {"name": (M.group_name, "string"), "others": (lambda page: Held([Held.alive]), "array<int>")})
+    got = {r["id"]: r["f"] for r in pages.select("id", fields.alias("f")).collect()}
+    assert [got[i] and got[i]["name"] for i in range(n)] == [str(i) if i % 7 else None for i in range(n)]
+    assert max(f["others"][0] for f in got.values() if f) < M.PAGES_AT_ONCE
+
+
 def _options(spark, html):
     page = spark.createDataFrame([(1, "https://s/p.html", 200, html)], "page_id bigint, url string, status_code int, html string")
     return {r["item_number"]: r.asDict() for r in PG.option_tables(page).collect()}
