@@ -9,7 +9,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.functions.markup import PAGES_AT_ONCE
 from vitrine.operators import jobs as J
+from vitrine.operators.checks import job_status_update
 from vitrine.sources.tables import read_table
 from vitrine.streaming import crawl
 
@@ -167,3 +169,23 @@ def test_streams_over_an_empty_log(spark, small_dir, scratch):
     assert crawl.crawl_latest_status(spark, base).count() == 0
     assert crawl.crawl_status_windows(spark, base).count() == 0
     assert crawl.new_urls(spark, base).count() == 0
+
+
+def test_fetch_outcomes_update_the_job_table(spark, scratch):
+    """The last fetch of a URL counts, a success clears an old error, and unknown URLs are ignored."""
+    day = [dt.datetime(2026, 3, n) for n in range(1, 5)]
+    item = '<div class="grouped-items"><b data-attr="Item #">7</b><b data-attr="Price">$2.50</b></div>'
+    n = 3 * PAGES_AT_ONCE
+    pages = [(i, f"u{i}", 200, day[1], item if i % 2 else "<p>nothing</p>") for i in range(n)]
+    pages += [(n, "u0", 200, day[2], item), (n + 1, "u1", 500, day[2], ""), (n + 2, "u2", 404, day[2], ""), (n + 3, "unknown", 200, day[2], item)]
+    spark.createDataFrame(pages, "page_id bigint, url string, status_code int, fetched_at timestamp, html string").write.parquet(
+        f"{scratch}/product_pages.parquet")
+    events = [(i, f"u{i}", "product", "tier2_failed", "gloves", "old", day[0]) for i in range(n)] + [(n, "other", "category", "pending", None, None, day[0])]
+    spark.createDataFrame(events, "event_id bigint, url string, job_type string, status string, category_slug string, error_msg string, "
+                                  "event_ts timestamp").write.parquet(f"{scratch}/crawl_events.parquet")
+    got = {r["url"]: (r["status"], r["error_msg"], r["category_slug"], r["updated_at"]) for r in job_status_update(spark, scratch).collect()}
+    expected = {f"u{i}": ("tier2_complete", None, "gloves", day[1]) if i % 2 else ("tier2_failed", "No variants extracted", "gloves", day[1])
+                for i in range(n)}
+    expected |= {"u0": ("tier2_complete", None, "gloves", day[2]), "u1": ("tier2_failed", "HTTP 500", "gloves", day[2]),
+                 "u2": ("skipped_404", None, "gloves", day[2]), "other": ("pending", None, None, day[0])}
+    assert got == expected
