@@ -49,8 +49,7 @@ def iso_text(ts: Column) -> Column:
 
 def joined_list(text: Column, sep: str) -> Column:
     """JSON array text joined by ``sep``; text that does not decode stays as it is."""
-    decoded = decode_list(text)
-    return F.when(decoded.isNotNull(), F.array_join(decoded, sep, "None")).otherwise(text)
+    return F.coalesce(F.array_join(decode_list(text), sep, "None"), text)
 
 
 def price_tiers(df: DataFrame) -> DataFrame:
@@ -65,17 +64,21 @@ def price_tiers_explode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_rows(df: DataFrame) -> DataFrame:
-    """Publishable rows -> one row per price tier with the eighteen text columns."""
+    """Publishable rows -> one row per price tier with the eighteen text columns.
+
+    Texts are cleaned once per variant, before its row is repeated for each tier.
+    """
     text_cols = [c for c in CSV_COLUMNS if c not in ("Quantity", "price_per_unit", "scraped_at")]
     flat = {
         "category_hierarchy": joined_list(F.col("category_hierarchy"), " / "),
         "image_urls": joined_list(F.col("image_urls"), " | "),
     }
-    cols = {c: collapse_ws_if_multiline(flat.get(c, F.col(c))) for c in text_cols}
+    cols = {c: collapse_ws_if_multiline(F.col(c)) for c in text_cols}
     cols["availability"] = A.strip_buttons(cols["availability"])
     cols["scraped_at"] = iso_text(F.col("scraped_at"))
     tiers = F.posexplode(P.export_tiers(F.col("price"))).alias("pos", "t")
-    out = df.select("variant_id", *[v.alias(k) for k, v in cols.items()], tiers)
+    texts = df.withColumns(flat).select("variant_id", "price", *[v.alias(k) for k, v in cols.items()])
+    out = texts.select("variant_id", *cols, tiers)
     stub = (F.col("availability") == "Out of Stock") & (F.col("t.Quantity") == "")
     out = out.withColumns({
         "tier": (F.col("pos") + 1).cast("int"),

@@ -24,11 +24,12 @@ from vitrine.operators.merge import MERGED_COLUMNS, as_writes, decoded_catalog,
 from vitrine.operators.monitor import summary
 from vitrine.operators.normalize import apply_answers
 from vitrine.operators.pages import fetch_outcomes
-from vitrine.operators.product import PAGE_COLUMNS, extract_latest
+from vitrine.operators.product import PAGE_COLUMNS, extract_pages, latest_fetches
 from vitrine.plans.attempts import committed, new_attempt
+from vitrine.plans.indexing import checkpointed
 from vitrine.session import new_work_dir, prepare
 from vitrine.sources.sitemap import DEFAULT_TARGETS, category_jobs, locs, parse_sitemaps
-from vitrine.sources.tables import read_table, spread
+from vitrine.sources.tables import narrowed, read_table, spread
 from vitrine.streaming.upsert import EXTRACTED_COLUMNS
 
 def _stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -86,8 +87,11 @@ def full_run(spark: SparkSession, base_dir: str, run_dir: str, targets: list[str
     # 3. Product pages of the worklist -> variant rows; jobs complete or fail.
     def extracted() -> DataFrame:
         todo = worklist(jobs).select("url")
-        pages = read_table(spark, base_dir, "product_pages", PAGE_COLUMNS)
-        return extract_latest(spread(pages), pages).join(todo, "url", "left_semi")
+        # The wanted fetches are found from the narrow columns, so that other pages need not be parsed.
+        fetches = read_table(spark, base_dir, "product_pages", ["page_id", "url", "fetched_at"])
+        wanted = checkpointed(latest_fetches(fetches.join(todo, "url", "left_semi")))
+        pages = narrowed(read_table(spark, base_dir, "product_pages", PAGE_COLUMNS), wanted)
+        return extract_pages(spread(pages)).join(wanted, "page_id", "left_semi")
 
     per_page = _stage(spark, f"{run_dir}/pages_extracted", extracted)
 
