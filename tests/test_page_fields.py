@@ -10,12 +10,14 @@ import os
 import re
 from html.parser import HTMLParser
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions import markup as M
 from vitrine.operators import fallback as FB
 from vitrine.operators import pages as PG
+from vitrine.session import prepare
 from vitrine.sources.tables import read_table
 
 
@@ -186,6 +188,16 @@ def test_few_pages_are_held_at_a_time(spark):
     assert max(f["others"][0] for f in got.values() if f) < M.PAGES_AT_ONCE
 
 
+def test_python_gets_few_megabytes_of_pages_at_a_time(spark, scratch):
+    """However many pages a task reads, also where one page alone is longer than a batch."""
+    sizes = F.arrow_udf(lambda pages: pa.array([pages.nbytes] * len(pages), pa.int64()), "long")
+    pages = spark.range(0, 800, 1, 1).select(F.repeat(F.lit("<p>"), F.when(F.col("id") == 400, 1_000_000).otherwise(10_000)).alias("html"))
+    pages.write.parquet(f"{scratch}/product_pages.parquet")
+    got = sorted(r[0] for r in PG.read_pages(prepare(spark), scratch, ["html"]).select(sizes("html")).collect())
+    assert len(got) == 800
+    assert got[-1] < 6_000_000
+
+
 def _options(spark, html):
     page = spark.createDataFrame([(1, "https://s/p.html", 200, html)], "page_id bigint, url string, status_code int, html string")
     return {r["item_number"]: r.asDict() for r in PG.option_tables(page).collect()}
