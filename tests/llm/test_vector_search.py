@@ -94,6 +94,23 @@ def test_coordinate_ranges_lose_no_vector():
         assert len(bucket.candidates(query, scores.max())) < 400
 
 
+@pytest.mark.parametrize("spread", [0.1, 3.0])  # close groups and unrelated vectors
+def test_best_rows_of_overlapping_windows(spread):
+    rng = np.random.default_rng(5)
+    vectors = np.floor((rng.normal(size=(20, 16))[np.arange(600) % 20] + rng.normal(size=(600, 16)) * spread) * 20)
+    vectors[300:] = vectors[:300]  # equal scores go to the smaller id
+    ids, allowed, bucket = rng.permutation(600), np.arange(600) % 3 > 0, hard_negatives.Bucket(vectors)
+    for query in vectors[:40]:
+        scores = vectors @ query
+        top = scores.max()
+        windows = np.array([[0.3 * top, 0.9 * top], [0.8 * top, top], [0.85 * top, 0.95 * top], [top + 1, top + 2], [-np.inf, np.inf], [5, 4]])
+        for some in (windows, windows[1:3], np.array([[0.99 * top, top]])):
+            found = list(hard_negatives.best_in_windows(bucket, ids, allowed, query, some, 7))
+            for (low, high), (got, reached) in zip(some, found, strict=True):
+                want = sorted((-s, i) for s, i, a in zip(scores, ids, allowed, strict=True) if a and low <= s <= high)[:7]
+                assert [*zip(-reached, got, strict=True)] == want
+
+
 def test_no_rows_and_no_positives(spark):
     schema = "id long, vector array<float>, label string"
     for rows in ([], [(0, [1.0], "a"), (1, [1.0], "b")]):

op12_hard_negatives: look up ranges side by side, sort each anchor's rows once

Symptom: CPU time of the search grew with every pair of an anchor and a stored vector, most of it spent in Python.
Evidence: A profile of one block showed three costs: rows counted list by list across memory, vectors copied out to be scored, and one sort for each positive of an anchor.
Fix: Coordinates lie together in memory, and only rows of the shortest range are looked at further. If most rows stay, they are scored where they lie. All positives of an anchor share one sorted list.
Effect: at 0.6 GB of input CPU 218 -> 195 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 3348 -> 1435 s, shuffle 3.05 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 93 -> 38 s, peak JVM execution memory of a task 312 -> 312 MB; with hot keys, at 0.6 GB of input CPU 217 -> 178 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -35,9 +35,10 @@ class Bucket:
         self.vectors = vectors
         lengths = np.linalg.norm(vectors, axis=1)
         self.longest = lengths.max(initial=0.0)
-        units = vectors / np.where(lengths > 0, lengths, 1)[:, None]
-        self.order = np.argsort(units, axis=0, kind="stable")
-        self.sorted = np.take_along_axis(units, self.order, axis=0)
+        # One line per coordinate, so that what a search reads of it lies together.
+        self.units = np.ascontiguousarray((vectors / np.where(lengths > 0, lengths, 1)[:, None]).T)
+        self.order = np.argsort(self.units, axis=1, kind="stable").astype(np.int32)
+        self.sorted = np.take_along_axis(self.units, self.order, axis=1)
 
     def candidates(self, query: np.ndarray, least: float) -> np.ndarray:
         """Rows that may have an inner product of at least ``least`` with the query; none that has is missing."""
@@ -49,14 +50,22 @@ class Bucket:
         if cosine > 1 + SLACK:
             return everything[:0]
         angle = np.arccos(min(cosine, 1.0))
-        hits = np.zeros(len(everything), dtype=np.int8)
         focus = np.argsort(-np.abs(query), kind="stable")[:FOCUS]
-        for f in focus:
-            own = np.arccos(np.clip(query[f] / length, -1, 1))
-            low, high = np.cos(min(own + angle, np.pi)) - SLACK, np.cos(max(own - angle, 0)) + SLACK
-            at, end = np.searchsorted(self.sorted[:, f], low, "left"), np.searchsorted(self.sorted[:, f], high, "right")
-            hits[self.order[at:end, f]] += 1
-        return np.flatnonzero(hits == len(focus))
+        own = np.arccos(np.clip(query[focus] / length, -1, 1))
+        low, high = np.cos(np.minimum(own + angle, np.pi)) - SLACK, np.cos(np.maximum(own - angle, 0)) + SLACK
+        at = [self.sorted[f].searchsorted(x, "left") for f, x in zip(focus, low, strict=True)]
+        end = [self.sorted[f].searchsorted(x, "right") for f, x in zip(focus, high, strict=True)]
+        # The other coordinates are looked at for the rows of the shortest range alone. Where even that one is long,
+        # picking its rows out takes longer than a look at all rows where they lie.
+        shortest = np.subtract(end, at).argmin()
+        rows = self.order[focus[shortest], at[shortest]:end[shortest]]
+        few = len(rows) < len(everything) / 4
+        rows, units = (rows, self.units[focus[:, None], rows]) if few else (everything, self.units[focus])
+        return rows[((units >= low[:, None]) & (units <= high[:, None])).all(axis=0)]
+
+    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        # Picking many rows out takes longer than scoring all of them where they lie.
+        return self.vectors[rows] @ query if len(rows) < len(self.vectors) / 16 else (self.vectors @ query)[rows]
 
 
 def best_in_windows(bucket: Bucket, ids: np.ndarray, allowed: np.ndarray, query: np.ndarray, windows: np.ndarray,
@@ -67,20 +76,24 @@ def best_in_windows(bucket: Bucket, ids: np.ndarray, allowed: np.ndarray, query:
     what they reach raises the threshold for the others.
     """
     first = int(np.abs(query).argmax()) if len(query) else 0
-    likely = (bucket.order[:, first] if len(query) else np.arange(len(ids)))[::-1 if len(query) and query[first] > 0 else 1][:16 * k]
-
-    def within(rows: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
-        found = [np.flatnonzero((scores >= low) & (scores <= high)) for low, high in windows]
-        return [f[np.lexsort((ids[rows[f]], -scores[f]))[:k]] for f in found]
-
-    likely = likely[allowed[likely]]
-    scores = bucket.vectors[likely] @ query
-    least = min(max(low, scores[f[-1]]) if len(f) == k else low for f, (low, _) in zip(within(likely, scores), windows, strict=True))
-    rows = bucket.candidates(query, least)
-    rows = rows[allowed[rows]]
-    scores = bucket.vectors[rows] @ query
-    for f in within(rows, scores):
-        yield ids[rows[f]], scores[f]
+    likely = (bucket.order[first] if len(query) else np.arange(len(ids)))[::-1 if len(query) and query[first] > 0 else 1][:16 * k]
+    lows, highs = windows.T
+
+    def within(rows: np.ndarray, least: float) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The best of ``rows`` in each window, without those that score below ``least``."""
+        rows = rows[allowed[rows]]
+        scores = bucket.scores(rows, query)
+        reached = (scores >= least) & (scores <= highs.max())
+        found, scores = ids[rows[reached]], scores[reached]
+        # All windows are cut from one sorted list.
+        best = np.lexsort((found, -scores))
+        found, scores = found[best], scores[best]
+        starts, ends = np.searchsorted(-scores, -highs, "left"), np.searchsorted(-scores, -lows, "right")
+        return [(found[at:end], scores[at:end]) for at, end in zip(starts, np.minimum(ends, starts + k), strict=True)]
+
+    seen = within(likely, lows.min())
+    least = min(max(low, scores[-1]) if len(scores) == k else low for low, (_, scores) in zip(lows, seen, strict=True))
+    yield from within(bucket.candidates(query, least), least)
 
 
 def _bucketed(rows: DataFrame, size: int, scale: int) -> DataFrame:
