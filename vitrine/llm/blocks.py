op10_simhash_dedup: fewer cells per fingerprint, and lone ones go no further

Symptom: The search for near-duplicates shuffled over half the size of its input, although few texts have a near copy.
Evidence: Each fingerprint went to 16 cells, and all those rows were shuffled twice, 115 MB each time. At the larger size, 3.77 million rows came to be compared and gave under 18,000 links.
Fix: Cells of two out of five parts of the bits find the same pairs with 10 rows per fingerprint. Rows that are alone in their cell are dropped when cells are counted, before the second shuffle. The distance that rows are sorted by no longer travels.
Effect: at 0.6 GB of input CPU 527 -> 421 s, shuffle 0.47 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2699 -> 2315 s, shuffle 4.73 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 53 -> 50 s, peak JVM execution memory of a task 503 -> 338 MB; with hot keys, at 0.6 GB of input CPU 399 -> 347 s, shuffle 0.37 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 101 -> 118 MB.

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PIECE = 4096
@@ -21,15 +21,16 @@ PIECE = 4096
 TOGETHER = 1 << 15
 
 
-def in_blocks(rows: DataFrame, spread_by: str, order_by: str) -> DataFrame:
+def in_blocks(rows: DataFrame, spread_by: str, order_by: str | Column, sparse: bool = False) -> DataFrame:
     """Deal rows with a ``cell`` into blocks, each whole in a partition and sorted by ``order_by``.
 
     Adds ``block`` (equal for the rows of a block), ``piece`` and ``across``: in a block across two
-    pieces, only pairs of different pieces are new.
+    pieces, only pairs of different pieces are new. Where most cells are ``sparse``, holding a single
+    row, such rows are left out before the rest is dealt, since they have no pair.
     """
-    large = rows.groupBy("cell").count().filter(F.col("count") > PIECE)
-    large = large.select("cell", F.ceil(F.col("count") / PIECE).cast("int").alias("pieces"))
-    dealt = rows.join(large, "cell", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
+    counted = rows.groupBy("cell").count().filter(F.col("count") > (1 if sparse else PIECE))
+    counted = counted.select("cell", F.ceil(F.col("count") / PIECE).cast("int").alias("pieces"))
+    dealt = rows.join(counted, "cell", "inner" if sparse else "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
     dealt = dealt.withColumn("piece", F.pmod(F.xxhash64(spread_by), "pieces").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
     block = F.xxhash64("cell", F.least("piece", "other"), F.greatest("piece", "other"))

@@ -8,15 +8,17 @@ that differ by at most d. So the distances to a fixed set of reference fingerpri
 once per fingerprint, and a pair whose distances to any of them differ by more than three bits is
 discarded without a look at the pair itself; survivors are verified bit by bit.
 
-Such tables alone would still meet every pair. Rows therefore meet only in cells: cut into four
-parts, two fingerprints at most three bits apart agree in one of them, and the same holds for the
-rest of their bits. Each fingerprint goes to sixteen cells of 28 bits, and no link is lost.
+Such tables alone would still meet every pair. Rows therefore meet only in cells: cut into five
+parts, two fingerprints at most three bits apart agree in two of them. Each fingerprint goes to ten
+cells, one for each two parts (25 or 26 bits), and no link is lost. Most cells hold one fingerprint
+only; these are counted and go no further.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -61,18 +63,14 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return counted.select("id", reduce(Column.bitwiseOR, bits).alias("fingerprint"))
 
 
-def _parts(bits: list[int], n: int) -> list[list[int]]:
-    return [list(map(int, part)) for part in np.array_split(bits, n)]
-
-
 def cell_masks(max_bits: int = MAX_BITS) -> list[int]:
-    """Bit masks such that fingerprints at most ``max_bits`` apart agree under one of them."""
-    masks = []
-    for part in _parts(list(range(64)), max_bits + 1):
-        for more in _parts([b for b in range(64) if b not in part], max_bits + 1):
-            mask = sum(1 << b for b in part + more)
-            masks.append(mask - (1 << 64) if mask >> 63 else mask)
-    return masks
+    """Bit masks such that fingerprints at most ``max_bits`` apart agree under one of them.
+
+    Of ``max_bits`` + 2 parts, differing bits leave two untouched, so each mask takes two parts.
+    """
+    parts = [sum(1 << int(b) for b in part) for part in np.array_split(np.arange(64), max_bits + 2)]
+    masks = [a | b for a, b in combinations(parts, 2)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
 def close_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -82,7 +80,7 @@ def close_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     cells = F.array(*[F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(m))) for k, m in enumerate(cell_masks(max_bits))])
     first = F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(int(REFERENCES[0].astype(np.int64)))))
-    rows = classes.select("id", "fingerprint", first.alias("distance"), F.explode(cells).alias("cell"))
+    rows = classes.select("id", "fingerprint", F.explode(cells).alias("cell"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_blocks(batches):
@@ -101,7 +99,7 @@ def close_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             a, b = (np.concatenate([x[k] for x in found]) for k in (0, 1))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    return in_blocks(rows, "fingerprint", "distance").mapInArrow(compared, "a long, b long")
+    return in_blocks(rows, "fingerprint", first, sparse=True).mapInArrow(compared, "a long, b long")
 
 
 def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
