@@ -49,6 +49,27 @@ def test_fold_matches_replay(spark, data_root, folder):
             assert _norm(g[c]) == _norm(w.get(c)), (key, c)
 
 
+def test_fold_of_odd_writes(spark):
+    """Only the names of columns that are not folded travel as lists; what comes out is the union of all lists."""
+    writes = spark.createDataFrame([
+        (1, "A", ["brand", "price", "extra"], "first", "1"),
+        (2, "A", ["brand", None, "brand"], None, "not set"),
+        (2, "A", ["brand", None, "brand"], None, "not set"),
+        (None, "A", ["other", "unit_size"], "never counts", "never counts"),
+        (3, "A", None, "not set", "not set"),
+        (4, None, ["price"], "not set", None),
+        (5, None, [], "not set", "not set"),
+        (None, "B", ["brand"], "never counts", None),
+    ], "write_id long, item_number string, present array<string>, brand string, price string").withColumn("unit_size", F.col("price"))
+    folded = merge.fold_writes(writes, columns=["brand", "price", "unit_size"])
+    assert sorted(map(tuple, folded.collect()), key=str) == sorted([
+        ("A", ["brand", "extra", "other", "price", "unit_size", None], None, "1", None, 5, 3, 1),
+        (None, ["price"], None, None, None, 2, 5, 4),
+        ("B", ["brand"], None, None, None, 1, None, None),
+    ], key=str)
+    assert "collect_set(present" not in folded._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _decode(text):
     if text is None:
         return None

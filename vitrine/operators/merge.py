@@ -44,18 +44,21 @@ def fold_writes(writes: DataFrame, order: str = "write_id", columns: list[str] |
     """One net write per item_number: per column, the value of the last write (by ``order``)
     whose ``present`` list holds it; ``present`` becomes the sorted union."""
     columns = columns or VALUE_COLUMNS
-    aggs = []
-    for c in columns:
-        has = F.array_contains(F.col("present"), c)
-        aggs.append(F.max_by(F.when(has, F.struct(F.col(c).alias("v"))), F.when(has, F.col(order))).alias(f"_{c}"))
+    has = {c: F.array_contains("present", c) for c in columns}
+    # A null value counts like any other; only writes without the column are passed over.
+    last = [F.max_by(c, F.when(has[c], F.col(order))).alias(c) for c in columns]
+    # Flags tell which of these columns were set, so that only other names travel as lists.
+    others = F.array_except("present", F.array(*map(F.lit, columns)))
     folded = writes.groupBy("item_number").agg(
-        *aggs,
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("present")))).alias("present"),
+        *last,
+        *[F.bool_or(has[c]).alias(f"_{c}") for c in columns],
+        F.flatten(F.collect_set(others)).alias("_others"),
         F.count("*").alias("writes"),
         F.max(order).alias("last_write_id"),
         F.min(order).alias("first_write_id"),
     )
-    return folded.select("item_number", "present", *[F.col(f"_{c}.v").alias(c) for c in columns],
+    known = F.array_compact(F.array(*[F.when(F.col(f"_{c}"), F.lit(c)) for c in columns]))
+    return folded.select("item_number", F.array_sort(F.array_distinct(F.concat("_others", known))).alias("present"), *columns,
                          "writes", "last_write_id", "first_write_id")
 
 
